@@ -1,0 +1,94 @@
+"""Compare a Spark DataFrame with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "gps_trips_dated",
+    "gps_trips_monthly",
+    "passenger_records",
+    "weather_observations",
+    "weather_responses",
+    "weather_cache",
+    "landing_files",
+    "route_catalog",
+    "events",
+]
+
+
+def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.sql(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.9g}")
+    if isinstance(v, pd.Timestamp):
+        if pd.isna(v):
+            return None
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    if v is pd.NaT:
+        return None
+    return v
+
+
+def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    for rec in frame[columns].itertuples(index=False, name=None):
+        out.append(tuple(_norm(None if (x is pd.NA or x is pd.NaT) else x) for x in rec))
+    return out
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def assert_same_rows(spark_df, sql: str, tables_dir: str, ordered: bool = False) -> int:
+    """Assert both sides hold the same multiset of rows (same order if ``ordered``)."""
+    columns = spark_df.columns
+    got = spark_df.toPandas()
+    want = duckdb_frame(sql, tables_dir)
+    assert list(want.columns) == columns, (list(want.columns), columns)
+    g, w = rows_of(got, columns), rows_of(want, columns)
+    if not ordered:
+        g, w = sorted(g, key=_key), sorted(w, key=_key)
+    assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
+    for a, b in zip(g, w):
+        assert _close(a, b), f"rows differ:\n spark {a}\n sql   {b}"
+    return len(g)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, (float, int)):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            if isinstance(x, dt.date) and isinstance(y, dt.date) and str(x)[:10] == str(y)[:10]:
+                continue
+            return False
+    return True
