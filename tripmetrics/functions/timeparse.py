@@ -1,76 +1,84 @@
 """Date and time parsing for the raw trip layouts.
 
-All results are built from Spark's own datetime functions so they stay inside
-whole-stage code generation.  The session is expected to run in UTC
-(``tripmetrics.session.ensure_utc``); timestamps built from second counts use
-``timestamp_seconds`` and do not depend on the session zone at all.
+Raw dates and clock times come in a handful of textual forms.  Each accepted
+form is recognised by a strict regular expression, rewritten to ISO text and
+converted with Spark's built-in string-to-timestamp cast.  That cast is a
+hand-written parser that returns NULL for impossible values (``2024-02-30``,
+``99:99:99``) instead of throwing, so junk costs no more than good data and
+everything stays inside generated code.  Formatter-based parsing
+(``to_timestamp(text, pattern)``) raises and catches an exception for every
+value that does not match, which dominates the run time on dirty input.
+
+The session is expected to run in UTC (``tripmetrics.session.ensure_utc``);
+timestamps built from second counts use ``timestamp_seconds`` and do not
+depend on the session zone at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layout A trip dates: US month/day forms, optionally with a midnight time, or ISO.
-GPS_DATE_FORMATS = (
-    "MM/dd/yyyy",
-    "M/d/yyyy",
-    "MM/dd/yyyy HH:mm:ss",
-    "M/d/yyyy HH:mm:ss",
-    "yyyy-MM-dd",
-    "yyyy-MM-dd HH:mm:ss",
-)
-
-# Layout P operating days: ISO, ISO with time, or day.month.two-digit-year (20yy).
-OPERATING_DAY_FORMATS = (
-    "yyyy-MM-dd",
-    "yyyy-MM-dd HH:mm:ss",
-    "dd.MM.yy HH:mm:ss",
-)
-
-# A clock time such as 8:05:00 or 08:05:00, combined with a parsed day.
-CLOCK_FORMAT = "yyyy-MM-dd H:mm:ss"
+# US month/day/year dates, optionally with a two-digit clock time
+# (MM/dd/yyyy, M/d/yyyy, either followed by " HH:mm:ss").
+US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}( \d{2}:\d{2}:\d{2})?$"
+# ISO dates, optionally followed by a time (yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, ...).
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+# Day.month.two-digit-year with a time (dd.MM.yy HH:mm:ss); the century is 20.
+DOTTED_DATE = r"^\d{2}\.\d{2}\.\d{2} \d{2}:\d{2}:\d{2}$"
+# A clock time read as H:mm:ss (one- or two-digit hour).
+CLOCK_TIME = r"^\d{1,2}:\d{2}:\d{2}$"
+# A time field holding its own date, M/d/yyyy H:mm:ss.
+US_TIMESTAMP = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$"
 
-# A time field that carries its own date.
-FULL_TIMESTAMP_FORMATS = ("M/d/yyyy H:mm:ss",)
+_US_TO_ISO = (r"^(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2")
+_DOTTED_TO_ISO = (r"^(\d{2})\.(\d{2})\.(\d{2}) ", "20$3-$2-$1 ")
 
-# ISO date followed by a time part, accepted by a plain cast as a last resort.
-_ISO_WITH_TIME = r"^\d{4}-\d{2}-\d{2}[ T].+$"
 
+def _iso_timestamp(text: Column) -> Column:
+    return text.try_cast("timestamp")
 
-def first_parsed_timestamp(text: Column, formats: Sequence[str]) -> Column:
-    """The timestamp from the first format that parses the whole text, else NULL."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
 
-
-def _parse_day(text: Column, formats: Sequence[str]) -> Column:
-    parsed = F.to_date(first_parsed_timestamp(text, formats))
-    iso_fallback = F.when(text.rlike(_ISO_WITH_TIME), F.substring(text, 1, 10).try_cast("date"))
-    return F.coalesce(parsed, iso_fallback)
+def _rewritten(text: Column, pattern: str, rewrite: tuple[str, str]) -> Column:
+    return F.when(text.rlike(pattern), _iso_timestamp(F.regexp_replace(text, *rewrite)))
 
 
 def parse_gps_date(text: Column) -> Column:
-    """Layout A ``trip_date`` text to a date; junk and impossible dates give NULL."""
-    return _parse_day(text, GPS_DATE_FORMATS)
+    """Layout A ``trip_date`` to a date.
+
+    Accepts ``MM/dd/yyyy`` and ``M/d/yyyy`` (each optionally followed by
+    `` HH:mm:ss``) and ISO ``yyyy-MM-dd`` optionally followed by a time.
+    Junk and impossible dates give NULL.
+    """
+    return F.coalesce(
+        _rewritten(text, US_DATE, _US_TO_ISO),
+        F.when(text.rlike(ISO_DATE), _iso_timestamp(text)),
+    ).cast("date")
 
 
 def parse_operating_day(text: Column) -> Column:
-    """Layout P ``operating_day`` text to a date; junk gives NULL."""
-    return _parse_day(text, OPERATING_DAY_FORMATS)
+    """Layout P ``operating_day`` to a date.
+
+    Accepts ``yyyy-MM-dd`` optionally followed by a time, and
+    ``dd.MM.yy HH:mm:ss`` (two-digit years are 20yy).  Junk gives NULL.
+    """
+    return F.coalesce(
+        F.when(text.rlike(ISO_DATE), _iso_timestamp(text)),
+        _rewritten(text, DOTTED_DATE, _DOTTED_TO_ISO),
+    ).cast("date")
 
 
 def combine_date_time(day: Column, time_text: Column) -> Column:
     """Timestamp from a parsed day plus an ``H:mm:ss`` clock time.
 
-    A time field that holds a full ``M/d/yyyy H:mm:ss`` timestamp is used on its
-    own.  Anything else (``n/a``, ``99:99:99``, empty) gives NULL.
+    A time field holding a full ``M/d/yyyy H:mm:ss`` timestamp is used on its
+    own.  Anything else (``n/a``, ``99:99:99``, empty, or no day) gives NULL.
     """
-    on_day = F.try_to_timestamp(
-        F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), time_text), F.lit(CLOCK_FORMAT)
+    on_day = F.when(
+        time_text.rlike(CLOCK_TIME),
+        _iso_timestamp(F.concat(day.cast("string"), F.lit(" "), time_text)),
     )
-    return F.coalesce(on_day, first_parsed_timestamp(time_text, FULL_TIMESTAMP_FORMATS))
+    return F.coalesce(on_day, _rewritten(time_text, US_TIMESTAMP, _US_TO_ISO))
 
 
 def midnight_of(day: Column) -> Column:
@@ -97,6 +105,11 @@ def proxy_month_day(month: Column, year: int) -> Column:
     return F.when(month.between(1, 12), F.make_date(F.lit(year), month, F.lit(1)))
 
 
+def iso_day_text(day: Column) -> Column:
+    """``yyyy-MM-dd`` text of a date."""
+    return day.cast("string")
+
+
 def hour_of_day(ts: Column) -> Column:
     return F.hour(ts)
 

@@ -45,15 +45,22 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
 
     The survivor sorts first on the other columns in schema order (NULLs
     last), so the result does not depend on partitioning or arrival order.
-    ``row_number() = 1`` lets Spark insert a partial group limit before the
-    shuffle, so each map task forwards at most one row per trip id: a hot id
-    cannot pile up in one reducer.
+
+    Rows with a negative duration sort after every valid row of their trip
+    id and are dropped after the choice, which equals filtering first.  A
+    plain filter here would be pushed below the normalizing projections and
+    re-evaluate the whole parsing expression per use; keeping it above the
+    window stops that.  ``row_number() = 1`` lets Spark insert a partial group
+    limit before the shuffle, so each map task forwards at most one row per
+    trip id: a hot id cannot pile up in one reducer.
     """
-    valid = filter_valid_duration(trips)
-    w = Window.partitionBy("trip_id").orderBy(*survivor_order(NORMALIZED_COLUMNS))
+    negative = F.coalesce(F.col("duration_min") < 0, F.lit(False))
+    w = Window.partitionBy("trip_id").orderBy(
+        negative.asc(), *survivor_order(NORMALIZED_COLUMNS)
+    )
     return (
-        valid.withColumn("_survivor", F.row_number().over(w))
-        .where(F.col("_survivor") == 1)
+        trips.withColumn("_survivor", F.row_number().over(w))
+        .where((F.col("_survivor") == 1) & ~negative)
         .drop("_survivor")
     )
 

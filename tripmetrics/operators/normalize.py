@@ -33,35 +33,47 @@ def _num(name: str, to: str = "double"):
 
 
 def normalize_gps_dated(raw: DataFrame) -> DataFrame:
-    """Layout A rows to normalized trips, one output row per input row."""
+    """Layout A rows to normalized trips, one output row per input row.
+
+    Each derived value is computed once in its own projection and referenced
+    by name afterwards, so parsing never repeats per use.
+    """
     date_text = F.col("trip_date").cast("string")
     begin_text = F.col("beginning_time").cast("string")
     end_text = F.col("end_time").cast("string")
-    day = timeparse.parse_gps_date(date_text)
-    start = timeparse.combine_date_time(day, begin_text)
-    end = timeparse.midnight_rollover(start, timeparse.combine_date_time(day, end_text))
     lat0, lon0 = _num("initial_latitude"), _num("initial_longitude")
     lat1, lon1 = _num("final_latitude"), _num("final_longitude")
 
-    staged = raw.select(
+    parsed = raw.select(
         content_key(date_text, begin_text, end_text, lat0, lon0, lat1, lon1).alias("trip_id"),
-        day.alias("operating_day"),
-        start.alias("start_ts"),
-        end.alias("end_ts"),
+        timeparse.parse_gps_date(date_text).alias("operating_day"),
+        begin_text.alias("_begin"),
+        end_text.alias("_end"),
         lat0.alias("start_lat"),
         lon0.alias("start_lon"),
         lat1.alias("end_lat"),
         lon1.alias("end_lon"),
         measures.miles_to_km(_num("mileage")).alias("distance_km"),
     )
-    duration = measures.minutes_between(F.col("start_ts"), F.col("end_ts"))
-    staged = staged.withColumn("duration_min", duration)
+    day = F.col("operating_day")
+    timed = parsed.select(
+        "*",
+        timeparse.combine_date_time(day, F.col("_begin")).alias("start_ts"),
+        timeparse.combine_date_time(day, F.col("_end")).alias("_end_ts"),
+    )
+    rolled = timed.select(
+        "*",
+        timeparse.midnight_rollover(F.col("start_ts"), F.col("_end_ts")).alias("end_ts"),
+    ).drop("_begin", "_end", "_end_ts")
+    staged = rolled.withColumn(
+        "duration_min", measures.minutes_between(F.col("start_ts"), F.col("end_ts"))
+    )
     measured = staged.select(
         "*",
         measures.average_speed(F.col("distance_km"), F.col("duration_min")).alias("avg_speed_kmh"),
         measures.baseline_delay(F.col("distance_km"), F.col("duration_min")).alias("delay_min"),
         timeparse.hour_of_day(F.col("start_ts")).alias("hour"),
-        timeparse.iso_weekday(F.col("operating_day")).alias("day_of_week"),
+        timeparse.iso_weekday(day).alias("day_of_week"),
     )
     return conform(measured, NORMALIZED_TRIP, source=GPS_SOURCE)
 
@@ -73,28 +85,15 @@ def normalize_gps_monthly(raw: DataFrame, proxy_year: int = PROXY_YEAR) -> DataF
     All trips start at midnight, so their hour is 0 (or NULL).
     """
     month = _num("month").cast("int")
-    day = timeparse.proxy_month_day(month, proxy_year)
     hours = _num("total_time")
-    start = timeparse.midnight_of(day)
-    end = timeparse.midnight_rollover(
-        start, timeparse.plus_seconds(start, (hours * F.lit(3600)).try_cast("long"))
-    )
     lat0, lon0 = _num("initial_latitude"), _num("initial_longitude")
     lat1, lon1 = _num("final_latitude"), _num("final_longitude")
 
-    staged = raw.select(
-        content_key(
-            F.date_format(day, "yyyy-MM-dd"),
-            F.col("beginning_time"),
-            F.col("end_time"),
-            lat0,
-            lon0,
-            lat1,
-            lon1,
-        ).alias("trip_id"),
-        day.alias("operating_day"),
-        start.alias("start_ts"),
-        end.alias("end_ts"),
+    dated = raw.select(
+        timeparse.proxy_month_day(month, proxy_year).alias("operating_day"),
+        F.col("beginning_time").alias("_begin"),
+        F.col("end_time").alias("_end"),
+        hours.alias("_hours"),
         lat0.alias("start_lat"),
         lon0.alias("start_lon"),
         lat1.alias("end_lat"),
@@ -104,10 +103,28 @@ def normalize_gps_monthly(raw: DataFrame, proxy_year: int = PROXY_YEAR) -> DataF
         _num("avg_speed").alias("avg_speed_kmh"),
         _num("day_of_week").cast("int").alias("day_of_week"),
     )
-    measured = staged.select(
+    day = F.col("operating_day")
+    started = dated.select(
+        "*",
+        content_key(
+            timeparse.iso_day_text(day),
+            F.col("_begin"),
+            F.col("_end"),
+            F.col("start_lat"),
+            F.col("start_lon"),
+            F.col("end_lat"),
+            F.col("end_lon"),
+        ).alias("trip_id"),
+        timeparse.midnight_of(day).alias("start_ts"),
+    )
+    start = F.col("start_ts")
+    measured = started.select(
         "*",
+        timeparse.midnight_rollover(
+            start, timeparse.plus_seconds(start, (F.col("_hours") * F.lit(3600)).try_cast("long"))
+        ).alias("end_ts"),
         measures.baseline_delay(F.col("distance_km"), F.col("duration_min")).alias("delay_min"),
-        timeparse.hour_of_day(F.col("start_ts")).alias("hour"),
+        timeparse.hour_of_day(start).alias("hour"),
     )
     return conform(measured, NORMALIZED_TRIP, source=GPS_SOURCE)
 
@@ -118,21 +135,26 @@ def normalize_passengers(raw: DataFrame) -> DataFrame:
     Scheduled seconds past 86,400 run into the next day; an arrival before the
     departure is not rolled over (its negative duration is dropped later).
     """
-    day = timeparse.parse_operating_day(F.col("operating_day").cast("string"))
-    route = _num("line_id", "long").cast("string")
     dep = _num("trip_departure", "long")
     arr = _num("trip_arrival", "long")
-    stop = _num("stop_id", "long")
-
-    staged = raw.select(
-        content_key(F.date_format(day, "yyyy-MM-dd"), route, dep, arr, stop).alias("trip_id"),
-        route.alias("route_id"),
-        day.alias("operating_day"),
-        timeparse.seconds_after_midnight(day, dep).alias("start_ts"),
-        timeparse.seconds_after_midnight(day, arr).alias("end_ts"),
+    dated = raw.select(
+        timeparse.parse_operating_day(F.col("operating_day").cast("string")).alias("operating_day"),
+        _num("line_id", "long").cast("string").alias("route_id"),
+        dep.alias("_dep"),
+        arr.alias("_arr"),
+        _num("stop_id", "long").alias("_stop"),
         ((arr - dep) / F.lit(60.0)).alias("duration_min"),
         _num("passengers", "long").try_cast("int").alias("passenger_count"),
         measures.schedule_delay(_num("departure", "long"), dep).alias("delay_min"),
+    )
+    day = F.col("operating_day")
+    staged = dated.select(
+        "*",
+        content_key(
+            timeparse.iso_day_text(day), F.col("route_id"), F.col("_dep"), F.col("_arr"), F.col("_stop")
+        ).alias("trip_id"),
+        timeparse.seconds_after_midnight(day, F.col("_dep")).alias("start_ts"),
+        timeparse.seconds_after_midnight(day, F.col("_arr")).alias("end_ts"),
         timeparse.iso_weekday(day).alias("day_of_week"),
     )
     shaped = staged.withColumn("hour", timeparse.hour_of_day(F.col("start_ts")))
