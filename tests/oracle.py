@@ -35,6 +35,10 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+        return tuple(_norm(x) for x in list(v))
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -13,6 +13,7 @@ Raw tables: ``gps_trips_dated`` (layout A), ``gps_trips_monthly`` (layout B),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmetrics.operators import approx, marts, peak, quality, reports
 from tripmetrics.operators import clean as clean_ops
@@ -20,6 +21,8 @@ from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
 from tripmetrics.plans import unify
 from tripmetrics.session import ensure_utc
+from tripmetrics.sources import landing
+from tripmetrics.sources import weather_cache as cache_src
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -251,3 +254,87 @@ def approx_route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_distinct_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_stops(read_table(spark, tables_dir, "passenger_records"))
+
+
+# --- landed files -------------------------------------------------------------
+
+
+def classify_csv_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.classify_csv_layout(read_table(spark, tables_dir, "landing_files"))
+
+
+def select_passenger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.select_passenger_files(read_table(spark, tables_dir, "landing_files"))
+
+
+def discover_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source manifest; fails when a CSV layout or a passenger file is missing."""
+    return landing.require_sources(
+        landing.discover_sources(read_table(spark, tables_dir, "landing_files"))
+    )
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.normalize_headers(read_table(spark, tables_dir, "landing_files"))
+
+
+# --- weather ------------------------------------------------------------------
+
+
+def _cache_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cache_src.cache_entries(read_table(spark, tables_dir, "weather_cache"))
+
+
+def _parsed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_ops.parse_weather_responses(read_table(spark, tables_dir, "weather_responses"))
+
+
+def weather_request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_ops.weather_request_keys(_deduped(spark, tables_dir))
+
+
+def parse_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return _parsed_responses(spark, tables_dir)
+
+
+def unique_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_ops.unique_weather_observations(
+        read_table(spark, tables_dir, "weather_observations")
+    )
+
+
+def enrich_weather_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    observations = weather_ops.unique_weather_observations(
+        read_table(spark, tables_dir, "weather_observations")
+    )
+    return weather_ops.enrich_weather_observed(_deduped(spark, tables_dir), observations).select(
+        "trip_id", "weather_main", "weather_description", "delay_reason"
+    )
+
+
+def scan_weather_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cache_src.scan_weather_cache(read_table(spark, tables_dir, "weather_cache"))
+
+
+def weather_cache_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This run's requested buckets, each marked as a cache hit (with the stored
+    pair) or a miss still to be looked up."""
+    keys = weather_ops.weather_request_keys(_deduped(spark, tables_dir))
+    hits, misses = weather_ops.weather_cache_lookup(keys, _cache_entries(spark, tables_dir))
+    return hits.withColumn("cached", F.lit(True)).unionByName(
+        misses.withColumn("cached", F.lit(False)), allowMissingColumns=True
+    )
+
+
+def resolve_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keys = weather_ops.weather_request_keys(_deduped(spark, tables_dir))
+    return weather_ops.resolve_weather(
+        keys, _cache_entries(spark, tables_dir), _parsed_responses(spark, tables_dir)
+    )
+
+
+def weather_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cache grown by this run's resolved buckets."""
+    resolved = resolve_weather(spark, tables_dir)
+    return weather_ops.weather_cache_merge(read_table(spark, tables_dir, "weather_cache"), resolved)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions import weather as wf
+from tripmetrics.operators.clean import DEDUPE_TRIPS_SQL
 from tripmetrics.operators.joins import left_lookup
 from tripmetrics.schemas import WEATHER_KEYS
 
@@ -222,3 +223,82 @@ def weather_cache_merge(cache_table: DataFrame, resolved: DataFrame) -> DataFram
     stored = cache_table.select("cache_key", "entry")
     added = new.join(stored.select("cache_key"), on="cache_key", how="left_anti")
     return stored.unionByName(added)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+PARSE_WEATHER_RESPONSES_SQL = """
+SELECT w_lat, w_lon, w_epoch_hour, status, fetched_at,
+  CASE WHEN status = 200 THEN coalesce(nullif(CASE WHEN json_valid(body)
+         THEN json_extract_string(body, '$.weather[0].main') END, ''), 'Clear')
+       WHEN w_epoch_hour % 24 BETWEEN 16 AND 20 THEN 'Rain'
+       WHEN w_epoch_hour % 24 BETWEEN 7 AND 9 THEN 'Clouds' ELSE 'Clear' END AS weather_main,
+  CASE WHEN status = 200 THEN coalesce(nullif(CASE WHEN json_valid(body)
+         THEN json_extract_string(body, '$.weather[0].description') END, ''), 'clear sky')
+       WHEN w_epoch_hour % 24 BETWEEN 16 AND 20 THEN 'light rain'
+       WHEN w_epoch_hour % 24 BETWEEN 7 AND 9 THEN 'broken clouds' ELSE 'clear sky' END
+    AS weather_description
+FROM weather_responses
+"""
+
+# Buckets in SQL: Spark rounds the decimal text half-up, so round a decimal.
+_BUCKETED_TRIPS_SQL = f"""
+SELECT *,
+  CAST(round(CAST(CAST(start_lat AS VARCHAR) AS DECIMAL(18, 8)), 2) AS DOUBLE) AS w_lat,
+  CAST(round(CAST(CAST(start_lon AS VARCHAR) AS DECIMAL(18, 8)), 2) AS DOUBLE) AS w_lon,
+  CAST(floor(epoch(start_ts) / 3600) AS BIGINT) AS w_epoch_hour
+FROM ({DEDUPE_TRIPS_SQL})
+"""
+
+WEATHER_REQUEST_KEYS_SQL = f"""
+SELECT DISTINCT w_lat, w_lon, w_epoch_hour FROM ({_BUCKETED_TRIPS_SQL})
+WHERE w_lat IS NOT NULL AND w_lon IS NOT NULL AND w_epoch_hour IS NOT NULL
+ORDER BY w_lat, w_lon, w_epoch_hour LIMIT 200
+"""
+
+UNIQUE_WEATHER_OBSERVATIONS_SQL = """
+SELECT w_lat, w_lon, w_epoch_hour, weather_main, weather_description FROM weather_observations
+QUALIFY row_number() OVER (PARTITION BY w_lat, w_lon, w_epoch_hour
+  ORDER BY observed_at DESC NULLS LAST, weather_main NULLS LAST, weather_description NULLS LAST) = 1
+"""
+
+ENRICH_WEATHER_OBSERVED_SQL = f"""
+SELECT t.trip_id, o.weather_main, o.weather_description,
+  CASE WHEN t.delay_min > 0 THEN
+    CASE WHEN o.weather_main IN ('Rain', 'Thunderstorm', 'Snow', 'Drizzle') THEN 'Weather'
+         ELSE 'Traffic' END END AS delay_reason
+FROM ({_BUCKETED_TRIPS_SQL}) t
+LEFT JOIN ({UNIQUE_WEATHER_OBSERVATIONS_SQL}) o
+  ON t.w_lat = o.w_lat AND t.w_lon = o.w_lon AND t.w_epoch_hour = o.w_epoch_hour
+"""
+
+RESOLVE_WEATHER_SQL = f"""
+WITH k AS ({WEATHER_REQUEST_KEYS_SQL}),
+c AS (
+  SELECT CAST(split_part(cache_key, '|', 1) AS DOUBLE) AS w_lat,
+    CAST(split_part(cache_key, '|', 2) AS DOUBLE) AS w_lon,
+    CAST(split_part(cache_key, '|', 3) AS BIGINT) AS w_epoch_hour,
+    json_extract_string(entry, '$.weather_main') AS weather_main,
+    json_extract_string(entry, '$.weather_description') AS weather_description
+  FROM weather_cache WHERE json_valid(entry) AND json_type(entry) = 'OBJECT'
+),
+r AS (
+  SELECT * FROM ({PARSE_WEATHER_RESPONSES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY w_lat, w_lon, w_epoch_hour
+    ORDER BY fetched_at DESC NULLS LAST, weather_main NULLS LAST, weather_description NULLS LAST) = 1
+)
+SELECT k.w_lat, k.w_lon, k.w_epoch_hour,
+  CASE WHEN c.w_lat IS NOT NULL THEN c.weather_main WHEN r.w_lat IS NOT NULL THEN r.weather_main
+       WHEN k.w_epoch_hour % 24 BETWEEN 16 AND 20 THEN 'Rain'
+       WHEN k.w_epoch_hour % 24 BETWEEN 7 AND 9 THEN 'Clouds' ELSE 'Clear' END AS weather_main,
+  CASE WHEN c.w_lat IS NOT NULL THEN c.weather_description
+       WHEN r.w_lat IS NOT NULL THEN r.weather_description
+       WHEN k.w_epoch_hour % 24 BETWEEN 16 AND 20 THEN 'light rain'
+       WHEN k.w_epoch_hour % 24 BETWEEN 7 AND 9 THEN 'broken clouds' ELSE 'clear sky' END
+    AS weather_description,
+  CASE WHEN c.w_lat IS NOT NULL THEN 'cache' WHEN r.w_lat IS NOT NULL THEN 'response'
+       ELSE 'fallback' END AS origin
+FROM k
+LEFT JOIN c ON k.w_lat = c.w_lat AND k.w_lon = c.w_lon AND k.w_epoch_hour = c.w_epoch_hour
+LEFT JOIN r ON k.w_lat = r.w_lat AND k.w_lon = r.w_lon AND k.w_epoch_hour = r.w_epoch_hour
+"""
