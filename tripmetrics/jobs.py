@@ -19,8 +19,10 @@ from tripmetrics.operators import approx, marts, peak, quality, reports
 from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
-from tripmetrics.plans import unify
-from tripmetrics.session import ensure_utc
+from tripmetrics.plans import pipeline, unify, weather_runs
+from tripmetrics.session import ensure_utc, new_run_dir
+from tripmetrics.sinks import export as exports
+from tripmetrics.sinks.tables import TableStore
 from tripmetrics.sources import landing
 from tripmetrics.sources import weather_cache as cache_src
 
@@ -338,3 +340,115 @@ def weather_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored cache grown by this run's resolved buckets."""
     resolved = resolve_weather(spark, tables_dir)
     return weather_ops.weather_cache_merge(read_table(spark, tables_dir, "weather_cache"), resolved)
+
+
+def weather_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One capped lookup run over the deduplicated trips; the grown cache is
+    written under the shared folder."""
+    trips = _deduped(spark, tables_dir)
+    out = new_run_dir(spark, "weather-cache")
+    enriched = weather_runs.enrich_with_lookups(
+        trips,
+        read_table(spark, tables_dir, "weather_cache"),
+        read_table(spark, tables_dir, "weather_responses"),
+        out,
+    )
+    return enriched.select(
+        "trip_id",
+        "w_lat",
+        "w_lon",
+        "w_epoch_hour",
+        "weather_main",
+        "weather_description",
+        "delay_reason",
+        "weather_origin",
+    )
+
+
+def weather_cache_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capped lookup rounds until every trip bucket is cached, one row per round."""
+    return weather_runs.backfill_cache(
+        spark,
+        _deduped(spark, tables_dir),
+        read_table(spark, tables_dir, "weather_cache"),
+        read_table(spark, tables_dir, "weather_responses"),
+        new_run_dir(spark, "weather-cache"),
+    )
+
+
+# --- publishing and exports ---------------------------------------------------
+
+
+def _published_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    dated, monthly, passengers = _layouts(spark, tables_dir)
+    store = TableStore(spark, new_run_dir(spark, "trip-tables"))
+    pipeline.run_pipeline(spark, store, dated, monthly, passengers)
+    return store
+
+
+def trip_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full rebuild and publish; returns the published trips table."""
+    return _published_store(spark, tables_dir).read("trips")
+
+
+def refresh_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the three tables with a new run's output; counts read back."""
+    trips = trips_of(spark, tables_dir)
+    store = TableStore(spark, new_run_dir(spark, "trip-tables"))
+    store.refresh(trips, marts.build_routes(trips), marts.analytics_summary(trips))
+    parts = [
+        store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in ("trips", "routes", "analytics_summary")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def export_bi_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish, then export routes, summary and the trip sample from the
+    published tables (read only)."""
+    store = _published_store(spark, tables_dir)
+    return pipeline.export_tables(
+        spark,
+        store.read("trips"),
+        store.read("routes"),
+        store.read("analytics_summary"),
+        new_run_dir(spark, "bi-exports"),
+    )
+
+
+def export_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the capped trip sample as CSV and read the file back."""
+    path = new_run_dir(spark, "trip-sample")
+    exports.export_trip_sample(trips_of(spark, tables_dir), path)
+    back = exports.read_export(spark, path)
+    return back.select("trip_id", "source", F.col("operating_day").try_cast("date").alias("operating_day"))
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dated, monthly, passengers = _layouts(spark, tables_dir)
+    store = TableStore(spark, new_run_dir(spark, "trip-tables"))
+    return pipeline.daily_refresh(
+        spark, store, new_run_dir(spark, "bi-exports"), dated, monthly, passengers
+    )
+
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.build_marts(
+        spark,
+        trips_of(spark, tables_dir),
+        read_table(spark, tables_dir, "route_catalog"),
+        new_run_dir(spark, "marts"),
+    )
+
+
+def collect_run_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _published_store(spark, tables_dir)
+    return pipeline.collect_run_evidence(
+        spark,
+        store.read("trips"),
+        store.read("routes"),
+        store.read("analytics_summary"),
+        new_run_dir(spark, "evidence"),
+    )

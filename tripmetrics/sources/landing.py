@@ -137,25 +137,6 @@ def require_sources(manifest: DataFrame) -> DataFrame:
     return manifest
 
 
-def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First line of each file, read through pyarrow's filesystem layer so that
-    local, HDFS and object-store paths all work; unreadable files give NULL."""
-    from pyarrow import fs as pafs
-
-    for pdf in batches:
-        heads = []
-        for path in pdf["path"]:
-            try:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                with filesystem.open_input_stream(inner) as stream:
-                    chunk = stream.read(1 << 20)
-                line = chunk.split(b"\n", 1)[0].decode("utf-8").rstrip("\r")
-                heads.append(line if chunk else None)
-            except (OSError, ValueError, UnicodeDecodeError):
-                heads.append(None)
-        yield pdf.assign(header_line=heads)
-
-
 def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List a landing folder recursively as the listing table.
 
@@ -164,6 +145,25 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     appear through their part files' parent.  CSV first lines are read on the
     executors, one small read per file.
     """
+    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # First line of each file through pyarrow's filesystem layer (local,
+        # HDFS, object stores); unreadable files give NULL.  Defined here so
+        # that it ships to the workers by value.
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            heads = []
+            for path in pdf["path"]:
+                try:
+                    filesystem, inner = pafs.FileSystem.from_uri(path)
+                    with filesystem.open_input_stream(inner) as stream:
+                        chunk = stream.read(1 << 20)
+                    line = chunk.split(b"\n", 1)[0].decode("utf-8").rstrip("\r")
+                    heads.append(line if chunk else None)
+                except (OSError, ValueError, UnicodeDecodeError):
+                    heads.append(None)
+            yield pdf.assign(header_line=heads)
+
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -187,7 +187,7 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.max("modified_at").alias("modified_at"),
     )
     csv = folded.where(F.col("file_name").endswith(".csv")).select("path")
-    heads = csv.mapInPandas(_first_lines, "path string, header_line string")
+    heads = csv.mapInPandas(first_lines, "path string, header_line string")
     return folded.join(heads, on="path", how="left").select(
         F.xxhash64("path").alias("file_id"),
         "path",
