@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmetrics.functions import measures, timeparse
 from tripmetrics.functions.keys import content_key
@@ -129,11 +130,13 @@ def normalize_gps_monthly(raw: DataFrame, proxy_year: int = PROXY_YEAR) -> DataF
     return conform(measured, NORMALIZED_TRIP, source=GPS_SOURCE)
 
 
-def normalize_passengers(raw: DataFrame) -> DataFrame:
+def normalize_passengers(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Layout P rows to normalized trips: one row per run of a line at a stop.
 
     Scheduled seconds past 86,400 run into the next day; an arrival before the
     departure is not rolled over (its negative duration is dropped later).
+    ``carry`` names raw columns (such as ``exported_at``) to keep after the
+    normalized ones.
     """
     dep = _num("trip_departure", "long")
     arr = _num("trip_arrival", "long")
@@ -146,6 +149,7 @@ def normalize_passengers(raw: DataFrame) -> DataFrame:
         ((arr - dep) / F.lit(60.0)).alias("duration_min"),
         _num("passengers", "long").try_cast("int").alias("passenger_count"),
         measures.schedule_delay(_num("departure", "long"), dep).alias("delay_min"),
+        *[F.col(c) for c in carry],
     )
     day = F.col("operating_day")
     staged = dated.select(
@@ -158,7 +162,8 @@ def normalize_passengers(raw: DataFrame) -> DataFrame:
         timeparse.iso_weekday(day).alias("day_of_week"),
     )
     shaped = staged.withColumn("hour", timeparse.hour_of_day(F.col("start_ts")))
-    return conform(shaped, NORMALIZED_TRIP, source=PASSENGER_SOURCE)
+    schema = T.StructType([*NORMALIZED_TRIP.fields, *[shaped.schema[c] for c in carry]])
+    return conform(shaped, schema, source=PASSENGER_SOURCE)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
