@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.operators.clean import DEDUPE_TRIPS_SQL
+
 PEAK_QUANTILE = 0.75
 
 
@@ -54,3 +56,28 @@ def flag_peak_hours(trips: DataFrame, quantile: float = PEAK_QUANTILE) -> DataFr
     return trips.join(F.broadcast(flags), on="hour", how="left").withColumn(
         "is_peak_hour", F.coalesce(F.col("is_peak_hour"), F.lit(False))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+
+def _over_deduped(select_sql: str) -> str:
+    return f"WITH deduped AS ({DEDUPE_TRIPS_SQL}),\nhourly AS (SELECT hour, count(*) AS trip_count FROM deduped WHERE hour IS NOT NULL GROUP BY hour)\n{select_sql}"
+
+
+HOURLY_TRIP_COUNTS_SQL = _over_deduped("SELECT hour, trip_count FROM hourly")
+
+PEAK_THRESHOLD_SQL = _over_deduped(
+    """SELECT CASE WHEN count(*) > 0 THEN
+  list_sort(list(trip_count))[CAST(floor(0.75 * (count(*) - 1)) AS BIGINT) + 1] END AS threshold,
+  CAST(count(*) AS INTEGER) AS n_hours FROM hourly"""
+)
+
+FLAG_PEAK_HOURS_SQL = _over_deduped(
+    """, threshold AS (
+  SELECT CASE WHEN count(*) > 0 THEN
+    list_sort(list(trip_count))[CAST(floor(0.75 * (count(*) - 1)) AS BIGINT) + 1] END AS t FROM hourly)
+SELECT d.trip_id, d.hour, coalesce(d.hour IN (SELECT hour FROM hourly, threshold WHERE trip_count >= t), false)
+  AS is_peak_hour
+FROM deduped d"""
+)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.operators.clean import UNION_SOURCES_SQL
 from tripmetrics.plans.unify import over_trips
 
 # Minimum row counts before a run may publish.
@@ -196,3 +197,51 @@ UNION ALL SELECT 'stg_routes', 'route_id', route_id, count(*) FROM route_catalog
 UNION ALL SELECT 'dim_routes', 'route_id', route_id, count(*) FROM route_catalog
   WHERE route_id IS NOT NULL GROUP BY route_id HAVING count(*) > 1"""
 )
+
+_UNION_SQL = "WITH u AS ({})\n{}"
+
+DUPLICATE_TRIP_IDS_SQL = _UNION_SQL.format(
+    UNION_SOURCES_SQL,
+    "SELECT trip_id, count(*) AS row_count FROM u GROUP BY trip_id HAVING count(*) > 1",
+)
+
+_ROW_COLUMNS_SQL = (
+    "source, trip_id, route_id, operating_day, start_ts, end_ts, start_lat, start_lon, end_lat, "
+    "end_lon, distance_km, duration_min, avg_speed_kmh, passenger_count, delay_min, hour, day_of_week"
+)
+
+TRIP_KEY_COLLISIONS_SQL = _UNION_SQL.format(
+    UNION_SOURCES_SQL,
+    f"""SELECT trip_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_variants FROM (
+  SELECT trip_id, count(*) AS n FROM u GROUP BY {_ROW_COLUMNS_SQL}) v
+GROUP BY trip_id HAVING count(*) > 1""",
+)
+
+CHECK_MIN_ROWS_SQL = over_trips(
+    """SELECT 'trips' AS table_name, count(*) AS row_count, CAST(1000 AS BIGINT) AS minimum,
+  count(*) >= 1000 AS passed FROM trips
+UNION ALL SELECT 'routes', count(DISTINCT route_id), 1, count(DISTINCT route_id) >= 1 FROM trips
+UNION ALL SELECT 'analytics_summary', count(*), 1, count(*) >= 1
+  FROM (SELECT DISTINCT operating_day, hour, source FROM trips)"""
+)
+
+RUN_DATA_TESTS_SQL = over_trips(
+    """, f AS (
+  SELECT 'not_null_stg_trips_trip_id' AS test_name, (SELECT count(*) FROM trips WHERE trip_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null_stg_trips_operating_day', (SELECT count(*) FROM trips WHERE operating_day IS NULL)
+  UNION ALL SELECT 'not_null_fact_trips_trip_id', (SELECT count(*) FROM trips WHERE trip_id IS NULL)
+  UNION ALL SELECT 'unique_stg_trips_trip_id', (SELECT count(*) FROM (SELECT trip_id FROM trips
+    WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_fact_trips_trip_id', (SELECT count(*) FROM (SELECT trip_id FROM trips
+    WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_stg_routes_route_id', (SELECT count(*) FROM (SELECT route_id FROM route_catalog
+    WHERE route_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_dim_routes_route_id', (SELECT count(*) FROM (SELECT route_id FROM route_catalog
+    WHERE route_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stg_trips_trip_id_unique', (SELECT count(*) FROM (SELECT trip_id FROM trips
+    GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_trips_route_id_valid', (SELECT count(*) FROM (SELECT route_id FROM route_catalog
+    GROUP BY 1 HAVING count(*) > 1))
+)
+SELECT test_name, failures, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM f"""
+)

@@ -242,7 +242,7 @@ FROM weather_responses
 """
 
 # Buckets in SQL: Spark rounds the decimal text half-up, so round a decimal.
-_BUCKETED_TRIPS_SQL = f"""
+BUCKETED_TRIPS_SQL = f"""
 SELECT *,
   CAST(round(CAST(CAST(start_lat AS VARCHAR) AS DECIMAL(18, 8)), 2) AS DOUBLE) AS w_lat,
   CAST(round(CAST(CAST(start_lon AS VARCHAR) AS DECIMAL(18, 8)), 2) AS DOUBLE) AS w_lon,
@@ -251,7 +251,7 @@ FROM ({DEDUPE_TRIPS_SQL})
 """
 
 WEATHER_REQUEST_KEYS_SQL = f"""
-SELECT DISTINCT w_lat, w_lon, w_epoch_hour FROM ({_BUCKETED_TRIPS_SQL})
+SELECT DISTINCT w_lat, w_lon, w_epoch_hour FROM ({BUCKETED_TRIPS_SQL})
 WHERE w_lat IS NOT NULL AND w_lon IS NOT NULL AND w_epoch_hour IS NOT NULL
 ORDER BY w_lat, w_lon, w_epoch_hour LIMIT 200
 """
@@ -267,7 +267,7 @@ SELECT t.trip_id, o.weather_main, o.weather_description,
   CASE WHEN t.delay_min > 0 THEN
     CASE WHEN o.weather_main IN ('Rain', 'Thunderstorm', 'Snow', 'Drizzle') THEN 'Weather'
          ELSE 'Traffic' END END AS delay_reason
-FROM ({_BUCKETED_TRIPS_SQL}) t
+FROM ({BUCKETED_TRIPS_SQL}) t
 LEFT JOIN ({UNIQUE_WEATHER_OBSERVATIONS_SQL}) o
   ON t.w_lat = o.w_lat AND t.w_lon = o.w_lon AND t.w_epoch_hour = o.w_epoch_hour
 """
@@ -302,3 +302,29 @@ FROM k
 LEFT JOIN c ON k.w_lat = c.w_lat AND k.w_lon = c.w_lon AND k.w_epoch_hour = c.w_epoch_hour
 LEFT JOIN r ON k.w_lat = r.w_lat AND k.w_lon = r.w_lon AND k.w_epoch_hour = r.w_epoch_hour
 """
+
+ENRICH_WEATHER_FALLBACK_SQL = f"""
+SELECT trip_id, hour, delay_min,
+  CASE WHEN hour BETWEEN 16 AND 20 THEN 'Rain' WHEN hour BETWEEN 7 AND 9 THEN 'Clouds'
+       ELSE 'Clear' END AS weather_main,
+  CASE WHEN hour BETWEEN 16 AND 20 THEN 'light rain' WHEN hour BETWEEN 7 AND 9 THEN 'broken clouds'
+       ELSE 'clear sky' END AS weather_description,
+  CASE WHEN delay_min > 0 THEN CASE WHEN hour BETWEEN 16 AND 20 THEN 'Weather' ELSE 'Traffic' END
+  END AS delay_reason
+FROM ({DEDUPE_TRIPS_SQL})
+"""
+
+WEATHER_CACHE_LOOKUP_SQL = f"""
+WITH k AS ({WEATHER_REQUEST_KEYS_SQL}),
+c AS (
+  SELECT CAST(split_part(cache_key, '|', 1) AS DOUBLE) AS w_lat,
+    CAST(split_part(cache_key, '|', 2) AS DOUBLE) AS w_lon,
+    CAST(split_part(cache_key, '|', 3) AS BIGINT) AS w_epoch_hour,
+    json_extract_string(entry, '$.weather_main') AS weather_main,
+    json_extract_string(entry, '$.weather_description') AS weather_description
+  FROM weather_cache WHERE json_valid(entry) AND json_type(entry) = 'OBJECT'
+)
+SELECT k.w_lat, k.w_lon, k.w_epoch_hour, c.weather_main, c.weather_description,
+  c.w_lat IS NOT NULL AS cached
+FROM k LEFT JOIN c ON k.w_lat = c.w_lat AND k.w_lon = c.w_lon AND k.w_epoch_hour = c.w_epoch_hour
+"""

@@ -18,6 +18,8 @@ from tripmetrics.operators.normalize import (
 )
 from tripmetrics.operators.peak import PEAK_QUANTILE, flag_peak_hours
 from tripmetrics.operators.weather import (
+    BUCKETED_TRIPS_SQL,
+    UNIQUE_WEATHER_OBSERVATIONS_SQL,
     enrich_weather_fallback,
     enrich_weather_observed,
     unique_weather_observations,
@@ -104,3 +106,29 @@ FROM weathered w LEFT JOIN peak p ON w.hour = p.hour
 def over_trips(select_sql: str) -> str:
     """Reference SQL that reads the trips table as ``trips``."""
     return f"WITH trips AS ({UNIFY_TRIPS_SQL})\n{select_sql}"
+
+
+UNIFY_TRIPS_OBSERVED_SQL = f"""
+WITH deduped AS ({BUCKETED_TRIPS_SQL}),
+obs AS ({UNIQUE_WEATHER_OBSERVATIONS_SQL}),
+hourly AS (
+  SELECT hour, count(*) AS trip_count FROM deduped WHERE hour IS NOT NULL GROUP BY hour
+),
+threshold AS (
+  SELECT CASE WHEN count(*) > 0
+    THEN list_sort(list(trip_count))[CAST(floor(0.75 * (count(*) - 1)) AS BIGINT) + 1] END AS t
+  FROM hourly
+),
+peak AS (SELECT hour FROM hourly, threshold WHERE trip_count >= t)
+SELECT d.source, d.trip_id, d.route_id, d.operating_day, d.start_ts, d.end_ts, d.start_lat,
+  d.start_lon, d.end_lat, d.end_lon, d.distance_km, d.duration_min, d.avg_speed_kmh,
+  d.passenger_count, d.delay_min,
+  CASE WHEN d.delay_min > 0 THEN
+    CASE WHEN o.weather_main IN ('Rain', 'Thunderstorm', 'Snow', 'Drizzle') THEN 'Weather'
+         ELSE 'Traffic' END END AS delay_reason,
+  o.weather_main, o.weather_description, d.hour, d.day_of_week,
+  (p.hour IS NOT NULL) AS is_peak_hour
+FROM deduped d
+LEFT JOIN obs o ON d.w_lat = o.w_lat AND d.w_lon = o.w_lon AND d.w_epoch_hour = o.w_epoch_hour
+LEFT JOIN peak p ON d.hour = p.hour
+"""

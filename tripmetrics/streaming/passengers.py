@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.operators.clean import survivor_order
-from tripmetrics.operators.normalize import normalize_passengers
+from tripmetrics.operators.normalize import NORMALIZE_PASSENGERS_SQL, normalize_passengers
 from tripmetrics.schemas import NORMALIZED_COLUMNS
 
 # How late (after the trip) a record may be exported and still count.
@@ -265,3 +265,34 @@ def batch_trip_dedupe(normalized: DataFrame) -> DataFrame:
         .where(F.col("_r") == 1)
         .select(*TRIP_RECORD.fieldNames())
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: each stream's final
+# result computed over the whole table at once.
+
+_RECORDS_SQL = NORMALIZE_PASSENGERS_SQL.replace(
+    "CAST(isodow(day) AS INTEGER) AS day_of_week",
+    "CAST(isodow(day) AS INTEGER) AS day_of_week, exported_at",
+)
+
+STREAMING_TRIP_DEDUPE_SQL = f"""
+SELECT trip_id, route_id, operating_day, hour, passenger_count, delay_min, exported_at
+FROM ({_RECORDS_SQL}) r WHERE duration_min IS NULL OR duration_min >= 0
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY exported_at, source NULLS LAST,
+  route_id NULLS LAST, operating_day NULLS LAST, start_ts NULLS LAST, end_ts NULLS LAST,
+  duration_min NULLS LAST, passenger_count NULLS LAST, delay_min NULLS LAST, hour NULLS LAST,
+  day_of_week NULLS LAST) = 1
+"""
+
+STREAMING_PASSENGER_SUMMARY_SQL = f"""
+SELECT operating_day, hour, count(*) AS trip_count,
+  CAST(sum(coalesce(passenger_count, 0)) AS BIGINT) AS total_passengers, avg(delay_min) AS avg_delay_min
+FROM ({STREAMING_TRIP_DEDUPE_SQL}) GROUP BY operating_day, hour
+"""
+
+STREAMING_LATE_RECORDS_SQL = f"""
+SELECT operating_day, count(start_ts) AS records,
+  count(*) FILTER (WHERE epoch(exported_at) - epoch(start_ts) > 86400) AS late_records,
+  max((epoch(exported_at) - epoch(start_ts)) / 3600.0) AS max_lateness_hours
+FROM ({_RECORDS_SQL}) r WHERE operating_day IS NOT NULL GROUP BY operating_day
+"""
