@@ -12,14 +12,14 @@ from tripmetrics.operators.normalize import (
     NORMALIZE_GPS_MONTHLY_SQL,
     NORMALIZE_PASSENGERS_SQL,
 )
-from tripmetrics.schemas import NORMALIZED_COLUMNS, NORMALIZED_TRIP, conform
+from tripmetrics.schemas import NORMALIZED_COLUMNS, NORMALIZED_TRIP, conform, has_schema
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:
     """Stack normalized frames by name; columns missing from a frame are NULL."""
     if not frames:
         raise ValueError("union_sources needs at least one frame")
-    conformed = [conform(f, NORMALIZED_TRIP) for f in frames]
+    conformed = [f if has_schema(f, NORMALIZED_TRIP) else conform(f, NORMALIZED_TRIP) for f in frames]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), conformed)
 
 

@@ -119,22 +119,40 @@ def null_of(data_type: T.DataType) -> Column:
     return F.lit(None).cast(data_type)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(df: DataFrame, schema: T.StructType, **constants: object) -> DataFrame:
     """Select ``schema``'s columns in order, casting each to its declared type.
 
     Columns absent from ``df`` become typed NULLs; ``constants`` fill columns
-    with a literal (for example the source label).
+    with a literal (for example the source label).  Built as one projection
+    of SQL expressions.
     """
     present = set(df.columns)
-    cols = []
+    exprs = []
     for field in schema.fields:
+        name, sql_type = _quoted(field.name), field.dataType.simpleString()
         if field.name in constants:
-            cols.append(F.lit(constants[field.name]).cast(field.dataType).alias(field.name))
+            value = constants[field.name]
+            literal = "NULL" if value is None else "'" + str(value).replace("'", "''") + "'"
+            exprs.append(f"CAST({literal} AS {sql_type}) AS {name}")
         elif field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            if df.schema[field.name].dataType == field.dataType:
+                exprs.append(name)
+            else:
+                exprs.append(f"CAST({name} AS {sql_type}) AS {name}")
         else:
-            cols.append(null_of(field.dataType).alias(field.name))
-    return df.select(*cols)
+            exprs.append(f"CAST(NULL AS {sql_type}) AS {name}")
+    return df.selectExpr(*exprs)
+
+
+def has_schema(df: DataFrame, schema: T.StructType) -> bool:
+    """True when ``df`` already has exactly ``schema``'s names and types, in order."""
+    return [(f.name, f.dataType) for f in df.schema.fields] == [
+        (f.name, f.dataType) for f in schema.fields
+    ]
 
 
 def by_position(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -168,3 +168,4 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         raise NoInputError("no Parquet paths to read")
     return spark.read.option("mergeSchema", "true").parquet(*paths)
+
