@@ -103,10 +103,22 @@ def _batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def read_latest(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest version of each key across all written batches."""
+def read_latest(
+    spark: SparkSession,
+    table_dir: str,
+    keys: list[str],
+    schema: T.StructType,
+    where: Column | None = None,
+) -> DataFrame:
+    """The newest version of each key across all written batches.
+
+    ``where`` filters the changes before the merge; on a partition column it
+    prunes the folders read.
+    """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     changes = spark.read.schema(full).parquet(table_dir)
+    if where is not None:
+        changes = changes.where(where)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return (
         changes.withColumn("_newest", F.row_number().over(w))
@@ -195,12 +207,16 @@ def start_trip_dedupe(
         if summary_dir is None:
             return
         touched = spark.read.schema(TRIP_RECORD).parquet(path).select(*SUMMARY_KEYS).distinct()
-        days = touched.select("operating_day").distinct()
-        merged = read_latest(spark, trips_dir, ["trip_id"], TRIP_RECORD)
-        in_days = merged.join(
-            days, on=merged["operating_day"].eqNullSafe(days["operating_day"]), how="left_semi"
-        )
-        groups = summarize_trips(in_days)
+        # The days one micro-batch touches are few; a trip's day is part of
+        # its key, so merging only those days' changes is exact, and the
+        # filter on the partition column prunes every other day's folders.
+        days = [r["operating_day"] for r in touched.select("operating_day").distinct().collect()]
+        day = F.col("operating_day")
+        in_days = day.isin([d for d in days if d is not None])
+        if None in days:
+            in_days = in_days | day.isNull()
+        merged = read_latest(spark, trips_dir, ["trip_id"], TRIP_RECORD, where=in_days)
+        groups = summarize_trips(merged)
         same_group = groups["operating_day"].eqNullSafe(touched["operating_day"]) & groups[
             "hour"
         ].eqNullSafe(touched["hour"])
