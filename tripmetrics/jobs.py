@@ -387,7 +387,12 @@ def _published_store(spark: SparkSession, tables_dir: str) -> TableStore:
 
 
 def trip_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full rebuild and publish; returns the published trips table."""
+    """Full rebuild and publish; returns the published trips table.
+
+    The landing listing must name at least one GPS export and one passenger
+    source, otherwise the run fails before reading anything.
+    """
+    landing.require_sources(landing.discover_sources(read_table(spark, tables_dir, "landing_files")))
     return _published_store(spark, tables_dir).read("trips")
 
 
