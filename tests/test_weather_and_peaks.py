@@ -112,3 +112,46 @@ def test_resolution_order_and_cache_merge(spark):
     assert merged["1.0|2.0|10"].startswith('{"weather_main":"Mist"') or "Mist" in merged["1.0|2.0|10"]
     assert "light rain" in merged["1.0|2.0|17"]
     assert len(merged) == 3
+
+
+def test_cache_file_and_strict_resolution(spark, scratch):
+    import json
+    import os
+
+    from tripmetrics.sources.weather_cache import read_cache_file, scan_weather_cache
+
+    # A cache file made up for the test.
+    path = os.path.join(scratch, "cache.json")
+    with open(path, "w") as fh:
+        json.dump({"9.01|38.76|474944": {"weather_main": "Rain", "weather_description": "light rain"}}, fh)
+    got = scan_weather_cache(read_cache_file(spark, path)).collect()
+    assert [(r["w_lat"], r["w_epoch_hour"], r["weather_main"]) for r in got] == [(9.01, 474944, "Rain")]
+    assert read_cache_file(spark, os.path.join(scratch, "missing.json")).count() == 0
+    with open(os.path.join(scratch, "cut.json"), "w") as fh:
+        fh.write('{"9.01|38.76|474944": {"weather_main": "Ra')
+    assert read_cache_file(spark, os.path.join(scratch, "cut.json")).count() == 0
+
+    keys = spark.createDataFrame([(9.01, 38.76, 474944), (1.0, 2.0, 3)], "w_lat double, w_lon double, w_epoch_hour long")
+    no_responses = spark.createDataFrame(
+        [], "w_lat double, w_lon double, w_epoch_hour long, status int, body string, fetched_at timestamp"
+    )
+    parsed = w.parse_weather_responses(no_responses)
+    cached = cache_entries(read_cache_file(spark, path))
+    assert w.resolve_weather(keys, cached, parsed).count() == 2
+    with pytest.raises(Exception, match="no cached or fetched weather"):
+        w.resolve_weather(keys, cached, parsed, allow_fallback=False).collect()
+    assert w.resolve_weather(keys.limit(1), cached, parsed, allow_fallback=False).count() == 1
+
+
+def test_declared_tables_are_empty_and_typed(spark, scratch):
+    import os
+
+    from tripmetrics.schemas import TRIPS_COLUMNS
+    from tripmetrics.sinks.tables import TableStore
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.create_tables()
+    first = store.published_run()
+    store.create_tables()
+    assert store.published_run() == first
+    assert store.read("trips").columns == TRIPS_COLUMNS and store.read("trips").count() == 0

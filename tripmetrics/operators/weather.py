@@ -161,9 +161,18 @@ def weather_cache_lookup(keys: DataFrame, cache_entries: DataFrame) -> tuple[Dat
     return hits, misses
 
 
-def resolve_weather(keys: DataFrame, cache_entries: DataFrame, parsed_responses: DataFrame) -> DataFrame:
+def resolve_weather(
+    keys: DataFrame,
+    cache_entries: DataFrame,
+    parsed_responses: DataFrame,
+    allow_fallback: bool = True,
+) -> DataFrame:
     """Weather per requested bucket: cached pair, else the latest fetched
-    response, else the hour rule; ``origin`` says which."""
+    response, else the hour rule; ``origin`` says which.
+
+    With ``allow_fallback=False`` a bucket that is neither cached nor fetched
+    fails the query instead of getting the hour rule.
+    """
     cached = cache_entries.select(
         *WEATHER_KEYS,
         F.col("weather_main").alias("_c_main"),
@@ -184,6 +193,14 @@ def resolve_weather(keys: DataFrame, cache_entries: DataFrame, parsed_responses:
     hour = wf.hour_of_epoch_hour(F.col("w_epoch_hour"))
     in_cache = F.col("_c_hit").isNotNull()
     in_resp = F.col("_r_hit").isNotNull()
+    if not allow_fallback:
+        missing = F.concat(
+            F.lit("no cached or fetched weather for bucket "),
+            wf.cache_key(F.col("w_lat"), F.col("w_lon"), F.col("w_epoch_hour")),
+        )
+        joined = joined.where(
+            F.when(in_cache | in_resp, F.lit(True)).otherwise(F.raise_error(missing).isNull())
+        )
     return joined.select(
         *WEATHER_KEYS,
         F.when(in_cache, F.col("_c_main"))

@@ -107,6 +107,16 @@ class TableStore:
                 raise FileNotFoundError(f"run {run_id} has no {table} table")
         create_marker(self.spark, f"{self.root}/{PUBLISHED}/{run_id}")
 
+    def create_tables(self) -> None:
+        """Declare the three tables: publish empty, typed versions when nothing
+        is published yet.  Safe to repeat."""
+        if self.published_run() is not None:
+            return
+        run_id = new_run_id()
+        for table, schema in TABLES.items():
+            self.stage(run_id, table, self.spark.createDataFrame([], schema))
+        self.publish(run_id)
+
     def register_views(self) -> None:
         """Expose the published tables as session views named after them."""
         for table in TABLES:

@@ -9,10 +9,11 @@ are left out when the cache is scanned; they stay stored unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.schemas import WEATHER_KEYS
+from tripmetrics.sinks.tables import path_exists
 
 
 def scan_weather_cache(cache_table: DataFrame) -> DataFrame:
@@ -34,6 +35,21 @@ def scan_weather_cache(cache_table: DataFrame) -> DataFrame:
     )
 
 
+def read_cache_file(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of a cache stored as one JSON object ``{key: entry, ...}``.
+
+    Returns ``cache_key, entry`` rows (entry as JSON text).  A missing file or
+    one that is not a JSON object gives no rows.  A single file is one task by
+    nature; large caches belong in the table form.
+    """
+    empty = spark.createDataFrame([], "cache_key string, entry string")
+    if not path_exists(spark, path):
+        return empty
+    text = spark.read.text(path, wholetext=True)
+    entries = F.from_json(F.col("value"), "map<string,string>")
+    return text.select(F.explode(entries).alias("cache_key", "entry"))
+
+
 def cache_entries(cache_table: DataFrame) -> DataFrame:
     """Readable entries keyed by bucket (for joins to requested buckets)."""
     return scan_weather_cache(cache_table).select(*WEATHER_KEYS, "weather_main", "weather_description")
