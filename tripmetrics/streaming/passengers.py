@@ -50,6 +50,8 @@ PASSENGER_RECORD = T.StructType(
 )
 
 BATCH_COLUMN = "batch"
+# Files written per operating day and micro-batch.
+WRITERS_PER_DAY = 4
 
 
 def passenger_stream(
@@ -201,9 +203,12 @@ def start_trip_dedupe(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = _batch_path(trips_dir, batch_id)
-        batch.select(*TRIP_RECORD.fieldNames()).write.mode("overwrite").partitionBy(
-            "operating_day"
-        ).parquet(path)
+        # Cluster by day (and a few hash buckets, so a busy day still has
+        # several writers) so each day folder gets a handful of files.
+        clustered = batch.select(*TRIP_RECORD.fieldNames()).repartition(
+            "operating_day", F.pmod(F.xxhash64("trip_id"), F.lit(WRITERS_PER_DAY))
+        )
+        clustered.write.mode("overwrite").partitionBy("operating_day").parquet(path)
         if summary_dir is None:
             return
         touched = spark.read.schema(TRIP_RECORD).parquet(path).select(*SUMMARY_KEYS).distinct()
