@@ -20,6 +20,7 @@ from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
 from tripmetrics.plans import pipeline, unify, weather_runs
+from tripmetrics.schemas import RAW_TABLES
 from tripmetrics.session import ensure_utc, new_run_dir
 from tripmetrics.sinks import export as exports
 from tripmetrics.sinks.tables import TableStore
@@ -28,7 +29,11 @@ from tripmetrics.sources import weather_cache as cache_src
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A landed table, read with its declared layout (no schema inference)."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = RAW_TABLES.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def _layouts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

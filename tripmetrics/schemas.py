@@ -112,6 +112,39 @@ ANALYTICS_SUMMARY = T.StructType(
 
 TABLES = {"trips": TRIPS, "routes": ROUTES, "analytics_summary": ANALYTICS_SUMMARY}
 
+# Declared layouts of the landed tables as DDL (read with these, no schema inference).
+RAW_TABLES = {
+    "gps_trips_dated": (
+        "trip_date string, beginning_time string, end_time string, mileage double, "
+        "initial_latitude double, initial_longitude double, final_latitude double, "
+        "final_longitude double"
+    ),
+    "gps_trips_monthly": (
+        "day_of_week int, time_range string, beginning_time int, end_time int, mileage double, "
+        "initial_latitude double, initial_longitude double, final_latitude double, "
+        "final_longitude double, total_time double, avg_speed double, month int"
+    ),
+    "passenger_records": (
+        "operating_day string, line_id bigint, stop_id bigint, trip_departure bigint, "
+        "trip_arrival bigint, departure bigint, arrival bigint, passengers bigint, "
+        "vehicle_seats bigint, exported_at timestamp"
+    ),
+    "weather_observations": (
+        "w_lat double, w_lon double, w_epoch_hour bigint, weather_main string, "
+        "weather_description string, observed_at timestamp"
+    ),
+    "weather_responses": (
+        "w_lat double, w_lon double, w_epoch_hour bigint, status int, body string, "
+        "fetched_at timestamp"
+    ),
+    "weather_cache": ("cache_key string, entry string"),
+    "landing_files": (
+        "file_id bigint, path string, file_name string, is_dir boolean, header_line string, "
+        "size_bytes bigint, modified_at timestamp"
+    ),
+    "route_catalog": ("route_id string, route_name string, loaded_at timestamp"),
+}
+
 WEATHER_KEYS = ["w_lat", "w_lon", "w_epoch_hour"]
 
 
