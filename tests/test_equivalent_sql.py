@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against its equivalent SQL, run by DuckDB over the same tables.
 
 The ``odd`` tables carry NULLs, repeated rows and repeated keys; ``sf0.001``
 is the smallest regular scale.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.sql_equivalence import assert_same_rows
 from tripmetrics import jobs
 from tripmetrics.operators import clean, marts, normalize, peak, quality, reports, weather
 from tripmetrics.plans import unify

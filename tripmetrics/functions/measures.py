@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 KM_PER_MILE = 1.60934
 
-# Reference cruising speed for the baseline delay of GPS trips.
+# Cruising speed for the baseline delay of GPS trips.
 BASELINE_SPEED_KMH = 25.0
 
 

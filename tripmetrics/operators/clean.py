@@ -65,7 +65,7 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 UNION_SOURCES_SQL = (
     f"({NORMALIZE_GPS_DATED_SQL}) UNION ALL BY NAME ({NORMALIZE_GPS_MONTHLY_SQL})"

@@ -77,7 +77,7 @@ def aggregated_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 BUILD_ROUTES_SQL = over_trips(
     "SELECT DISTINCT route_id, 'Route ' || route_id AS route_name FROM trips WHERE route_id IS NOT NULL"

@@ -166,7 +166,7 @@ def normalize_passengers(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     return conform(shaped, schema, source=PASSENGER_SOURCE)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
+# Equivalent SQL (DuckDB dialect) over the raw tables, used by the tests as an
 # independent statement of each normalizer's result.
 
 NORMALIZE_GPS_DATED_SQL = """

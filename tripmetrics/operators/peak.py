@@ -58,7 +58,7 @@ def flag_peak_hours(trips: DataFrame, quantile: float = PEAK_QUANTILE) -> DataFr
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 
 def _over_deduped(select_sql: str) -> str:

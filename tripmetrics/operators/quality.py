@@ -171,7 +171,7 @@ def run_data_tests(
     return _union([_failures(name, rows) for name, rows in tests])
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 DUPLICATE_ROUTE_IDS_SQL = """SELECT route_id, count(*) AS row_count FROM route_catalog
 GROUP BY route_id HAVING count(*) > 1"""

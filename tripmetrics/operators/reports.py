@@ -262,7 +262,7 @@ def trips_with_context(trips: DataFrame, routes: DataFrame, daily: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 DATE_COVERAGE_SQL = over_trips("SELECT min(operating_day) AS min_day, max(operating_day) AS max_day FROM trips")
 

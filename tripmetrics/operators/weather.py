@@ -242,7 +242,7 @@ def weather_cache_merge(cache_table: DataFrame, resolved: DataFrame) -> DataFram
     return stored.unionByName(added)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 PARSE_WEATHER_RESPONSES_SQL = """
 SELECT w_lat, w_lon, w_epoch_hour, status, fetched_at,

@@ -70,8 +70,8 @@ def unify_trips(
     return finish_trips(deduped, observations, quantile)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables: the trips table with the
-# hour rule for weather.  Other reference queries select from it as ``trips``.
+# Equivalent SQL (DuckDB dialect) over the raw tables: the trips table with the
+# hour rule for weather.  Other SQL statements select from it as ``trips``.
 
 UNIFY_TRIPS_SQL = f"""
 WITH deduped AS ({DEDUPE_TRIPS_SQL}),
@@ -104,7 +104,7 @@ FROM weathered w LEFT JOIN peak p ON w.hour = p.hour
 
 
 def over_trips(select_sql: str) -> str:
-    """Reference SQL that reads the trips table as ``trips``."""
+    """Equivalent SQL that reads the trips table as ``trips``."""
     return f"WITH trips AS ({UNIFY_TRIPS_SQL})\n{select_sql}"
 
 

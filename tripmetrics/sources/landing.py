@@ -199,7 +199,7 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 _NAMES_SQL = (
     "list_transform(string_split(regexp_replace(header_line, '^\\s+|\\s+$', '', 'g'), ','), "

@@ -55,7 +55,7 @@ def cache_entries(cache_table: DataFrame) -> DataFrame:
     return scan_weather_cache(cache_table).select(*WEATHER_KEYS, "weather_main", "weather_description")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Equivalent SQL (DuckDB dialect) over the raw tables.
 
 SCAN_WEATHER_CACHE_SQL = """
 SELECT cache_key,

@@ -288,7 +288,7 @@ def batch_trip_dedupe(normalized: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables: each stream's final
+# Equivalent SQL (DuckDB dialect) over the raw tables: each stream's final
 # result computed over the whole table at once.
 
 _RECORDS_SQL = NORMALIZE_PASSENGERS_SQL.replace(
