@@ -15,6 +15,26 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings for sessions that run these jobs.  The last one is static (give it
+# when the session is built): PySpark otherwise records the Python call site
+# of every Column expression for error messages, which makes building the
+# trip plan several times slower on the driver.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def configured(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_SETTINGS`` to a session builder."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
     """Read and render all timestamps as UTC."""
