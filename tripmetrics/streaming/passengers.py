@@ -20,6 +20,8 @@ lateness window (watermark on the trip start), so state stays bounded.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,7 +180,7 @@ def _start(
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
-        .queryName(name)
+        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
