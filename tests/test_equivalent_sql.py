@@ -10,7 +10,7 @@ import pytest
 
 from tests.sql_equivalence import assert_same_rows
 from tripmetrics import jobs
-from tripmetrics.operators import clean, marts, normalize, peak, quality, reports, weather
+from tripmetrics.operators import clean, marts, normalize, occupancy, peak, quality, reports, weather
 from tripmetrics.plans import unify
 from tripmetrics.sources import landing, weather_cache
 from tripmetrics.streaming import passengers
@@ -68,6 +68,7 @@ CASES = {
     "resolve_weather": weather.RESOLVE_WEATHER_SQL,
     "trip_etl_run": unify.UNIFY_TRIPS_SQL,
     "build_marts": marts.AGGREGATED_METRICS_SQL,
+    "line_occupancy": occupancy.LINE_OCCUPANCY_SQL,
 }
 
 

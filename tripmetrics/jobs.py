@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.operators import approx, marts, peak, quality, reports
+from tripmetrics.operators import approx, marts, occupancy, peak, quality, reports
 from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
@@ -259,6 +259,11 @@ def approx_route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return approx.approx_route_delay_quantiles(trips_of(spark, tables_dir))
 
 
+def line_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return occupancy.line_occupancy(read_table(spark, tables_dir, "passenger_records"))
+
+
 def approx_distinct_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_stops(read_table(spark, tables_dir, "passenger_records"))
 

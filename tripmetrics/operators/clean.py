@@ -40,7 +40,7 @@ def survivor_order(columns: list[str], key: str = "trip_id") -> list:
     return [F.col(c).asc_nulls_last() for c in columns if c != key]
 
 
-def dedupe_trips(trips: DataFrame) -> DataFrame:
+def dedupe_trips(trips: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Drop negative durations, then keep one row per ``trip_id``.
 
     The survivor sorts first on the other columns in schema order (NULLs
@@ -56,7 +56,7 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
     """
     negative = F.coalesce(F.col("duration_min") < 0, F.lit(False))
     w = Window.partitionBy("trip_id").orderBy(
-        negative.asc(), *survivor_order(NORMALIZED_COLUMNS)
+        negative.asc(), *survivor_order([*NORMALIZED_COLUMNS, *carried])
     )
     return (
         trips.withColumn("_survivor", F.row_number().over(w))
