@@ -32,3 +32,14 @@ def test_route_filter_reaches_catalog_scan(spark, small_dir):
 def test_null_weather_buckets_are_spread(spark, small_dir):
     plan = plan_of(jobs.enrich_weather_observed(spark, small_dir))
     assert "xxhash64" in plan
+
+
+def test_sizing_for_a_large_cluster():
+    from tripmetrics.session import MiB, sizing
+
+    settings = sizing(100 * (1 << 40), total_cores=8000, memory_per_core_bytes=4 << 30)
+    assert int(settings["spark.sql.shuffle.partitions"]) == -(-100 * (1 << 40) // (200 * MiB))
+    assert int(settings["spark.sql.files.maxPartitionBytes"]) == 256 * MiB
+    small = sizing(1 << 30, total_cores=8, memory_per_core_bytes=64 * MiB)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(small["spark.sql.files.maxPartitionBytes"]) == 32 * MiB

@@ -36,6 +36,29 @@ def configured(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
+MiB = 1 << 20
+
+
+def sizing(input_bytes: int, total_cores: int, memory_per_core_bytes: int) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of raw data.
+
+    The deduplication shuffle carries roughly the input's volume once parsed,
+    so shuffle partitions are sized to about 200 MiB each (never fewer than
+    three waves of the cluster's cores), and read splits to 256 MiB unless a
+    core's memory share is small.  Adaptive execution then coalesces small
+    partitions and splits skewed ones at run time.
+    """
+    target = 200 * MiB
+    partitions = max(3 * total_cores, -(-input_bytes // target))
+    split = max(32 * MiB, min(256 * MiB, memory_per_core_bytes // 4))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target),
+    }
+
+
 def ensure_utc(spark: SparkSession) -> SparkSession:
     """Read and render all timestamps as UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
