@@ -108,6 +108,9 @@ def test_daily_refresh_exports_and_lock(spark, small_dir, scratch):
     with pytest.raises(pipeline.GateFailed):
         pipeline.daily_refresh(spark, store, os.path.join(scratch, "exports2"), *rows.frames(spark))
     assert not os.path.exists(os.path.join(scratch, "exports2"))
+    runs = {n for n in os.listdir(os.path.join(scratch, "exports")) if not n.startswith(("_", "."))}
+    marked = {n for n in os.listdir(os.path.join(scratch, "exports", "_published")) if not n.startswith(".")}
+    assert marked == runs and len(runs) == 1
 
 
 def test_csv_reader_drops_malformed_lines_whatever_is_selected(spark, scratch):

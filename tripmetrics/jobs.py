@@ -430,7 +430,7 @@ def export_bi_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
         store.read("routes"),
         store.read("analytics_summary"),
         new_run_dir(spark, "bi-exports"),
-    )
+    ).select("export_name", "row_count", "n_columns")
 
 
 def export_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,14 @@ from tripmetrics.operators.normalize import normalize_passengers
 from tripmetrics.plans.unify import finish_trips, unify_trips
 from tripmetrics.schemas import NORMALIZED_COLUMNS, TRIPS
 from tripmetrics.sinks import export as exports
-from tripmetrics.sinks.tables import TableStore, create_marker, new_run_id, remove_marker, write_table
+from tripmetrics.sinks.tables import (
+    PUBLISHED,
+    TableStore,
+    create_marker,
+    new_run_id,
+    remove_marker,
+    write_table,
+)
 from tripmetrics.sources.landing import discover_sources, require_sources
 from tripmetrics.sources.files import (
     DATED_TO_LAYOUT,
@@ -135,9 +142,9 @@ def daily_refresh(
     """Rebuild, verify, then export; one active run per table store.
 
     Each task is retried up to ``retries`` times.  A failed verification stops
-    the run before anything is exported.  Exports overwrite fixed paths, so a
-    restarted run produces the same files.  Returns ``export_name, row_count``
-    for the written files.
+    the run before anything is exported.  Every attempt writes a complete,
+    newly named export set, so a restarted run produces the same files without
+    touching earlier ones.  Returns ``export_name, row_count`` for the files.
     """
     lock = f"{store.root}/_refresh.lock"
     if not create_marker(spark, lock):
@@ -150,7 +157,9 @@ def daily_refresh(
         )
         if verdict.where(~F.col("passed")).take(1):
             raise GateFailed("published tables are below the minimum row counts")
-        written = export_tables(spark, trips, routes, summary, export_dir, sample_rows, retries)
+        written = with_retries(
+            lambda: export_tables(spark, trips, routes, summary, export_dir, sample_rows), retries
+        )
         return written.select("export_name", "row_count")
     finally:
         remove_marker(spark, lock)
@@ -163,13 +172,21 @@ def export_tables(
     summary: DataFrame,
     export_dir: str,
     sample_rows: int = exports.TRIP_SAMPLE_ROWS,
-    retries: int = 0,
 ) -> DataFrame:
-    """Write the three BI exports; ``export_name, row_count, n_columns`` per file."""
-    paths = {name: f"{export_dir.rstrip('/')}/{name}" for name in ("routes", "analytics_summary", "trips_sample")}
-    with_retries(lambda: exports.export_csv(routes, paths["routes"]), retries)
-    with_retries(lambda: exports.export_csv(summary, paths["analytics_summary"]), retries)
-    with_retries(lambda: exports.export_trip_sample(trips, paths["trips_sample"], sample_rows), retries)
+    """Write the three BI exports; ``export_name, row_count, n_columns, path`` per file.
+
+    Each run writes a new folder ``<export_dir>/<run_id>/`` and then creates
+    the marker ``<export_dir>/_published/<run_id>``; the BI tool reads the
+    newest marked folder.  Earlier exports are never replaced, and a restarted
+    run writes the same files again under its own run id.
+    """
+    run_id = new_run_id()
+    root = f"{export_dir.rstrip('/')}/{run_id}"
+    paths = {name: f"{root}/{name}" for name in ("routes", "analytics_summary", "trips_sample")}
+    exports.export_csv(routes, paths["routes"])
+    exports.export_csv(summary, paths["analytics_summary"])
+    exports.export_trip_sample(trips, paths["trips_sample"], sample_rows)
+    create_marker(spark, f"{export_dir.rstrip('/')}/{PUBLISHED}/{run_id}")
     parts = [exports.export_summary(spark, name, path) for name, path in paths.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -234,7 +251,7 @@ def collect_run_evidence(
     listed = []
     for name, df in items.items():
         path = f"{root}/{name}"
-        df.coalesce(1).write.mode("overwrite").json(path)
+        df.coalesce(1).write.mode("errorifexists").json(path)
         listed.append(
             spark.read.json(path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("item"), "row_count", F.lit(path).alias("path")
@@ -243,9 +260,7 @@ def collect_run_evidence(
     written = export_tables(spark, trips, routes, summary, f"{root}/exports", EVIDENCE_SAMPLE_ROWS)
     listed.append(
         written.select(
-            F.concat(F.lit("export_"), F.col("export_name")).alias("item"),
-            "row_count",
-            F.concat(F.lit(f"{root}/exports/"), F.col("export_name")).alias("path"),
+            F.concat(F.lit("export_"), F.col("export_name")).alias("item"), "row_count", "path"
         )
     )
     out = listed[0]

@@ -17,8 +17,8 @@ TRIP_SAMPLE_ROWS = 1_000_000
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header line, replacing an earlier export."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write ``df`` as CSV with a header line to a new folder ``path``."""
+    df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def trip_sample(trips: DataFrame, n: int = TRIP_SAMPLE_ROWS) -> DataFrame:
@@ -27,7 +27,7 @@ def trip_sample(trips: DataFrame, n: int = TRIP_SAMPLE_ROWS) -> DataFrame:
 
 
 def export_trip_sample(trips: DataFrame, path: str, n: int = TRIP_SAMPLE_ROWS) -> None:
-    trip_sample(trips, n).coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    trip_sample(trips, n).coalesce(1).write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -39,9 +39,12 @@ def read_export(spark: SparkSession, path: str, schema: str | None = None) -> Da
 
 
 def export_summary(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """``export_name, row_count, n_columns`` of one written export."""
+    """``export_name, row_count, n_columns, path`` of one written export."""
     back = read_export(spark, path)
     n_columns = len(back.columns)
     return back.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("export_name"), "row_count", F.lit(n_columns).alias("n_columns")
+        F.lit(name).alias("export_name"),
+        "row_count",
+        F.lit(n_columns).alias("n_columns"),
+        F.lit(path).alias("path"),
     )

@@ -66,9 +66,12 @@ def new_run_id() -> str:
 
 
 def write_table(
-    df: DataFrame, path: str, schema: T.StructType | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, schema: T.StructType | None = None, mode: str = "errorifexists"
 ) -> None:
-    """Write ``df`` as Parquet, in ``schema``'s declared column order if given."""
+    """Write ``df`` as Parquet, in ``schema``'s declared column order if given.
+
+    By default the target must not exist yet: existing data is never replaced.
+    """
     out = conform(df, schema) if schema is not None else df
     out.write.mode(mode).parquet(path)
 
@@ -138,6 +141,6 @@ def append_by_position(spark: SparkSession, dataset: DataFrame, table_path: str,
     columns by position to ``schema``; the table is created when absent.  No
     deduplication: appending the same rows twice stores them twice."""
     if not path_exists(spark, table_path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(table_path)
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path)
     by_position(dataset, schema).write.mode("append").parquet(table_path)
     return spark.read.schema(schema).parquet(table_path)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics.operators.clean import survivor_order
 from tripmetrics.operators.normalize import NORMALIZE_PASSENGERS_SQL, normalize_passengers
 from tripmetrics.schemas import NORMALIZED_COLUMNS
+from tripmetrics.sinks.tables import path_exists
 
 # How late (after the trip) a record may be exported and still count.
 LATENESS = "10 days"
@@ -107,6 +108,22 @@ def _batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def _write_batch(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write one micro-batch's changes to its own folder, exactly once.
+
+    A batch replayed after a restart finds its folder already committed
+    (``_SUCCESS`` present) and writes nothing.  A folder left uncommitted by
+    an interrupted attempt of the same batch is rewritten; no other path is
+    ever replaced.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    writer = df.write.mode("overwrite" if path_exists(spark, path) else "errorifexists")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
 def read_latest(
     spark: SparkSession,
     table_dir: str,
@@ -210,7 +227,7 @@ def start_trip_dedupe(
         clustered = batch.select(*TRIP_RECORD.fieldNames()).repartition(
             "operating_day", F.pmod(F.xxhash64("trip_id"), F.lit(WRITERS_PER_DAY))
         )
-        clustered.write.mode("overwrite").partitionBy("operating_day").parquet(path)
+        _write_batch(spark, clustered, path, partition_by="operating_day")
         if summary_dir is None:
             return
         touched = spark.read.schema(TRIP_RECORD).parquet(path).select(*SUMMARY_KEYS).distinct()
@@ -227,8 +244,8 @@ def start_trip_dedupe(
         same_group = groups["operating_day"].eqNullSafe(touched["operating_day"]) & groups[
             "hour"
         ].eqNullSafe(touched["hour"])
-        groups.join(touched, on=same_group, how="left_semi").write.mode("overwrite").parquet(
-            _batch_path(summary_dir, batch_id)
+        _write_batch(
+            spark, groups.join(touched, on=same_group, how="left_semi"), _batch_path(summary_dir, batch_id)
         )
 
     return _start(updates, checkpoint_dir, sink, "trip_dedupe", available_now)
@@ -259,7 +276,7 @@ def start_late_record_monitor(
     updates = late_record_counts(normalized_records(records))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        _write_batch(spark, batch, _batch_path(out_dir, batch_id))
 
     return _start(updates, checkpoint_dir, sink, "late_records", available_now)
 
