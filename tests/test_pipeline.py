@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tripmetrics import jobs
 from tripmetrics.operators import marts
-from tripmetrics.plans import pipeline
+from tripmetrics.plans import rebuild
 from tripmetrics.plans.unify import unify_trips
 from tripmetrics.schemas import TRIPS, TRIPS_COLUMNS
 from tripmetrics.sinks import export as exports
@@ -30,7 +30,7 @@ def layouts(spark, d):
 def test_publish_gate_and_failed_run_keep_old_tables(spark, small_dir, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     run_ts = dt.datetime(2024, 7, 1, 6, 0)
-    first = pipeline.run_pipeline(spark, store, *layouts(spark, small_dir), run_ts=run_ts)
+    first = rebuild.run_pipeline(spark, store, *layouts(spark, small_dir), run_ts=run_ts)
     trips = store.read("trips")
     assert trips.columns == TRIPS_COLUMNS
     expected = unify_trips(*layouts(spark, small_dir))
@@ -38,12 +38,12 @@ def test_publish_gate_and_failed_run_keep_old_tables(spark, small_dir, scratch):
     assert store.read("analytics_summary").where(F.col("created_at") != run_ts).count() == 0
     # A run below the minimum raises and leaves the published version alone.
     small = rows.frames(spark)
-    with pytest.raises(pipeline.GateFailed):
-        pipeline.run_pipeline(spark, store, *small)
+    with pytest.raises(rebuild.GateFailed):
+        rebuild.run_pipeline(spark, store, *small)
     assert store.published_run() == first
     assert store.read("trips").count() == trips.count()
     # A rerun replaces rather than appends.
-    pipeline.run_pipeline(spark, store, *layouts(spark, small_dir))
+    rebuild.run_pipeline(spark, store, *layouts(spark, small_dir))
     assert store.read("trips").count() == trips.count()
     assert store.published_run() != first
 
@@ -80,10 +80,10 @@ def test_merge_equals_full_rebuild_and_is_idempotent(spark, small_dir):
     early = passengers.where(F.col("exported_at") < median)
     late = passengers.where(F.col("exported_at") >= median)
     published = unify_trips(dated, monthly, early)
-    merged = pipeline.merge_passenger_batch(published, late).cache()
+    merged = rebuild.merge_passenger_batch(published, late).cache()
     full = unify_trips(dated, monthly, passengers)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    again = pipeline.merge_passenger_batch(merged, late)
+    again = rebuild.merge_passenger_batch(merged, late)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
@@ -100,13 +100,13 @@ def test_export_trip_sample_is_first_n_by_id(spark, small_dir, scratch):
 
 def test_daily_refresh_exports_and_lock(spark, small_dir, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
-    out = pipeline.daily_refresh(spark, store, os.path.join(scratch, "exports"), *layouts(spark, small_dir))
+    out = rebuild.daily_refresh(spark, store, os.path.join(scratch, "exports"), *layouts(spark, small_dir))
     got = {r["export_name"]: r["row_count"] for r in out.collect()}
     assert got["routes"] == store.read("routes").count()
     assert got["analytics_summary"] == store.read("analytics_summary").count()
     assert got["trips_sample"] == store.read("trips").count()
-    with pytest.raises(pipeline.GateFailed):
-        pipeline.daily_refresh(spark, store, os.path.join(scratch, "exports2"), *rows.frames(spark))
+    with pytest.raises(rebuild.GateFailed):
+        rebuild.daily_refresh(spark, store, os.path.join(scratch, "exports2"), *rows.frames(spark))
     assert not os.path.exists(os.path.join(scratch, "exports2"))
     runs = {n for n in os.listdir(os.path.join(scratch, "exports")) if not n.startswith(("_", "."))}
     marked = {n for n in os.listdir(os.path.join(scratch, "exports", "_published")) if not n.startswith(".")}

@@ -12,7 +12,7 @@ from tests.sql_equivalence import assert_same_rows
 from tripmetrics import jobs
 from tripmetrics.operators import marts, weather
 from tripmetrics.operators.clean import dedupe_trips
-from tripmetrics.plans import pipeline, weather_runs
+from tripmetrics.plans import rebuild, weather_runs
 from tripmetrics.plans.unify import UNIFY_TRIPS_SQL, normalized_trips
 from tripmetrics.sinks.tables import TableStore
 from tripmetrics.sources.weather_cache import scan_weather_cache
@@ -79,10 +79,10 @@ FROM trips GROUP BY 1, 2, 3"""
 
 def test_evidence_pack(spark, small_dir, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
-    pipeline.run_pipeline(spark, store, *jobs._layouts(spark, small_dir))
+    rebuild.run_pipeline(spark, store, *jobs._layouts(spark, small_dir))
     listed = {
         r["item"]: r
-        for r in pipeline.collect_run_evidence(
+        for r in rebuild.collect_run_evidence(
             spark, store.read("trips"), store.read("routes"), store.read("analytics_summary"),
             os.path.join(scratch, "evidence"),
         ).collect()

@@ -19,7 +19,7 @@ from tripmetrics.operators import approx, marts, occupancy, peak, quality, repor
 from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
-from tripmetrics.plans import pipeline, unify, weather_runs
+from tripmetrics.plans import rebuild, unify, weather_runs
 from tripmetrics.schemas import RAW_TABLES
 from tripmetrics.session import ensure_utc, new_run_dir
 from tripmetrics.sinks import export as exports
@@ -392,7 +392,7 @@ def weather_cache_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _published_store(spark: SparkSession, tables_dir: str) -> TableStore:
     dated, monthly, passengers = _layouts(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "trip-tables"))
-    pipeline.run_pipeline(spark, store, dated, monthly, passengers)
+    rebuild.run_pipeline(spark, store, dated, monthly, passengers)
     return store
 
 
@@ -424,7 +424,7 @@ def export_bi_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish, then export routes, summary and the trip sample from the
     published tables (read only)."""
     store = _published_store(spark, tables_dir)
-    return pipeline.export_tables(
+    return rebuild.export_tables(
         spark,
         store.read("trips"),
         store.read("routes"),
@@ -444,13 +444,13 @@ def export_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated, monthly, passengers = _layouts(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "trip-tables"))
-    return pipeline.daily_refresh(
+    return rebuild.daily_refresh(
         spark, store, new_run_dir(spark, "bi-exports"), dated, monthly, passengers
     )
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.build_marts(
+    return rebuild.build_marts(
         spark,
         trips_of(spark, tables_dir),
         read_table(spark, tables_dir, "route_catalog"),
@@ -460,7 +460,7 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_run_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _published_store(spark, tables_dir)
-    return pipeline.collect_run_evidence(
+    return rebuild.collect_run_evidence(
         spark,
         store.read("trips"),
         store.read("routes"),
