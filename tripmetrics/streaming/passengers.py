@@ -253,14 +253,14 @@ def start_trip_dedupe(
 
 def late_record_counts(normalized: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Streaming aggregate per operating day (repeats included)."""
-    lateness_s = F.unix_seconds(F.col("exported_at")) - F.unix_seconds(F.col("start_ts"))
+    lateness_us = F.unix_micros(F.col("exported_at")) - F.unix_micros(F.col("start_ts"))
     return (
         normalized.where(F.col("operating_day").isNotNull())
         .groupBy("operating_day")
         .agg(
             F.count("start_ts").alias("records"),
-            F.count_if(lateness_s > late_after_hours * 3600).alias("late_records"),
-            F.max(lateness_s / F.lit(3600.0)).alias("max_lateness_hours"),
+            F.count_if(lateness_us > late_after_hours * 3_600_000_000).alias("late_records"),
+            F.max(lateness_us / F.lit(3_600_000_000.0)).alias("max_lateness_hours"),
         )
     )
 
