@@ -63,3 +63,28 @@ def test_restart_from_checkpoint_counts_each_record_once(spark, small_dir, scrat
         rounded(ps.read_late_records(spark, late_dir), "max_lateness_hours"),
         rounded(ps.late_record_counts(normalized), "max_lateness_hours"),
     )
+
+
+def test_late_exports_within_the_window_still_count(spark, scratch):
+    import datetime as dt
+
+    from tests import rows
+
+    # Records made up for the test: a run on 1 March reported on time, and a
+    # second stop of the same run reported nine days later, after records of
+    # later days have already arrived.
+    landing = os.path.join(scratch, "landing")
+    base = ("2024-03-01", 3, 1, 36000, 36600, 36060, 36630, 20, 40)
+    on_time = [(*base, dt.datetime(2024, 3, 1, 11))]
+    later_days = [
+        (f"2024-03-{d:02d}", 3, 1, 36000, 36600, 36000, 36600, 5, 40, dt.datetime(2024, 3, d, 11))
+        for d in range(2, 10)
+    ]
+    late = [("2024-03-01", 3, 2, 36000, 36600, 36120, 36690, 7, 40, dt.datetime(2024, 3, 10, 9))]
+    for batch in (on_time, later_days, late):
+        spark.createDataFrame(batch, rows.PASSENGERS).coalesce(1).write.mode("append").parquet(landing)
+    trips_dir, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
+    stream = ps.passenger_stream(spark, landing, max_files_per_trigger=1)
+    ps.start_trip_dedupe(spark, stream, trips_dir, ckpt, available_now=True).awaitTermination()
+    got = ps.read_trips(spark, trips_dir).where(F.col("operating_day") == dt.date(2024, 3, 1)).collect()
+    assert sorted(r["passenger_count"] for r in got) == [7, 20]
