@@ -12,11 +12,14 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tripmetrics.session import configured
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        configured(SparkSession.builder)
+        .master("local[4]")
         .appName("tripmetrics-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions import weather as wf
-from tripmetrics.operators.clean import DEDUPE_TRIPS_SQL
+from tripmetrics.operators.clean import DEDUPE_TRIPS_SQL, filter_complete_keys
 from tripmetrics.operators.joins import left_lookup
 from tripmetrics.schemas import WEATHER_KEYS
 
@@ -54,7 +54,7 @@ def with_weather_bucket(trips: DataFrame) -> DataFrame:
 
 def weather_buckets(trips: DataFrame) -> DataFrame:
     """Distinct non-NULL buckets of the trips (partial aggregation per task)."""
-    return with_weather_bucket(trips).select(*WEATHER_KEYS).dropna().distinct()
+    return filter_complete_keys(with_weather_bucket(trips).select(*WEATHER_KEYS), WEATHER_KEYS).distinct()
 
 
 def weather_request_keys(trips: DataFrame, cap: int | None = MAX_LOOKUPS_PER_RUN) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.operators.clean import survivor_order
+from tripmetrics.operators.clean import filter_valid_duration, survivor_order
 from tripmetrics.operators.normalize import NORMALIZE_PASSENGERS_SQL, normalize_passengers
 from tripmetrics.schemas import NORMALIZED_COLUMNS
 from tripmetrics.sinks.tables import path_exists
@@ -86,8 +86,7 @@ def _survivor_key() -> Column:
 
 def dedupe_trip_records(normalized: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming aggregate: the winning report per trip id (update mode)."""
-    d = F.col("duration_min")
-    valid = normalized.where(d.isNull() | (d >= 0))
+    valid = filter_valid_duration(normalized)
     best = (
         valid.withWatermark("start_ts", lateness)
         .groupBy("trip_id", "start_ts")
@@ -295,12 +294,11 @@ def read_late_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def batch_trip_dedupe(normalized: DataFrame) -> DataFrame:
     """The same result computed over a whole table at once (for comparison)."""
-    d = F.col("duration_min")
     w = Window.partitionBy("trip_id").orderBy(
         F.col("exported_at").asc(), *survivor_order(NORMALIZED_COLUMNS)
     )
     return (
-        normalized.where(d.isNull() | (d >= 0))
+        filter_valid_duration(normalized)
         .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") == 1)
         .select(*TRIP_RECORD.fieldNames())
