@@ -30,7 +30,7 @@ def layouts(spark, d):
 def test_publish_gate_and_failed_run_keep_old_tables(spark, small_dir, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     run_ts = dt.datetime(2024, 7, 1, 6, 0)
-    first = rebuild.run_pipeline(spark, store, *layouts(spark, small_dir), run_ts=run_ts)
+    first = rebuild.rebuild_tables(spark, store, *layouts(spark, small_dir), run_ts=run_ts)
     trips = store.read("trips")
     assert trips.columns == TRIPS_COLUMNS
     expected = unify_trips(*layouts(spark, small_dir))
@@ -39,11 +39,11 @@ def test_publish_gate_and_failed_run_keep_old_tables(spark, small_dir, scratch):
     # A run below the minimum raises and leaves the published version alone.
     small = rows.frames(spark)
     with pytest.raises(rebuild.GateFailed):
-        rebuild.run_pipeline(spark, store, *small)
+        rebuild.rebuild_tables(spark, store, *small)
     assert store.published_run() == first
     assert store.read("trips").count() == trips.count()
     # A rerun replaces rather than appends.
-    rebuild.run_pipeline(spark, store, *layouts(spark, small_dir))
+    rebuild.rebuild_tables(spark, store, *layouts(spark, small_dir))
     assert store.read("trips").count() == trips.count()
     assert store.published_run() != first
 

@@ -79,7 +79,7 @@ FROM trips GROUP BY 1, 2, 3"""
 
 def test_evidence_pack(spark, small_dir, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
-    rebuild.run_pipeline(spark, store, *jobs._layouts(spark, small_dir))
+    rebuild.rebuild_tables(spark, store, *jobs._layouts(spark, small_dir))
     listed = {
         r["item"]: r
         for r in rebuild.collect_run_evidence(

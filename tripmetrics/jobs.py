@@ -392,7 +392,7 @@ def weather_cache_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _published_store(spark: SparkSession, tables_dir: str) -> TableStore:
     dated, monthly, passengers = _layouts(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "trip-tables"))
-    rebuild.run_pipeline(spark, store, dated, monthly, passengers)
+    rebuild.rebuild_tables(spark, store, dated, monthly, passengers)
     return store
 
 

@@ -1,6 +1,6 @@
 """The daily rebuild and the jobs around it.
 
-``run_pipeline`` is the full rebuild: conform and clean the raw layouts,
+``rebuild_tables`` is the full rebuild: conform and clean the raw layouts,
 enrich, and publish trips, routes and the analytics summary as one version
 (see ``sinks.tables``).  The trips table is written once and read back, so the
 deduplication shuffle runs once and the later aggregates start from Parquet
@@ -54,7 +54,7 @@ class Minimums:
     summary: int = quality.MIN_SUMMARY_ROWS
 
 
-def run_pipeline(
+def rebuild_tables(
     spark: SparkSession,
     store: TableStore,
     dated: DataFrame | None,
@@ -150,7 +150,7 @@ def daily_refresh(
     if not create_marker(spark, lock):
         raise RunInProgress(f"a refresh is already running on {store.root}")
     try:
-        with_retries(lambda: run_pipeline(spark, store, dated, monthly, passengers, minimums=minimums), retries)
+        with_retries(lambda: rebuild_tables(spark, store, dated, monthly, passengers, minimums=minimums), retries)
         trips, routes, summary = (store.read(t) for t in ("trips", "routes", "analytics_summary"))
         verdict = quality.check_min_rows(
             trips, routes, summary, minimums.trips, minimums.routes, minimums.summary
