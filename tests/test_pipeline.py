@@ -176,3 +176,15 @@ def test_rebuild_from_a_landing_folder_of_files(spark, small_dir, scratch):
     assert got.where(F.col("source") == "passengers_parquet").exceptAll(
         want.where(F.col("source") == "passengers_parquet")
     ).count() == 0
+
+
+def test_csv_headers_with_quotes_and_byte_order_mark(spark, scratch):
+    # A CSV export made up for the test, saved with a byte-order mark and quoted names.
+    path = os.path.join(scratch, "trip_data.csv")
+    header = '\ufeff"Date","Beginning Time","End Time","Mileage","Initial latitude","Initial longitude","Final latitude","Final longitude"'
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n03/07/2024,08:05:00,08:35:00,5,9.012,38.757,9.03,38.76\n")
+    listed = spark.createDataFrame([("file://" + path, header)], "path string, header_line string")
+    df = files.as_layout(files.read_csv_by_header(spark, listed), files.DATED_TO_LAYOUT)
+    row = df.first()
+    assert (row["trip_date"], row["beginning_time"], row["final_longitude"]) == ("03/07/2024", "08:05:00", "38.76")

@@ -86,9 +86,14 @@ class NoInputError(ValueError):
     """A reader was given no files to read."""
 
 
+def clean_name(name: str) -> str:
+    """A header name without surrounding spaces, quotes or byte-order mark."""
+    return name.strip().lstrip("\ufeff").strip().strip('"').strip()
+
+
 def standard_names(header: Sequence[str]) -> list[str]:
-    """Trim and standardize header names (coordinates, begin and end time)."""
-    names = [h.strip() for h in header]
+    """Clean and standardize header names (coordinates, begin and end time)."""
+    names = [clean_name(h) for h in header]
     present = set(names)
     out = []
     for n in names:
@@ -132,7 +137,7 @@ def read_csv_by_header(spark: SparkSession, files: DataFrame) -> DataFrame:
     """
     groups = files.groupBy("header_line").agg(F.collect_set("path").alias("paths")).collect()
     frames = [
-        read_csv_text(spark, sorted(g["paths"]), [h.strip() for h in g["header_line"].split(",")])
+        read_csv_text(spark, sorted(g["paths"]), g["header_line"].split(","))
         for g in groups
     ]
     if not frames:
