@@ -88,3 +88,15 @@ def test_late_exports_within_the_window_still_count(spark, scratch):
     ps.start_trip_dedupe(spark, stream, trips_dir, ckpt, available_now=True).awaitTermination()
     got = ps.read_trips(spark, trips_dir).where(F.col("operating_day") == dt.date(2024, 3, 1)).collect()
     assert sorted(r["passenger_count"] for r in got) == [7, 20]
+
+
+def test_stream_over_odd_records_matches_whole_table_sql(spark, odd_dir, scratch):
+    from tests.sql_equivalence import assert_same_rows
+
+    records = spark.read.parquet(os.path.join(odd_dir, "passenger_records.parquet"))
+    landing = os.path.join(scratch, "landing")
+    land(records, landing, 4)
+    trips_dir, ckpt = os.path.join(scratch, "trips"), os.path.join(scratch, "ckpt")
+    stream = ps.passenger_stream(spark, landing, max_files_per_trigger=1)
+    ps.start_trip_dedupe(spark, stream, trips_dir, ckpt, available_now=True).awaitTermination()
+    assert_same_rows(ps.read_trips(spark, trips_dir), ps.STREAMING_TRIP_DEDUPE_SQL, odd_dir)

@@ -4,18 +4,25 @@ Passenger records arrive as Parquet files in a landing folder, roughly in
 export order, some exported days after their trip.  Three continuous jobs:
 
 - ``start_trip_dedupe``: one row per trip at a stop, the earliest export
-  winning (ties broken like the batch deduplication);
+  winning (ties broken like the batch deduplication), however late a report
+  arrives;
 - the passenger part of the analytics summary per day and hour, kept current
   as late records arrive (``start_trip_dedupe`` with a ``summary_dir``);
 - ``start_late_record_monitor``: per operating day, how many records arrived
   more than a day after their scheduled departure.
 
 Every job keeps its progress in a checkpoint folder and writes each
-micro-batch's changed rows to its own ``batch=<id>`` folder in overwrite mode,
-so a batch replayed after a restart replaces itself instead of adding rows.
-``read_latest`` merges the changes on read: the newest version of each key.
-Deduplication state is kept per trip only while the trip is within the
-lateness window (watermark on the trip start), so state stays bounded.
+micro-batch's rows to its own ``batch=<id>`` folder exactly once, so a batch
+replayed after a restart adds nothing.
+
+Deduplication keeps no streaming state: each micro-batch writes the best
+report per trip among its own records, and reads merge the batches by taking
+the best again.  "Best" is a minimum over the survivor order, which is
+associative, so the result does not depend on batch boundaries or arrival
+order, no report is ever dropped as too late, and nothing grows in memory as
+the stream runs (trip dates in the data are not trusted to drive a
+watermark).  The summary and lateness outputs are merged on read by taking
+each key's newest version.
 """
 
 from __future__ import annotations
@@ -29,11 +36,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.operators.clean import filter_valid_duration, survivor_order
 from tripmetrics.operators.normalize import NORMALIZE_PASSENGERS_SQL, normalize_passengers
-from tripmetrics.schemas import NORMALIZED_COLUMNS
+from tripmetrics.schemas import NORMALIZED_COLUMNS, NORMALIZED_TRIP
 from tripmetrics.sinks.tables import path_exists
 
-# How late (after the trip) a record may be exported and still count.
-LATENESS = "10 days"
 # A record is late when exported more than this many hours after departure.
 LATE_AFTER_HOURS = 24
 
@@ -84,22 +89,17 @@ def _survivor_key() -> Column:
     return F.struct(*parts)
 
 
-def dedupe_trip_records(normalized: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming aggregate: the winning report per trip id (update mode)."""
-    valid = filter_valid_duration(normalized)
-    best = (
-        valid.withWatermark("start_ts", lateness)
-        .groupBy("trip_id", "start_ts")
-        .agg(F.min(_survivor_key()).alias("best"))
-    )
+# One stored report: every column the survivor order needs, plus export time.
+REPORT = T.StructType([*NORMALIZED_TRIP.fields, T.StructField("exported_at", T.TimestampType())])
+
+
+def best_reports(reports: DataFrame) -> DataFrame:
+    """One row per trip id: the report that sorts first (earliest export, then
+    the batch rule).  Partial aggregation keeps a hot trip id cheap, and best
+    reports of parts combine into the best report of the whole."""
+    best = reports.groupBy("trip_id").agg(F.min(_survivor_key()).alias("best"))
     return best.select(
-        "trip_id",
-        F.col("best.route_id").alias("route_id"),
-        F.col("best.operating_day").alias("operating_day"),
-        F.col("best.hour").alias("hour"),
-        F.col("best.passenger_count").alias("passenger_count"),
-        F.col("best.delay_min").alias("delay_min"),
-        F.col("best.exported_at").alias("exported_at"),
+        *[F.col("trip_id") if c == "trip_id" else F.col(f"best.{c}").alias(c) for c in REPORT.fieldNames()]
     )
 
 
@@ -190,10 +190,10 @@ def summarize_trips(trips: DataFrame) -> DataFrame:
 
 
 def _start(
-    updates: DataFrame, checkpoint_dir: str, sink, name: str, available_now: bool
+    updates: DataFrame, checkpoint_dir: str, sink, name: str, available_now: bool, mode: str = "update"
 ) -> StreamingQuery:
     writer = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)
         .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
@@ -210,36 +210,35 @@ def start_trip_dedupe(
     summary_dir: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the deduplication stream writing trip changes to ``trips_dir``.
+    """Start the deduplication stream writing best reports to ``trips_dir``.
 
     With ``summary_dir`` it also keeps the passenger summary current: after
     each batch, the day-and-hour groups the batch touched are recomputed from
-    the merged trips of those days (the changes are partitioned by day, so
-    only those days are read) and written as that batch's summary changes.
+    the merged reports of those days (reports are partitioned by day, so only
+    those days are read) and written as that batch's summary rows.
     """
-    updates = dedupe_trip_records(normalized_records(records))
+    reports = filter_valid_duration(normalized_records(records))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = _batch_path(trips_dir, batch_id)
         # Cluster by day (and a few hash buckets, so a busy day still has
         # several writers) so each day folder gets a handful of files.
-        clustered = batch.select(*TRIP_RECORD.fieldNames()).repartition(
+        clustered = best_reports(batch).repartition(
             "operating_day", F.pmod(F.xxhash64("trip_id"), F.lit(WRITERS_PER_DAY))
         )
         _write_batch(spark, clustered, path, partition_by="operating_day")
         if summary_dir is None:
             return
-        touched = spark.read.schema(TRIP_RECORD).parquet(path).select(*SUMMARY_KEYS).distinct()
+        touched = spark.read.schema(REPORT).parquet(path).select(*SUMMARY_KEYS).distinct()
         # The days one micro-batch touches are few; a trip's day is part of
-        # its key, so merging only those days' changes is exact, and the
+        # its key, so merging only those days' reports is exact, and the
         # filter on the partition column prunes every other day's folders.
         days = [r["operating_day"] for r in touched.select("operating_day").distinct().collect()]
         day = F.col("operating_day")
         in_days = day.isin([d for d in days if d is not None])
         if None in days:
             in_days = in_days | day.isNull()
-        merged = read_latest(spark, trips_dir, ["trip_id"], TRIP_RECORD, where=in_days)
-        groups = summarize_trips(merged)
+        groups = summarize_trips(merged_reports(spark, trips_dir, where=in_days))
         same_group = groups["operating_day"].eqNullSafe(touched["operating_day"]) & groups[
             "hour"
         ].eqNullSafe(touched["hour"])
@@ -247,7 +246,16 @@ def start_trip_dedupe(
             spark, groups.join(touched, on=same_group, how="left_semi"), _batch_path(summary_dir, batch_id)
         )
 
-    return _start(updates, checkpoint_dir, sink, "trip_dedupe", available_now)
+    return _start(reports, checkpoint_dir, sink, "trip_dedupe", available_now, mode="append")
+
+
+def merged_reports(spark: SparkSession, trips_dir: str, where: Column | None = None) -> DataFrame:
+    """The best report per trip over all written batches."""
+    full = T.StructType([*REPORT.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    reports = spark.read.schema(full).parquet(trips_dir)
+    if where is not None:
+        reports = reports.where(where)
+    return best_reports(reports.drop(BATCH_COLUMN))
 
 
 def late_record_counts(normalized: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
@@ -281,7 +289,7 @@ def start_late_record_monitor(
 
 
 def read_trips(spark: SparkSession, trips_dir: str) -> DataFrame:
-    return read_latest(spark, trips_dir, ["trip_id"], TRIP_RECORD).select(*TRIP_RECORD.fieldNames())
+    return merged_reports(spark, trips_dir).select(*TRIP_RECORD.fieldNames())
 
 
 def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
