@@ -176,6 +176,9 @@ def test_rebuild_from_a_landing_folder_of_files(spark, small_dir, scratch):
     assert got.where(F.col("source") == "passengers_parquet").exceptAll(
         want.where(F.col("source") == "passengers_parquet")
     ).count() == 0
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rebuild.rebuild_from_landing(spark, root, store)
+    assert store.read("trips").count() == want.count()
 
 
 def test_csv_headers_with_quotes_and_byte_order_mark(spark, scratch):

@@ -33,7 +33,7 @@ from tripmetrics.sinks.tables import (
     remove_marker,
     write_table,
 )
-from tripmetrics.sources.landing import discover_sources, require_sources
+from tripmetrics.sources.landing import discover_sources, list_landing_files, require_sources
 from tripmetrics.sources.files import (
     DATED_TO_LAYOUT,
     MONTHLY_TO_LAYOUT,
@@ -111,6 +111,22 @@ def read_landed_sources(spark: SparkSession, listing: DataFrame) -> tuple[DataFr
     return dated, monthly, scan_parquet(spark, passenger_paths)
 
 
+def rebuild_from_landing(
+    spark: SparkSession,
+    landing_dir: str,
+    store: TableStore,
+    run_ts: dt.datetime | None = None,
+    minimums: Minimums = Minimums(),
+) -> str:
+    """The daily rebuild from landed files: list the landing folder, choose
+    and read the GPS exports and passenger files, then rebuild and publish.
+    Fails before reading when a GPS export or a passenger source is missing.
+    Returns the published run id."""
+    listing = list_landing_files(spark, landing_dir)
+    dated, monthly, passengers = read_landed_sources(spark, listing)
+    return rebuild_tables(spark, store, dated, monthly, passengers, run_ts=run_ts, minimums=minimums)
+
+
 def with_retries(task: Callable[[], object], retries: int = 2) -> object:
     """Run ``task``, retrying a failure up to ``retries`` more times."""
     for attempt in range(retries + 1):
