@@ -191,3 +191,27 @@ def test_csv_headers_with_quotes_and_byte_order_mark(spark, scratch):
     df = files.as_layout(files.read_csv_by_header(spark, listed), files.DATED_TO_LAYOUT)
     row = df.first()
     assert (row["trip_date"], row["beginning_time"], row["final_longitude"]) == ("03/07/2024", "08:05:00", "38.76")
+
+
+def test_data_tests_pass_on_clean_input_and_fail_on_broken_input(spark):
+    from tripmetrics.operators import quality
+
+    trips = unify_trips(*rows.frames(spark)).where(F.col("operating_day").isNotNull()).cache()
+    routes = marts.build_routes(trips)
+    clean = {r["test_name"]: r for r in quality.run_data_tests(trips, marts.fact_trips(trips), routes, routes).collect()}
+    assert len(clean) == 9 and all(r["failures"] == 0 and not r["should_error"] for r in clean.values())
+    # A repeated trip, a trip without a day and a repeated route, made up for the test.
+    broken_trips = trips.unionByName(trips.limit(1)).unionByName(
+        trips.limit(1).withColumn("trip_id", F.lit("x")).withColumn("operating_day", F.lit(None).cast("date"))
+    )
+    broken_routes = routes.unionByName(routes.limit(1))
+    failed = {
+        r["test_name"]: r["failures"]
+        for r in quality.run_data_tests(
+            broken_trips, marts.fact_trips(broken_trips), broken_routes, broken_routes
+        ).collect()
+    }
+    assert failed["unique_stg_trips_trip_id"] == 1 and failed["stg_trips_trip_id_unique"] == 1
+    assert failed["not_null_stg_trips_operating_day"] == 1 and failed["not_null_stg_trips_trip_id"] == 0
+    assert failed["unique_dim_routes_route_id"] == 1 and failed["fact_trips_route_id_valid"] == 1
+    trips.unpersist()
