@@ -47,3 +47,19 @@ def test_trip_laws(spark, records):
     shuffled = unify_trips(dated.repartition(3), monthly.repartition(2), passengers.repartition(5))
     assert shuffled.exceptAll(trips).count() == 0 and trips.exceptAll(shuffled).count() == 0
     trips.unpersist()
+
+
+def test_report_laws(spark, small_dir):
+    from tripmetrics import jobs
+    from tripmetrics.operators import reports
+
+    trips = jobs.trips_of(spark, small_dir).cache()
+    n = trips.count()
+    by_dim = {r["dimension"]: r["t"] for r in reports.delay_breakdown(trips).groupBy("dimension").agg(F.sum("trips").alias("t")).collect()}
+    assert by_dim == {"route": n, "hour": n, "weather": n}
+    demand = reports.daily_demand(trips)
+    totals = demand.agg(F.sum("passengers").alias("p"), F.max("all_passengers").alias("a"), F.min("all_passengers").alias("b")).first()
+    assert totals["p"] == totals["a"] == totals["b"]
+    assert marts.analytics_summary(trips).agg(F.sum("trip_count")).first()[0] == n
+    assert reports.hourly_profile(trips).agg(F.sum("trips")).first()[0] == trips.where(F.col("hour").isNotNull()).count()
+    trips.unpersist()
