@@ -19,7 +19,7 @@ from tripmetrics.sources.weather_cache import scan_weather_cache
 
 
 def inputs(spark, d):
-    deduped = dedupe_trips(normalized_trips(*jobs._layouts(spark, d)))
+    deduped = dedupe_trips(normalized_trips(*jobs.raw_layouts(spark, d)))
     return deduped, jobs.read_table(spark, d, "weather_cache"), jobs.read_table(spark, d, "weather_responses")
 
 
@@ -79,7 +79,7 @@ FROM trips GROUP BY 1, 2, 3"""
 
 def test_evidence_pack(spark, small_dir, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
-    rebuild.rebuild_tables(spark, store, *jobs._layouts(spark, small_dir))
+    rebuild.rebuild_tables(spark, store, *jobs.raw_layouts(spark, small_dir))
     listed = {
         r["item"]: r
         for r in rebuild.collect_run_evidence(

@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _layouts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def raw_layouts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three raw trip layouts: dated GPS, monthly GPS and passenger records."""
     ensure_utc(spark)
     return (
         read_table(spark, tables_dir, "gps_trips_dated"),
@@ -47,11 +48,11 @@ def _layouts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 def trips_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips table built from the raw layouts with hour-rule weather."""
-    return unify.unify_trips(*_layouts(spark, tables_dir))
+    return unify.unify_trips(*raw_layouts(spark, tables_dir))
 
 
 def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_ops.dedupe_trips(unify.normalized_trips(*_layouts(spark, tables_dir)))
+    return clean_ops.dedupe_trips(unify.normalized_trips(*raw_layouts(spark, tables_dir)))
 
 
 # --- normalize and clean ----------------------------------------------------
@@ -73,7 +74,7 @@ def normalize_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unify.normalized_trips(*_layouts(spark, tables_dir))
+    return unify.normalized_trips(*raw_layouts(spark, tables_dir))
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def unify_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unify_trips_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips with observed weather (NULL where no observation) and peak flags."""
-    dated, monthly, passengers = _layouts(spark, tables_dir)
+    dated, monthly, passengers = raw_layouts(spark, tables_dir)
     observations = read_table(spark, tables_dir, "weather_observations")
     return unify.unify_trips(dated, monthly, passengers, observations=observations)
 
@@ -390,7 +391,7 @@ def weather_cache_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published_store(spark: SparkSession, tables_dir: str) -> TableStore:
-    dated, monthly, passengers = _layouts(spark, tables_dir)
+    dated, monthly, passengers = raw_layouts(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "trip-tables"))
     rebuild.rebuild_tables(spark, store, dated, monthly, passengers)
     return store
@@ -442,7 +443,7 @@ def export_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dated, monthly, passengers = _layouts(spark, tables_dir)
+    dated, monthly, passengers = raw_layouts(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "trip-tables"))
     return rebuild.daily_refresh(
         spark, store, new_run_dir(spark, "bi-exports"), dated, monthly, passengers

@@ -12,7 +12,7 @@ Raw column names are those of the landed tables:
 - layout P (passenger records): ``operating_day, line_id, stop_id,
   trip_departure, trip_arrival, departure, arrival, passengers, ...``
 
-CSV files use other header names; ``sources.csv_layouts`` maps them to these.
+CSV files use other header names; ``sources.files.as_layout`` maps them to these.
 """
 
 from __future__ import annotations
