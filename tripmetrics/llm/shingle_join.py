@@ -15,6 +15,7 @@ thousand copies costs a thousand comparisons, not a million.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,22 +116,30 @@ def _shared_lists(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
     return packs.groupBy("bucket").applyInPandas(lists, "shingle long, id long, lowest long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets overlap enough."""
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole texts overlap enough.
+
+    Only the texts of documents in ``pairs`` leave their tasks.
+    """
+    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared")
+    texts = docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", "left_semi")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, of = np.zeros(0, np.uint64), None
         for batch in batches:
             keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(left) + len(right) - both))
+            for a, left, right in zip(batch["a"], batch["left"], batch["right"], strict=True):
+                if a != of:
+                    held, of = shingle_set(left), a
+                other = shingle_set(right)
+                both = len(np.intersect1d(held, other, assume_unique=True))
+                keep.append(100 * both >= PERCENT * (len(held) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    held = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
+    both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b").join(
+        texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a"
     )
-    return held.select("a", "b", "left", "right").mapInPandas(compare, "a long, b long")
+    return both.select("a", "b", "left", "right").mapInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,14 +155,21 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sketch = count_shingles(named)
     total = int(sketch.sum(dtype=np.int64))
     frequent = max(FREQUENT, FREQUENT_TIMES * total / len(sketch))
-    members = stored(_shared_lists(named, sketch), "shared-shingles")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in some_at_a_time(batches, "text"):
             found = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in found], "matches": [prefix(s, sketch, frequent)[1] for s in found]})
-
-    sizes = stored(rows.mapInPandas(measure, "id long, n long, matches int"), "shingle-counts")
+            matches = [prefix(s, sketch, frequent)[1] for s in found]
+            whole = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]
+            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in found], "matches": matches, "whole": whole})
+
+    sizes = stored(rows.mapInPandas(measure, "id long, n long, matches int, whole binary"), "shingle-counts")
+    # Equal sets are linked at once; the smallest id stands for them from here on.
+    equal = sizes.where("id is not null and n > 0").groupBy("whole").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = stored(sizes.join(equal, "whole").where("id != a").select("a", F.col("id").alias("b")).distinct(), "copies")
+    few = copies.count() <= MAX_BROADCAST_IDS
+    copied = copies.select(F.col("b").alias("id"))
+    members = stored(_shared_lists(named, sketch).join(F.broadcast(copied) if few else copied, "id", "left_anti"), "shared-shingles")
     size = sizes.where("id is not null").groupBy("id").agg(F.max("n").alias("n"), F.min("matches").alias("matches"))
 
     def plausible(pairs: DataFrame) -> DataFrame:
@@ -166,17 +182,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         plausible(members.where("id != lowest").groupBy(F.col("lowest").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))),
         "first-pairs",
     )
-    ids = members.select("id").distinct()
-    involved = stored(ids, "involved")
-    if involved.count() <= MAX_BROADCAST_IDS:
-        involved = F.broadcast(involved)
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in some_at_a_time(batches, "text"):
-            yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
-
-    sets = stored(named.join(involved, "id", "left_semi").mapInPandas(gather, "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
-    links = stored(_similar(with_lowest, sets), "first-links")
+    links = stored(_similar(with_lowest, named).union(copies), "first-links")
     groups = connected_components(links)
     # Documents that share a shingle but are not in one group yet.
     grouped = members.select("shingle", "id").join(groups, "id", "left").select(
@@ -188,7 +194,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     across = a.join(b, "shingle").where("of_a < of_b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.count(F.lit(1)).alias("shared")
     )
-    more = stored(_similar(plausible(across).join(with_lowest, ["a", "b"], "left_anti"), sets), "more-links")
+    later = stored(plausible(across).join(with_lowest, ["a", "b"], "left_anti"), "later-pairs")
+    more = stored(_similar(later, named), "more-links")
     if more.limit(1).count():
         groups = connected_components(links.union(more))
     return sizes.join(groups, "id", "left").select(
