@@ -18,6 +18,7 @@ from tripmetrics.llm.storage import checkpointed
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 13
+PIECE_WORDS = 64
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases are sent to every task up to this many, about 200 MB; more are joined by shuffling.
 MAX_BROADCAST_PHRASES = 500_000
@@ -95,36 +96,60 @@ def benchmark_matches(
             F.array_join("phrase", " ").alias("phrase"), F.size("phrase").alias("words"),
         )
     )
-    # The empty term stands for the document itself: each has one posting of it, at 0.
+    # The empty term stands for the document itself: each has one posting of it.
     whole = lookup.sparkSession.range(1).select(
         F.lit(None).cast(lookup.schema["items"].dataType).alias("items"), F.lit("").alias("term1"),
         *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup.columns[2:]],
     )
-    tokens = docs.select(F.col(doc_id).alias("doc_id"), F.concat(F.array(F.lit("")), _words(F.col(text))).alias("tokens"))
-    postings = tokens.select("doc_id", "tokens", F.posexplode("tokens").alias("at", "token"))
-    start = F.col("at") - F.col("offset1")
-    at_start = lambda r: F.col(f"term{r}").isNull() | (
-        F.lower(F.get("tokens", start + F.col(f"offset{r}"))) == F.col(f"term{r}")
-    )
-    exact = (
-        (start > 0) & at_start(2) & at_start(3)
-        & (F.translate(F.array_join(F.slice("tokens", F.greatest(start, F.lit(0)) + 1, F.col("words")), " "), CAPITALS, SMALL) == F.col("phrase"))
-    )
-    near = F.slice("tokens", F.greatest(F.col("at") - F.col("words"), F.lit(0)) + 1, 2 * F.col("words") + 1)
+    joined = _postings(docs, doc_id, text, length).join(_small(lookup.unionByName(whole), n_phrases), F.lower("token") == F.col("term1"))
+    start = F.col("at") - F.col("offset1")  # in the words around the posting
+    at_start = lambda r: F.col(f"term{r}").isNull() | (F.lower(F.get("around", start + F.col(f"offset{r}"))) == F.col(f"term{r}"))
+    same = F.translate(F.array_join(F.slice("around", F.greatest(start, F.lit(0)) + 1, F.col("words")), " "), CAPITALS, SMALL)
+    exact = (start >= 0) & at_start(2) & at_start(3) & (same == F.col("phrase"))
+    near = F.slice("around", F.greatest(F.col("at") - F.col("words"), F.lit(0)) + 1, 2 * F.col("words") + 1)
     lies_near = lambda r: F.exists(near, lambda w: F.lower(w) == F.col(f"term{r}"))
-    joined = postings.join(_small(lookup.unionByName(whole), n_phrases), F.lower("token") == F.col("term1"))
+    document = F.col("token") == ""
     return (
-        joined.withColumn("exact", F.when(F.col("at") == 0, F.lit(True)).when(exact, F.lit(True)).when(lies_near(2) & lies_near(3), F.lit(False)))
+        joined.withColumn("exact", F.when(document | exact, F.lit(True)).when(lies_near(2) & lies_near(3), F.lit(False)))
         .where("exact is not null")
         .select(
             "doc_id",
-            F.when(F.col("at") == 0, 0).when(F.col("exact"), start).otherwise(F.col("at")).alias("start"),
-            F.when(F.col("at") == 0, F.size("tokens") - 1).otherwise(F.col("words")).alias("words"),
+            F.when(document, 0).when(F.col("exact"), F.col("base") + start + 1).otherwise(F.col("base") + F.col("at") + 1).alias("start"),
+            F.when(document, F.col("total")).otherwise(F.col("words")).alias("words"),
             "items", "exact",
         )
     )
 
 
+def _postings(docs: DataFrame, doc_id: str, text: str, length: int) -> DataFrame:
+    """Tokens with their places, and the words around them that a phrase can reach.
+
+    A text is cut into pieces that overlap by a phrase's length on both sides,
+    so a posting carries a bounded number of words however long its text is.
+    ``token`` is at ``around[at]``, and ``around`` starts after ``base`` words.
+    Every document also has one posting of the empty token with its ``total``.
+    """
+    reach = length - 1
+    words = docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words"))
+    total = F.size("words")
+
+    def piece(i: Column) -> Column:
+        base = F.greatest(i * PIECE_WORDS - reach, F.lit(0))
+        return F.struct(
+            base.alias("base"), (i * PIECE_WORDS - base).alias("lead"),
+            F.slice("words", base + 1, PIECE_WORDS + 2 * reach).alias("around"), F.when(i == 0, total).alias("total"),
+        )
+
+    pieces = words.select("doc_id", F.transform(F.sequence(F.lit(0), F.floor(F.greatest(total - 1, F.lit(0)) / PIECE_WORDS).cast("int")), piece).alias("pieces"))
+    own = F.slice("around", F.col("lead") + 1, PIECE_WORDS)
+    tokens = F.when(F.col("total").isNotNull(), F.concat(own, F.array(F.lit("")))).otherwise(own)
+    return (
+        pieces.select("doc_id", F.inline("pieces"))
+        .select("doc_id", "base", "lead", "around", "total", F.posexplode(tokens).alias("place", "token"))
+        .withColumn("at", F.col("lead") + F.col("place"))
+    )
+
+
 def contamination(matches: DataFrame) -> DataFrame:
     """Per document, how much of it benchmark phrases cover.
 
