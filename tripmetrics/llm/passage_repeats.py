@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.llm.storage import stored
 from tripmetrics.llm.words import PACKED, packed, run_hashes, some_at_a_time, split_words, unpacked, word_hashes
 
 PASSAGE_WORDS = 13
@@ -28,6 +29,9 @@ BUCKETS = 256
 BYTES_PER_BUCKET = 64 << 20
 #: Stretches from an anchor that is in more documents than this are shared out.
 CROWD = 20_000
+#: Ids of copied texts are sent to all tasks up to this many (40 MB).
+MAX_BROADCAST_IDS = 5_000_000
+ALL_WORDS = (1 << 31) - 1
 
 STRETCHES = "bucket int, part int, crowded boolean, id long, start int, words string"
 FOUND = "id long, start int, end int, run string"
@@ -75,6 +79,8 @@ def _stretches(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in some_at_a_time(batches, "text"):
             rows = []
             for i, text, shared in zip(batch["id"], batch["text"], batch["shared"], strict=True):
+                if shared is None:
+                    continue
                 words = split_words(text)
                 at, short = anchors(word_hashes(words))
                 crowd = {s["place"]: s["crowd"] for s in shared}
@@ -150,9 +156,18 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(BUCKETS, size // BYTES_PER_BUCKET)
-    named = rows.where("id is not null")
-    shared = _shared_anchors(named, buckets).groupBy("id").agg(F.collect_set(F.struct("place", "crowd")).alias("shared"))
-    stretches = _stretches(named.join(shared, "id"), buckets)
+    # A text that an earlier document repeats to the letter is repeated whole.
+    whole = F.sha2("text", 256)
+    first = rows.where("id is not null and text is not null").groupBy(whole.alias("_whole")).agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+    copied = first.where("_first < _last").select("_whole", "_first")
+    copies = stored(
+        rows.select("id", whole.alias("_whole")).join(copied, "_whole").where("id > _first").select("id").distinct(), "copied-texts"
+    )
+    few = copies.count() <= MAX_BROADCAST_IDS
+    originals = rows.where("id is not null").join(F.broadcast(copies) if few else copies, "id", "left_anti")
+    shared = _shared_anchors(originals, buckets).groupBy("id").agg(F.collect_set(F.struct("place", "crowd")).alias("shared"))
+    # Both joins of the texts are alike, so Spark moves the texts once.
+    stretches = _stretches(rows.join(shared, "id", "left"), buckets)
     found = stretches.groupBy("bucket", "part").applyInPandas(locate, FOUND)
     # A run that is first in its part is repeated if another part has it in a smaller id.
     repeats = (
@@ -160,6 +175,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .agg(F.min("id").alias("first"), F.collect_list(F.struct("id", "start", "end", F.col("run").isNull().alias("sure"))).alias("all"))
         .select("first", F.inline("all"))
         .where("sure or id > first")
+        .select("id", "start", "end")
+        .union(copies.select("id", F.lit(0), F.lit(ALL_WORDS)))
         .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
 
@@ -169,7 +186,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             for body, repeated in zip(batch["text"], batch["repeats"], strict=True):
                 words = split_words(body)
                 covered = np.zeros(len(words), bool)
-                for r in repeated if repeated is not None else ():
+                for r in repeated if repeated is not None and len(words) >= PASSAGE_WORDS else ():
                     covered[r["start"] : r["end"]] = True
                 n.append(len(words))
                 removed.append(int(covered.sum()))
