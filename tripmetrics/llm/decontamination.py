@@ -5,8 +5,9 @@ Only terms that benchmark phrases are looked up by need postings, so corpus
 frequencies of all benchmark terms are counted first and each phrase is looked
 up by its rarest term.  A posting moved back by the term's offset in the phrase
 is a place where the phrase may start; the phrase's next rarest terms must have
-postings that agree on that start, and then the whole phrase.  Where they lie
-close by but do not agree, the match is one of proximity.
+postings that agree on that start.  If all its other words agree too, the match
+is exact; otherwise it is one of proximity: the telling words in the phrase's own
+distances, with other words between them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmetrics.llm.spans import bound
 from tripmetrics.llm.storage import checkpointed
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,7 +67,7 @@ def benchmark_matches(
     One row per document with ``start`` 0 and ``words``, its number of words,
     and one per match: ``start`` (from 1), ``words`` of the phrase, ``items``
     that hold it and ``exact``: true for the whole phrase, false where only its
-    three rarest terms lie within a phrase's length of each other.
+    three rarest terms stand at their places.
     """
     found = checkpointed(phrases(items, item_id, item_text, length))
     # The benchmark is small beside the corpus; its number of phrases decides how it is joined.
@@ -105,18 +107,15 @@ def benchmark_matches(
     start = F.col("at") - F.col("offset1")  # in the words around the posting
     at_start = lambda r: F.col(f"term{r}").isNull() | (F.lower(F.get("around", start + F.col(f"offset{r}"))) == F.col(f"term{r}"))
     same = F.translate(F.array_join(F.slice("around", F.greatest(start, F.lit(0)) + 1, F.col("words")), " "), CAPITALS, SMALL)
-    exact = (start >= 0) & at_start(2) & at_start(3) & (same == F.col("phrase"))
-    near = F.slice("around", F.greatest(F.col("at") - F.col("words"), F.lit(0)) + 1, 2 * F.col("words") + 1)
-    lies_near = lambda r: F.exists(near, lambda w: F.lower(w) == F.col(f"term{r}"))
+    agree = (start >= 0) & at_start(2) & at_start(3)
     document = F.col("token") == ""
     return (
-        joined.withColumn("exact", F.when(document | exact, F.lit(True)).when(lies_near(2) & lies_near(3), F.lit(False)))
-        .where("exact is not null")
+        joined.where(document | agree)
         .select(
             "doc_id",
-            F.when(document, 0).when(F.col("exact"), F.col("base") + start + 1).otherwise(F.col("base") + F.col("at") + 1).alias("start"),
+            F.when(document, 0).otherwise(F.col("base") + start + 1).alias("start"),
             F.when(document, F.col("total")).otherwise(F.col("words")).alias("words"),
-            "items", "exact",
+            "items", F.when(document, F.lit(True)).otherwise(same == F.col("phrase")).alias("exact"),
         )
     )
 
@@ -130,17 +129,19 @@ def _postings(docs: DataFrame, doc_id: str, text: str, length: int) -> DataFrame
     Every document also has one posting of the empty token with its ``total``.
     """
     reach = length - 1
-    words = docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words"))
-    total = F.size("words")
 
-    def piece(i: Column) -> Column:
+    def piece(words: Column, i: Column) -> Column:
         base = F.greatest(i * PIECE_WORDS - reach, F.lit(0))
         return F.struct(
             base.alias("base"), (i * PIECE_WORDS - base).alias("lead"),
-            F.slice("words", base + 1, PIECE_WORDS + 2 * reach).alias("around"), F.when(i == 0, total).alias("total"),
+            F.slice(words, base + 1, PIECE_WORDS + 2 * reach).alias("around"), F.when(i == 0, F.size(words)).alias("total"),
         )
 
-    pieces = words.select("doc_id", F.transform(F.sequence(F.lit(0), F.floor(F.greatest(total - 1, F.lit(0)) / PIECE_WORDS).cast("int")), piece).alias("pieces"))
+    def cut(words: Column) -> Column:
+        last = F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / PIECE_WORDS).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: piece(words, i))
+
+    pieces = docs.select(F.col(doc_id).alias("doc_id"), bound(_words(F.col(text)), cut).alias("pieces"))
     own = F.slice("around", F.col("lead") + 1, PIECE_WORDS)
     tokens = F.when(F.col("total").isNotNull(), F.concat(own, F.array(F.lit("")))).otherwise(own)
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.running import running_totals
+from tripmetrics.llm.spans import bound
 from tripmetrics.llm.storage import checkpointed, stored
 
 QUOTE_MARKS = r"^(?:[\x20\t]*>)+"
@@ -32,19 +33,25 @@ def passages(text: Column) -> Column:
             F.trim(F.regexp_replace(line, QUOTE_MARKS, "")).alias("words"),
         ),
     )
-    # A line starts a run where its level differs from the line before.
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size(lines)),
-        lambda i: (i == 0) | (i == F.size(lines)) | (F.get(lines, i)["level"] != F.get(lines, i - 1)["level"]),
-    )
-    runs = F.transform(
-        F.slice(starts, F.lit(1), F.size(starts) - 1),
-        lambda start, n: F.struct(
-            F.get(lines, start)["level"].alias("level"),
-            F.trim(F.array_join(F.transform(F.slice(lines, start + 1, F.get(starts, n + 1) - start), lambda x: x["words"]), "\n")).alias("words"),
-        ),
-    )
-    return F.filter(runs, lambda r: r["words"] != "")
+
+    def starts(lines: Column) -> Column:
+        """Where runs start, and the end: lines whose level differs from the one before."""
+        return F.filter(
+            F.sequence(F.lit(0), F.size(lines)),
+            lambda i: (i == 0) | (i == F.size(lines)) | (F.get(lines, i)["level"] != F.get(lines, i - 1)["level"]),
+        )
+
+    def runs(lines: Column, starts: Column) -> Column:
+        return F.transform(
+            F.slice(starts, F.lit(1), F.size(starts) - 1),
+            lambda start, n: F.struct(
+                F.get(lines, start)["level"].alias("level"),
+                F.trim(F.array_join(F.transform(F.slice(lines, start + 1, F.get(starts, n + 1) - start), lambda x: x["words"]), "\n")).alias("words"),
+            ),
+        )
+
+    found = bound(lines, lambda all_lines: bound(starts(all_lines), lambda places: runs(all_lines, places)))
+    return F.filter(found, lambda r: r["words"] != "")
 
 
 def _said(words: Column) -> Column:

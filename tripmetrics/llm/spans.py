@@ -1,11 +1,18 @@
-"""Where a pattern matches in a text, as SQL expressions."""
+"""Expressions over texts: values computed once, and where a pattern matches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def match_spans(text: Column, pattern: str) -> Column:
     """All leftmost, non-overlapping matches: array of (start, end, match).
 

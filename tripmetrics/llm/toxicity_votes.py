@@ -26,11 +26,11 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 6, 7)
 LEVELS = (1, 2, 3, 5, 8)
 #: Labelled examples that are learned from: a repeatable random choice of so many.
-MAX_EXAMPLES = 12_000
+MAX_EXAMPLES = 6_000
 #: Terms looked at: in so many toxic examples at least, the most frequent ones.
 MIN_TOXIC = 5
-MAX_CANDIDATES = 20_000
-MAX_TERMS = 600
+MAX_CANDIDATES = 4_000
+MAX_TERMS = 300
 NEIGHBOURS = 25
 BLOCK = 64
 
