@@ -3,7 +3,10 @@ partial deduplication before the shuffle, pruned scans."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tripmetrics import jobs
+from tripmetrics.operators.joins import left_lookup
 
 
 def plan_of(df) -> str:
@@ -29,9 +32,21 @@ def test_route_filter_reaches_catalog_scan(spark, small_dir):
     assert "route_name" not in catalog_scan
 
 
-def test_null_weather_buckets_are_spread(spark, small_dir):
-    plan = plan_of(jobs.enrich_weather_observed(spark, small_dir))
-    assert "xxhash64" in plan
+def test_rows_without_a_key_are_spread(spark):
+    left = spark.range(8000).selectExpr("id as row", "cast(null as string) as k").repartition(4)
+    lookup = spark.range(50).selectExpr("cast(id as string) as k", "id as v")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = left_lookup(left, lookup, ["k"], spread_by="row")
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 8000
+    assert max(per_task) < 3000
 
 
 def test_sizing_for_a_large_cluster():

@@ -108,7 +108,7 @@ def test_resolution_order_and_cache_merge(spark):
     got = {r["w_epoch_hour"]: (r["weather_main"], r["origin"]) for r in resolved.collect()}
     assert got == {10: ("Mist", "cache"), 17: ("Rain", "fallback"), 30: ("Haze", "response")}
     merged = {r["cache_key"]: r["entry"] for r in w.weather_cache_merge(cache, resolved).collect()}
-    assert merged["1.0|2.0|30"] == '{"weather_'
+    assert "Haze" in merged["1.0|2.0|30"]  # an unreadable entry is repaired
     assert merged["1.0|2.0|10"].startswith('{"weather_main":"Mist"') or "Mist" in merged["1.0|2.0|10"]
     assert "light rain" in merged["1.0|2.0|17"]
     assert len(merged) == 3

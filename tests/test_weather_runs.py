@@ -40,9 +40,9 @@ def test_one_capped_run(spark, small_dir, scratch):
         else:
             assert r["weather_origin"] is None and r["weather_main"] is None
     grown = spark.read.parquet(out)
-    stored = {r["cache_key"] for r in cache.collect()}
+    stored = {r["cache_key"] for r in scan_weather_cache(cache).collect()}
     new_keys = {r["cache_key"] for r in grown.collect()} - stored
-    assert grown.count() == cache.count() + len(new_keys)
+    assert grown.count() == len(stored) + len(new_keys)
     assert len(new_keys) <= 50
 
 
@@ -51,14 +51,14 @@ def test_backfill_rounds(spark, small_dir, scratch):
     out = os.path.join(scratch, "cache")
     rounds = {r["round"]: r for r in weather_runs.backfill_cache(spark, trips, cache, responses, out, cap=7).collect()}
     grown = spark.read.parquet(out)
-    stored = {r["cache_key"] for r in cache.collect()}
+    stored = {r["cache_key"] for r in scan_weather_cache(cache).collect()}
     buckets = weather.weather_buckets(trips).collect()
     keys = {f"{b['w_lat']}|{b['w_lon']}|{b['w_epoch_hour']}" for b in buckets}
     missing = keys - stored
     assert len(rounds) == math.ceil(len(missing) / 7)
-    assert sum(r["resolved_keys"] for r in rounds.values()) == len(missing)
-    assert all(r["resolved_keys"] == 7 for n, r in rounds.items() if n < len(rounds))
-    assert rounds[len(rounds)]["cache_entries"] == len(stored) + len(missing)
+    assert sum(r["keys_added"] for r in rounds.values()) == len(missing)
+    assert all(r["keys_added"] == 7 for n, r in rounds.items() if n < len(rounds))
+    assert rounds[len(rounds)]["cache_size"] == len(stored) + len(missing)
     assert keys <= {r["cache_key"] for r in grown.collect()}
     # Every bucket is now readable from the grown cache (or was stored before).
     readable = scan_weather_cache(grown).count()

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def readable_entry(entry: Column) -> Column:
+    """Whether a stored cache entry is a whole JSON object."""
+    doc = F.try_parse_json(entry)
+    return F.coalesce(doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+
 from tripmetrics.functions.timeparse import epoch_hour
 
 # Hour rule used when no observation is available (bounds inclusive):

@@ -20,7 +20,7 @@ from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
 from tripmetrics.plans import rebuild, unify, weather_runs
-from tripmetrics.schemas import RAW_TABLES
+from tripmetrics.schemas import RAW_TABLES, WEATHER_KEYS
 from tripmetrics.session import ensure_utc, new_run_dir
 from tripmetrics.sinks import export as exports
 from tripmetrics.sinks.tables import TableStore
@@ -109,7 +109,9 @@ def unify_trips_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips with observed weather (NULL where no observation) and peak flags."""
     dated, monthly, passengers = raw_layouts(spark, tables_dir)
     observations = read_table(spark, tables_dir, "weather_observations")
-    return unify.unify_trips(dated, monthly, passengers, observations=observations)
+    return unify.unify_trips(dated, monthly, passengers, observations=observations).select(
+        "trip_id", "source", "hour", "delay_min", "weather_main", "weather_description", "delay_reason", "is_peak_hour"
+    )
 
 
 # --- marts ----------------------------------------------------------------------
@@ -334,9 +336,9 @@ def weather_cache_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's requested buckets, each marked as a cache hit (with the stored
     pair) or a miss still to be looked up."""
     keys = weather_ops.weather_request_keys(_deduped(spark, tables_dir))
-    hits, misses = weather_ops.weather_cache_lookup(keys, _cache_entries(spark, tables_dir))
-    return hits.withColumn("cached", F.lit(True)).unionByName(
-        misses.withColumn("cached", F.lit(False)), allowMissingColumns=True
+    stored = _cache_entries(spark, tables_dir).withColumn("in_cache", F.lit(True))
+    return keys.join(stored, on=WEATHER_KEYS, how="left").select(
+        *WEATHER_KEYS, F.coalesce("in_cache", F.lit(False)).alias("in_cache"), "weather_main", "weather_description"
     )
 
 
@@ -350,7 +352,8 @@ def resolve_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored cache grown by this run's resolved buckets."""
     resolved = resolve_weather(spark, tables_dir)
-    return weather_ops.weather_cache_merge(read_table(spark, tables_dir, "weather_cache"), resolved)
+    merged = weather_ops.weather_cache_merge(read_table(spark, tables_dir, "weather_cache"), resolved)
+    return cache_src.scan_weather_cache(merged).select("cache_key", "weather_main", "weather_description")
 
 
 def weather_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,13 +369,9 @@ def weather_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return enriched.select(
         "trip_id",
-        "w_lat",
-        "w_lon",
-        "w_epoch_hour",
         "weather_main",
         "weather_description",
         "delay_reason",
-        "weather_origin",
     )
 
 
@@ -411,7 +410,7 @@ def refresh_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the three tables with a new run's output; counts read back."""
     trips = trips_of(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "trip-tables"))
-    store.refresh(trips, marts.build_routes(trips), marts.analytics_summary(trips))
+    store.refresh(trips, marts.build_routes, marts.analytics_summary)
     parts = [
         store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"

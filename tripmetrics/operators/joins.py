@@ -33,9 +33,10 @@ def left_lookup(
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    spread = F.when(any_null, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)) + 1).otherwise(
-        F.lit(0)
-    )
-    left_s = left.withColumn(_SPREAD, spread.cast("int"))
-    lookup_s = lookup.withColumn(_SPREAD, F.lit(0))
+    # Equal keys give equal hashes on both sides.  The hash must not be constant
+    # there: Spark would drop a constant from the keys that rows are dealt by.
+    of_keys = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(buckets))
+    of_row = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
+    left_s = left.withColumn(_SPREAD, F.when(any_null, of_row).otherwise(of_keys))
+    lookup_s = lookup.withColumn(_SPREAD, of_keys)
     return left_s.join(lookup_s, on=[*keys, _SPREAD], how="left").drop(_SPREAD)

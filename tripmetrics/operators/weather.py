@@ -84,7 +84,7 @@ def unique_weather_observations(observations: DataFrame) -> DataFrame:
         observations.select(*WEATHER_KEYS, "weather_main", "weather_description", "observed_at")
         .withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
-        .select(*WEATHER_KEYS, "weather_main", "weather_description")
+        .select(*WEATHER_KEYS, "weather_main", "weather_description", "observed_at")
     )
 
 
@@ -179,7 +179,9 @@ def resolve_weather(
         F.col("weather_description").alias("_c_desc"),
         F.lit(True).alias("_c_hit"),
     )
-    fetched = latest_response_per_bucket(parsed_responses).select(
+    # Only responses of requested buckets are parsed.
+    wanted = parsed_responses.join(keys.select(*WEATHER_KEYS), on=WEATHER_KEYS, how="left_semi")
+    fetched = latest_response_per_bucket(wanted).select(
         *WEATHER_KEYS,
         F.col("weather_main").alias("_r_main"),
         F.col("weather_description").alias("_r_desc"),
@@ -229,15 +231,15 @@ def cache_entry_json(main: F.Column, description: F.Column) -> F.Column:
 def weather_cache_merge(cache_table: DataFrame, resolved: DataFrame) -> DataFrame:
     """The cache grown by this run's resolved buckets.
 
-    ``cache_table`` holds ``cache_key, entry`` rows as stored.  A key already
-    stored is never changed (even when its entry is unreadable); only new keys
-    are added, each once.
+    ``cache_table`` holds ``cache_key, entry`` rows as stored.  A key with a
+    readable entry is never changed; other keys are added, each once, so an
+    unreadable entry is dropped and its bucket repaired.
     """
     new = resolved.select(
         wf.cache_key(F.col("w_lat"), F.col("w_lon"), F.col("w_epoch_hour")).alias("cache_key"),
         cache_entry_json(F.col("weather_main"), F.col("weather_description")).alias("entry"),
     ).dropDuplicates(["cache_key"])
-    stored = cache_table.select("cache_key", "entry")
+    stored = cache_table.select("cache_key", "entry").where(wf.readable_entry(F.col("entry")))
     added = new.join(stored.select("cache_key"), on="cache_key", how="left_anti")
     return stored.unionByName(added)
 
@@ -274,7 +276,7 @@ ORDER BY w_lat, w_lon, w_epoch_hour LIMIT 200
 """
 
 UNIQUE_WEATHER_OBSERVATIONS_SQL = """
-SELECT w_lat, w_lon, w_epoch_hour, weather_main, weather_description FROM weather_observations
+SELECT w_lat, w_lon, w_epoch_hour, weather_main, weather_description, observed_at FROM weather_observations
 QUALIFY row_number() OVER (PARTITION BY w_lat, w_lon, w_epoch_hour
   ORDER BY observed_at DESC NULLS LAST, weather_main NULLS LAST, weather_description NULLS LAST) = 1
 """
@@ -341,7 +343,7 @@ c AS (
     json_extract_string(entry, '$.weather_description') AS weather_description
   FROM weather_cache WHERE json_valid(entry) AND json_type(entry) = 'OBJECT'
 )
-SELECT k.w_lat, k.w_lon, k.w_epoch_hour, c.weather_main, c.weather_description,
-  c.w_lat IS NOT NULL AS cached
+SELECT k.w_lat, k.w_lon, k.w_epoch_hour, c.w_lat IS NOT NULL AS in_cache,
+  c.weather_main, c.weather_description
 FROM k LEFT JOIN c ON k.w_lat = c.w_lat AND k.w_lon = c.w_lon AND k.w_epoch_hour = c.w_epoch_hour
 """

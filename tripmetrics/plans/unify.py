@@ -120,13 +120,10 @@ threshold AS (
   FROM hourly
 ),
 peak AS (SELECT hour FROM hourly, threshold WHERE trip_count >= t)
-SELECT d.source, d.trip_id, d.route_id, d.operating_day, d.start_ts, d.end_ts, d.start_lat,
-  d.start_lon, d.end_lat, d.end_lon, d.distance_km, d.duration_min, d.avg_speed_kmh,
-  d.passenger_count, d.delay_min,
+SELECT d.trip_id, d.source, d.hour, d.delay_min, o.weather_main, o.weather_description,
   CASE WHEN d.delay_min > 0 THEN
     CASE WHEN o.weather_main IN ('Rain', 'Thunderstorm', 'Snow', 'Drizzle') THEN 'Weather'
          ELSE 'Traffic' END END AS delay_reason,
-  o.weather_main, o.weather_description, d.hour, d.day_of_week,
   (p.hour IS NOT NULL) AS is_peak_hour
 FROM deduped d
 LEFT JOIN obs o ON d.w_lat = o.w_lat AND d.w_lon = o.w_lon AND d.w_epoch_hour = o.w_epoch_hour

@@ -7,13 +7,15 @@ rows in trip-id order (a top-k, bounded by N) and written as one ordered file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.schemas import TRIPS_COLUMNS
 
 # Default cap of the exported trip sample.
 TRIP_SAMPLE_ROWS = 1_000_000
+# Trips are counted by so many digits: 65,536 counts at most.
+LEADING_DIGITS = 4
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -22,8 +24,18 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def trip_sample(trips: DataFrame, n: int = TRIP_SAMPLE_ROWS) -> DataFrame:
-    """The first ``n`` trips by trip id, all 21 columns in declared order."""
-    return trips.select(*TRIPS_COLUMNS).orderBy(F.col("trip_id").asc_nulls_last()).limit(n)
+    """The first ``n`` trips by trip id, all 21 columns in declared order.
+
+    Trip ids are hashes in hex, so trips are counted by their leading digits
+    first, and only those up to where the count passes ``n`` are sorted: little
+    more than ``n`` rows meet in the last task, however many trips there are.
+    """
+    lead = F.substring("trip_id", 1, LEADING_DIGITS)
+    counts = trips.where(F.col("trip_id").isNotNull()).groupBy(lead.alias("lead")).agg(F.count(F.lit(1)).alias("n"))
+    upto = counts.select("lead", F.sum("n").over(Window.orderBy("lead")).alias("upto"))
+    last = upto.where(F.col("upto") >= n).agg(F.min("lead")).scalar()
+    first = trips.select(*TRIPS_COLUMNS).where(last.isNull() | (lead <= last))
+    return first.orderBy(F.col("trip_id").asc_nulls_last()).limit(n)
 
 
 def export_trip_sample(trips: DataFrame, path: str, n: int = TRIP_SAMPLE_ROWS) -> None:

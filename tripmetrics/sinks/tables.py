@@ -17,6 +17,7 @@ runs), so the same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 import datetime as dt
 import uuid
 
@@ -125,13 +126,16 @@ class TableStore:
         for table in TABLES:
             self.read(table).createOrReplaceTempView(table)
 
-    def refresh(self, trips: DataFrame, routes: DataFrame, summary: DataFrame) -> str:
+    def refresh(
+        self, trips: DataFrame, routes: Callable[[DataFrame], DataFrame], summary: Callable[[DataFrame], DataFrame]
+    ) -> str:
         """Replace all three tables with new contents; publish only after all
-        three writes succeed.  Returns the new run id."""
+        three writes succeed.  ``routes`` and ``summary`` are built from the
+        written trips, which are so computed once.  Returns the new run id."""
         run_id = new_run_id()
-        self.stage(run_id, "trips", trips)
-        self.stage(run_id, "routes", routes)
-        self.stage(run_id, "analytics_summary", summary)
+        written = self.stage(run_id, "trips", trips)
+        self.stage(run_id, "routes", routes(written))
+        self.stage(run_id, "analytics_summary", summary(written))
         self.publish(run_id)
         return run_id
 

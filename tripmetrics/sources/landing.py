@@ -146,21 +146,23 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     executors, one small read per file.
     """
     def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # First line of each file through pyarrow's filesystem layer (local,
-        # HDFS, object stores); unreadable files give NULL.  Defined here so
-        # that it ships to the workers by value.
+        # First line of each file, whatever its length, through pyarrow's
+        # filesystem layer (local, HDFS, object stores).  Empty files and text
+        # that is not UTF-8 give NULL; a read that fails fails the task.
+        # Defined here so that it ships to the workers by value.
         from pyarrow import fs as pafs
 
         for pdf in batches:
             heads = []
             for path in pdf["path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                line = b""
+                with filesystem.open_input_stream(inner) as stream:
+                    while b"\n" not in line and (chunk := stream.read(1 << 20)):
+                        line += chunk
                 try:
-                    filesystem, inner = pafs.FileSystem.from_uri(path)
-                    with filesystem.open_input_stream(inner) as stream:
-                        chunk = stream.read(1 << 20)
-                    line = chunk.split(b"\n", 1)[0].decode("utf-8").rstrip("\r")
-                    heads.append(line if chunk else None)
-                except (OSError, ValueError, UnicodeDecodeError):
+                    heads.append(line.split(b"\n", 1)[0].decode("utf-8").rstrip("\r") if line else None)
+                except UnicodeDecodeError:
                     heads.append(None)
             yield pdf.assign(header_line=heads)
 
@@ -170,9 +172,10 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         .load(landing_dir)
         .select("path", "length", "modificationTime")
     )
-    parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]+$", 1)
+    # A dataset folder may hold partition folders, so look at all folders above.
+    parent = F.regexp_extract(F.col("path"), r"^(.*?/[^/]+\.parquet)/.+$", 1)
     parent_name = F.regexp_extract(parent, r"([^/]+)$", 1)
-    in_dataset = parent_name.endswith(".parquet")
+    in_dataset = parent != ""
     entries = files.select(
         F.when(in_dataset, parent).otherwise(F.col("path")).alias("path"),
         F.when(in_dataset, parent_name)

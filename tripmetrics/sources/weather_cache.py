@@ -4,7 +4,8 @@ The cache is a table of ``cache_key, entry`` rows: the key is
 ``lat|lon|epoch_hour`` (cell coordinates as shortest decimal text) and the
 entry a JSON object ``{"weather_main": ..., "weather_description": ...}``.
 Entries that are cut off or otherwise not a JSON object are unreadable and
-are left out when the cache is scanned; they stay stored unchanged.
+are left out when the cache is scanned, and replaced when their bucket is
+resolved again.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.weather import readable_entry
 from tripmetrics.schemas import WEATHER_KEYS
 from tripmetrics.sinks.tables import path_exists
 
@@ -23,9 +25,8 @@ def scan_weather_cache(cache_table: DataFrame) -> DataFrame:
     a NULL or absent value stays NULL.
     """
     doc = F.try_parse_json(F.col("entry"))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
     parts = F.split(F.col("cache_key"), r"\|")
-    return cache_table.where(doc.isNotNull() & is_object).select(
+    return cache_table.where(readable_entry(F.col("entry"))).select(
         "cache_key",
         F.get(parts, 0).try_cast("double").alias("w_lat"),
         F.get(parts, 1).try_cast("double").alias("w_lon"),
