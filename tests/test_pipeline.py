@@ -51,15 +51,15 @@ def test_publish_gate_and_failed_run_keep_old_tables(spark, small_dir, scratch):
 def test_refresh_publishes_after_all_writes(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     trips = unify_trips(*rows.frames(spark))
-    store.refresh(trips, marts.build_routes(trips), marts.analytics_summary(trips))
+    store.refresh(trips, marts.build_routes, marts.analytics_summary)
     before = store.published_run()
     fail = F.raise_error(F.lit("write fails"))
-    broken_summary = marts.analytics_summary(trips).withColumn("trip_count", fail)
+    broken_summary = lambda written: marts.analytics_summary(written).withColumn("trip_count", fail)
     with pytest.raises(Exception):
-        store.refresh(trips, marts.build_routes(trips), broken_summary)
+        store.refresh(trips, marts.build_routes, broken_summary)
     broken_trips = trips.withColumn("trip_id", fail)
     with pytest.raises(Exception):
-        store.refresh(broken_trips, marts.build_routes(trips), marts.analytics_summary(trips))
+        store.refresh(broken_trips, marts.build_routes, marts.analytics_summary)
     assert store.published_run() == before
     assert store.read("trips").count() == 11
 
