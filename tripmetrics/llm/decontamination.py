@@ -12,6 +12,8 @@ distances, with other words between them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from tripmetrics.llm.storage import checkpointed
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 13
-PIECE_WORDS = 64
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases are sent to every task up to this many, about 200 MB; more are joined by shuffling.
 MAX_BROADCAST_PHRASES = 500_000
@@ -75,7 +76,7 @@ def benchmark_matches(
     terms = found.select(F.explode("phrase").alias("term")).distinct()
     # lower() folds more than A-Z: good enough to count and look up by, checked exactly afterwards.
     counts = (
-        docs.select(F.explode(_words(F.col(text))).alias("word"))
+        docs.select(F.explode_outer(_words(F.col(text))).alias("word"))
         .join(_small(terms.select(F.lower("term").alias("key")).distinct(), n_phrases), F.lower("word") == F.col("key"), "left_semi")
         .groupBy(F.lower("word").alias("key")).agg(F.count(F.lit(1)).alias("n"))
     )
@@ -103,7 +104,8 @@ def benchmark_matches(
         F.lit(None).cast(lookup.schema["items"].dataType).alias("items"), F.lit("").alias("term1"),
         *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup.columns[2:]],
     )
-    joined = _postings(docs, doc_id, text, length).join(_small(lookup.unionByName(whole), n_phrases), F.lower("token") == F.col("term1"))
+    postings = _postings(docs, doc_id, text, length, _looked_up(lookup, n_phrases))
+    joined = postings.join(_small(lookup.unionByName(whole), n_phrases), F.lower("token") == F.col("term1"))
     start = F.col("at") - F.col("offset1")  # in the words around the posting
     at_start = lambda r: F.col(f"term{r}").isNull() | (F.lower(F.get("around", start + F.col(f"offset{r}"))) == F.col(f"term{r}"))
     same = F.translate(F.array_join(F.slice("around", F.greatest(start, F.lit(0)) + 1, F.col("words")), " "), CAPITALS, SMALL)
@@ -120,35 +122,48 @@ def benchmark_matches(
     )
 
 
-def _postings(docs: DataFrame, doc_id: str, text: str, length: int) -> DataFrame:
-    """Tokens with their places, and the words around them that a phrase can reach.
+def _looked_up(lookup: DataFrame, n_phrases: int) -> Callable[[Column], Column]:
+    """A test whether a word may be a term that phrases are looked up by.
+
+    Bits of a fixed-size table are set by the terms' hashes.  The join that follows
+    is exact, so a word let through by chance costs time only.
+    """
+    bits = 1 << min(20, max(12, (16 * n_phrases).bit_length()))
+    place = lambda word: F.pmod(F.xxhash64(F.lower(word)), F.lit(bits)).cast("int")
+    cells = lookup.select(place(F.col("term1")).alias("p")).groupBy(F.expr("p div 64").alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")
+    )
+    table = [0] * (bits // 64)
+    for row in cells.collect():
+        table[row["cell"]] = row["bits"]
+    held = F.expr(f"array({', '.join(f"bigint('{b}')" for b in table)})")
+    return lambda word: F.getbit(F.get(held, F.shiftright(place(word), 6)), place(word) % 64) == 1
+
+
+def _postings(docs: DataFrame, doc_id: str, text: str, length: int, looked_up: Callable[[Column], Column]) -> DataFrame:
+    """Looked-up tokens with their places, and the words around them that a phrase can reach.
 
-    A text is cut into pieces that overlap by a phrase's length on both sides,
-    so a posting carries a bounded number of words however long its text is.
     ``token`` is at ``around[at]``, and ``around`` starts after ``base`` words.
     Every document also has one posting of the empty token with its ``total``.
     """
     reach = length - 1
 
-    def piece(words: Column, i: Column) -> Column:
-        base = F.greatest(i * PIECE_WORDS - reach, F.lit(0))
+    def posting(words: Column, i: Column) -> Column:
+        base = F.greatest(i - reach, F.lit(0))
         return F.struct(
-            base.alias("base"), (i * PIECE_WORDS - base).alias("lead"),
-            F.slice(words, base + 1, PIECE_WORDS + 2 * reach).alias("around"), F.when(i == 0, F.size(words)).alias("total"),
+            F.get(words, i).alias("token"), base.alias("base"), (i - base).alias("at"),
+            F.slice(words, base + 1, 2 * reach + 1).alias("around"), F.lit(None).cast("int").alias("total"),
         )
 
-    def cut(words: Column) -> Column:
-        last = F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / PIECE_WORDS).cast("int")
-        return F.transform(F.sequence(F.lit(0), last), lambda i: piece(words, i))
+    def postings(words: Column) -> Column:
+        document = F.struct(
+            F.lit("").alias("token"), F.lit(0).alias("base"), F.lit(0).alias("at"),
+            F.array().cast("array<string>").alias("around"), F.size(words).alias("total"),
+        )
+        places = F.filter(F.transform(words, lambda word, i: F.when(looked_up(word), i)), lambda i: i.isNotNull())
+        return F.concat(F.array(document), F.transform(places, lambda i: posting(words, i)))
 
-    pieces = docs.select(F.col(doc_id).alias("doc_id"), bound(_words(F.col(text)), cut).alias("pieces"))
-    own = F.slice("around", F.col("lead") + 1, PIECE_WORDS)
-    tokens = F.when(F.col("total").isNotNull(), F.concat(own, F.array(F.lit("")))).otherwise(own)
-    return (
-        pieces.select("doc_id", F.inline("pieces"))
-        .select("doc_id", "base", "lead", "around", "total", F.posexplode(tokens).alias("place", "token"))
-        .withColumn("at", F.col("lead") + F.col("place"))
-    )
+    return docs.select(F.col(doc_id).alias("doc_id"), F.inline_outer(bound(_words(F.col(text)), postings)))
 
 
 def contamination(matches: DataFrame) -> DataFrame:
