@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.operators import approx, marts, occupancy, peak, quality, reports
+from tripmetrics.operators import approx, marts, network, occupancy, peak, quality, reports
 from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
@@ -267,6 +267,17 @@ def line_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.line_occupancy(read_table(spark, tables_dir, "passenger_records"))
 
 
+def origin_destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dated, monthly, _ = raw_layouts(spark, tables_dir)
+    gps = clean_ops.union_sources(norm.normalize_gps_dated(dated), norm.normalize_gps_monthly(monthly))
+    return network.origin_destination_flows(clean_ops.dedupe_trips(gps))
+
+
+def excess_wait_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return network.excess_wait_time(read_table(spark, tables_dir, "passenger_records"))
+
+
 def approx_distinct_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_stops(read_table(spark, tables_dir, "passenger_records"))
 

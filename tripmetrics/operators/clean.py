@@ -72,8 +72,7 @@ UNION_SOURCES_SQL = (
     f" UNION ALL BY NAME ({NORMALIZE_PASSENGERS_SQL})"
 )
 
-DEDUPE_TRIPS_SQL = f"""
-SELECT * FROM ({UNION_SOURCES_SQL}) u
+_ONE_PER_TRIP_SQL = """
 WHERE duration_min IS NULL OR duration_min >= 0
 QUALIFY row_number() OVER (
   PARTITION BY trip_id
@@ -84,3 +83,9 @@ QUALIFY row_number() OVER (
     passenger_count ASC NULLS LAST, delay_min ASC NULLS LAST, hour ASC NULLS LAST,
     day_of_week ASC NULLS LAST) = 1
 """
+
+DEDUPE_TRIPS_SQL = f"SELECT * FROM ({UNION_SOURCES_SQL}) u {_ONE_PER_TRIP_SQL}"
+
+GPS_TRIPS_SQL = (
+    f"SELECT * FROM (({NORMALIZE_GPS_DATED_SQL}) UNION ALL BY NAME ({NORMALIZE_GPS_MONTHLY_SQL})) u {_ONE_PER_TRIP_SQL}"
+)

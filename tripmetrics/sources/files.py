@@ -82,6 +82,10 @@ MONTHLY_TO_LAYOUT = {
 }
 
 
+# Stands for NULL besides the empty field; no export holds it.
+NO_TEXT = "\u0001"
+
+
 class NoInputError(ValueError):
     """A reader was given no files to read."""
 
@@ -112,7 +116,8 @@ def read_csv_text(
 ) -> DataFrame:
     """Read CSV files sharing ``header`` with every column as text.
 
-    Empty fields read as NULL; lines with another field count are dropped.
+    Empty fields read as NULL and quoted empty text as empty text; lines with
+    another field count are dropped.
     """
     if not paths:
         raise NoInputError("no CSV files to read")
@@ -124,6 +129,7 @@ def read_csv_text(
         .option("header", "true")
         .option("mode", "DROPMALFORMED")
         .option("enforceSchema", "true")
+        .option("nullValue", NO_TEXT)
         .csv(list(paths))
     )
 
