@@ -5,7 +5,8 @@ their first shingles in any common order.  The order used here puts frequent
 shingles last: a first pass counts all shingles in a sketch of fixed size.  A
 document whose first shingles are frequent all the same would meet many others,
 so its prefix is lengthened, and more of it must agree before a pair is
-compared.  Pairs that meet are compared on their whole sets.
+compared.  Sizes and a short digest of each set then rule out pairs that cannot
+be similar; the rest are compared on their whole sets.
 
 Groups are found before pairs: of the documents that share a prefix shingle,
 each is first compared with the smallest id.  Only documents that are still in
@@ -16,6 +17,7 @@ thousand copies costs a thousand comparisons, not a million.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,11 @@ SKETCH_BLOCKS = 64
 FREQUENT_TIMES, FREQUENT = 3, 50
 BUCKETS = 256
 ENTRIES_PER_BUCKET = 2_000_000
+#: Longs of the digest that tells how far two sets are apart at least.
+DIGEST = tuple(f"odd{i}" for i in range(16))
+#: Documents whose sizes differ by more than one class are never similar: classes
+#: are a little wider than 100 / PERCENT, so rounding cannot part a fitting pair.
+SIZE_CLASS = 1.01 * 100 / PERCENT
 #: Ids of documents to compare are sent to all tasks up to this many (40 MB).
 MAX_BROADCAST_IDS = 5_000_000
 
@@ -50,6 +57,16 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def digest(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 hash values, whether an odd number of shingles has it.
+
+    Every bit in which two digests differ needs a shingle that only one set has.
+    """
+    bits = 64 * len(DIGEST)
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def count_shingles(docs: DataFrame) -> np.ndarray:
     """Shingle counts of the whole corpus, hashed into a sketch of fixed size."""
 
@@ -161,22 +178,32 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             found = [shingle_set(t) for t in batch["text"]]
             matches = [prefix(s, sketch, frequent)[1] for s in found]
             whole = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]
-            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in found], "matches": matches, "whole": whole})
-
-    sizes = stored(rows.mapInPandas(measure, "id long, n long, matches int, whole binary"), "shingle-counts")
+            digests = np.array([digest(s) for s in found], np.int64).reshape(-1, len(DIGEST))
+            yield pd.DataFrame({
+                "id": batch["id"], "n": [len(s) for s in found], "matches": matches, "whole": whole,
+                **dict(zip(DIGEST, digests.T, strict=True)),
+            })
+
+    layout = "id long, n long, matches int, whole binary, " + ", ".join(f"{c} long" for c in DIGEST)
+    sizes = stored(rows.mapInPandas(measure, layout), "shingle-counts")
     # Equal sets are linked at once; the smallest id stands for them from here on.
     equal = sizes.where("id is not null and n > 0").groupBy("whole").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = stored(sizes.join(equal, "whole").where("id != a").select("a", F.col("id").alias("b")).distinct(), "copies")
     few = copies.count() <= MAX_BROADCAST_IDS
     copied = copies.select(F.col("b").alias("id"))
     members = stored(_shared_lists(named, sketch).join(F.broadcast(copied) if few else copied, "id", "left_anti"), "shared-shingles")
-    size = sizes.where("id is not null").groupBy("id").agg(F.max("n").alias("n"), F.min("matches").alias("matches"))
+    size = sizes.where("id is not null").groupBy("id").agg(
+        F.max("n").alias("n"), F.min("matches").alias("matches"), *[F.max(c).alias(c) for c in DIGEST]
+    )
 
     def plausible(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b, shared) of fitting sizes that share enough of their prefixes."""
-        a, b = (size.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("matches").alias(f"m_{c}")) for c in "ab")
-        fits = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (F.col("shared") >= F.least("m_a", "m_b"))
-        return pairs.join(a, "a").join(b, "b").where(fits).select("a", "b")
+        """Pairs (a, b, shared) that share enough of their prefixes and whose sizes and digests fit."""
+        a, b = (size.select(*[F.col(old).alias(f"{old}_{c}") for old in size.columns]).withColumnRenamed(f"id_{c}", c) for c in "ab")
+        fits = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (F.col("shared") >= F.least("matches_a", "matches_b"))
+        apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in DIGEST), F.lit(0))
+        # Similar sets differ in at most this share of the sum of their sizes.
+        near = (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
+        return pairs.join(a, "a").join(b, "b").where(fits & near).select("a", "b")
 
     with_lowest = stored(
         plausible(members.where("id != lowest").groupBy(F.col("lowest").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))),
@@ -189,9 +216,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "shingle", "id", F.coalesce("component", "id").alias("component")
     )
     apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = stored(grouped.join(apart.select("shingle"), "shingle"), "open-lists")
-    a, b = (open_lists.select("shingle", F.col("id").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    across = a.join(b, "shingle").where("of_a < of_b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+    size_class = F.floor(F.log("n") / math.log(SIZE_CLASS)).alias("size_class")
+    open_lists = stored(grouped.join(apart.select("shingle"), "shingle").join(size.select("id", size_class), "id"), "open-lists")
+    a, b = (open_lists.select("shingle", "size_class", F.col("id").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+    b = b.withColumn("size_class", F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1)))
+    across = a.join(b, ["shingle", "size_class"]).where("of_a < of_b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.count(F.lit(1)).alias("shared")
     )
     later = stored(plausible(across).join(with_lowest, ["a", "b"], "left_anti"), "later-pairs")
