@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.storage import checkpointed
+from tripmetrics.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,19 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest label among its neighbours and then that label's own label, which
     halves the way to go; rounds grow with the logarithm of a chain's length.
     """
-    both = checkpointed(
-        links.where("a != b").select("a", "b").union(links.where("a != b").select("b", "a")).distinct()
-    )
-    labels = checkpointed(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("component")))
+    joined = links.where("a != b")
+    both = stored(joined.select("a", "b").union(joined.select("b", "a")).distinct(), "neighbours")
+    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
     while True:
-        near = (
-            both.join(labels, both["b"] == labels["id"]).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        )
-        lower = checkpointed(labels.join(near, "id").select("id", F.least("component", "near").alias("component"), F.col("component").alias("old")))
-        ahead = lower.select(F.col("id").alias("component"), F.col("component").alias("ahead"))
-        labels = checkpointed(
+        near = both.join(labels, both["b"] == labels["id"]).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
+        lower = labels.join(near, "id").select("id", F.least("component", "near").alias("component"), F.col("component").alias("old"))
+        # A label is itself an id, and all ids take their smallest neighbour's label in a round.
+        ahead = labels.select(F.col("id").alias("component"), F.col("component").alias("ahead"))
+        labels = stored(
             lower.join(ahead, "component", "left")
-            .select("id", F.least("component", F.coalesce("ahead", "component")).alias("component"), "old")
+            .select("id", F.least("component", F.coalesce("ahead", "component")).alias("component"), "old"),
+            "labels",
         )
         changed = labels.where("component != old").limit(1).count()
         labels = labels.select("id", "component")

@@ -226,7 +226,18 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     later = stored(plausible(across).join(with_lowest, ["a", "b"], "left_anti"), "later-pairs")
     more = stored(_similar(later, named), "more-links")
     if more.limit(1).count():
-        groups = connected_components(links.union(more))
+        # Groups are joined as wholes: only links between groups are followed again.
+        of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}"))
+        between = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+            F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")
+        )
+        merged = connected_components(between).select(F.col("id").alias("joined"), F.col("component").alias("into"))
+        groups = (
+            groups.select("id", F.col("component").alias("joined"))
+            .union(more.select("a", "a").union(more.select("b", "b")).distinct().join(groups, F.col("a") == F.col("id"), "left_anti"))
+            .join(merged, "joined", "left")
+            .select("id", F.coalesce("into", "joined").alias("component"))
+        )
     return sizes.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
