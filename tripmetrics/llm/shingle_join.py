@@ -110,15 +110,16 @@ def prefix(shingles: np.ndarray, sketch: np.ndarray, frequent: float) -> tuple[n
     return shingles[order[: least + matches]], matches
 
 
-def _shared_lists(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
-    """Prefix shingles that several documents have: (shingle, id, lowest id)."""
-    total = int(sketch.sum(dtype=np.int64))
-    frequent = max(FREQUENT, FREQUENT_TIMES * total / len(sketch))
+def _shared_lists(prefixes: DataFrame, total: int) -> DataFrame:
+    """Prefix shingles that several documents have: (shingle, id, lowest id).
+
+    ``prefixes`` has an ``id`` and its packed shingles; ``total`` is the corpus's number of shingles.
+    """
     buckets = max(BUCKETS, total // (4 * ENTRIES_PER_BUCKET))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in some_at_a_time(batches, "text", 64 << 20):
-            found = [prefix(s, sketch, frequent)[0] if len(s := shingle_set(t)) else s for t in batch["text"]]
+        for batch in some_at_a_time(batches, "prefix", 64 << 20):
+            found = [np.frombuffer(p, np.uint64) for p in batch["prefix"]]
             owners = np.repeat(batch["id"].to_numpy(np.int64), [len(f) for f in found])
             yield packed(np.concatenate(found), owners, np.zeros(len(owners), np.uint32), buckets)
 
@@ -129,7 +130,7 @@ def _shared_lists(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
         several = np.r_[~first[1:], False] | ~first
         return pd.DataFrame({"shingle": hashes[several].view(np.int64), "id": owners[several], "lowest": owners[start][several]})
 
-    packs = docs.select("id", "text").mapInPandas(pack, PACKED)
+    packs = prefixes.select("id", "prefix").mapInPandas(pack, PACKED)
     return packs.groupBy("bucket").applyInPandas(lists, "shingle long, id long, lowest long")
 
 
@@ -176,22 +177,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in some_at_a_time(batches, "text"):
             found = [shingle_set(t) for t in batch["text"]]
-            matches = [prefix(s, sketch, frequent)[1] for s in found]
+            prefixes, matches = zip(*[prefix(s, sketch, frequent) for s in found], strict=True)
             whole = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]
             digests = np.array([digest(s) for s in found], np.int64).reshape(-1, len(DIGEST))
             yield pd.DataFrame({
                 "id": batch["id"], "n": [len(s) for s in found], "matches": matches, "whole": whole,
+                "prefix": [p.tobytes() for p in prefixes],
                 **dict(zip(DIGEST, digests.T, strict=True)),
             })
 
-    layout = "id long, n long, matches int, whole binary, " + ", ".join(f"{c} long" for c in DIGEST)
+    layout = "id long, n long, matches int, whole binary, prefix binary, " + ", ".join(f"{c} long" for c in DIGEST)
     sizes = stored(rows.mapInPandas(measure, layout), "shingle-counts")
     # Equal sets are linked at once; the smallest id stands for them from here on.
     equal = sizes.where("id is not null and n > 0").groupBy("whole").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = stored(sizes.join(equal, "whole").where("id != a").select("a", F.col("id").alias("b")).distinct(), "copies")
     few = copies.count() <= MAX_BROADCAST_IDS
     copied = copies.select(F.col("b").alias("id"))
-    members = stored(_shared_lists(named, sketch).join(F.broadcast(copied) if few else copied, "id", "left_anti"), "shared-shingles")
+    originals = sizes.where("id is not null and n > 0").join(F.broadcast(copied) if few else copied, "id", "left_anti")
+    members = stored(_shared_lists(originals, total), "shared-shingles")
     size = sizes.where("id is not null").groupBy("id").agg(
         F.max("n").alias("n"), F.min("matches").alias("matches"), *[F.max(c).alias(c) for c in DIGEST]
     )
