@@ -74,16 +74,18 @@ def test_append_by_position_creates_then_doubles(spark, scratch):
     assert table.count() == 2 * trips.count()
 
 
-def test_merge_equals_full_rebuild_and_is_idempotent(spark, small_dir):
+@pytest.mark.parametrize("observed", [False, True])
+def test_merge_equals_full_rebuild_and_is_idempotent(spark, small_dir, observed):
+    weather = jobs.read_table(spark, small_dir, "weather_observations") if observed else None
     dated, monthly, passengers = layouts(spark, small_dir)
     median = passengers.agg(F.percentile_approx("exported_at", 0.5)).scalar()
     early = passengers.where(F.col("exported_at") < median)
     late = passengers.where(F.col("exported_at") >= median)
-    published = unify_trips(dated, monthly, early)
-    merged = rebuild.merge_passenger_batch(published, late).cache()
-    full = unify_trips(dated, monthly, passengers)
+    published = unify_trips(dated, monthly, early, weather)
+    merged = rebuild.merge_passenger_batch(published, late, weather).cache()
+    full = unify_trips(dated, monthly, passengers, weather)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    again = rebuild.merge_passenger_batch(merged, late)
+    again = rebuild.merge_passenger_batch(merged, late, weather)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 

@@ -117,6 +117,7 @@ def rebuild_from_landing(
     store: TableStore,
     run_ts: dt.datetime | None = None,
     minimums: Minimums = Minimums(),
+    observations: DataFrame | None = None,
 ) -> str:
     """The daily rebuild from landed files: list the landing folder, choose
     and read the GPS exports and passenger files, then rebuild and publish.
@@ -124,7 +125,7 @@ def rebuild_from_landing(
     Returns the published run id."""
     listing = list_landing_files(spark, landing_dir)
     dated, monthly, passengers = read_landed_sources(spark, listing)
-    return rebuild_tables(spark, store, dated, monthly, passengers, run_ts=run_ts, minimums=minimums)
+    return rebuild_tables(spark, store, dated, monthly, passengers, observations, run_ts, minimums)
 
 
 def with_retries(task: Callable[[], object], retries: int = 2) -> object:
@@ -154,6 +155,7 @@ def daily_refresh(
     sample_rows: int = exports.TRIP_SAMPLE_ROWS,
     minimums: Minimums = Minimums(),
     retries: int = 2,
+    observations: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild, verify, then export; one active run per table store.
 
@@ -166,7 +168,7 @@ def daily_refresh(
     if not create_marker(spark, lock):
         raise RunInProgress(f"a refresh is already running on {store.root}")
     try:
-        with_retries(lambda: rebuild_tables(spark, store, dated, monthly, passengers, minimums=minimums), retries)
+        with_retries(lambda: rebuild_tables(spark, store, dated, monthly, passengers, observations, minimums=minimums), retries)
         trips, routes, summary = (store.read(t) for t in ("trips", "routes", "analytics_summary"))
         verdict = quality.check_min_rows(
             trips, routes, summary, minimums.trips, minimums.routes, minimums.summary
@@ -210,7 +212,9 @@ def export_tables(
     return out
 
 
-def merge_passenger_batch(published_trips: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_passenger_batch(
+    published_trips: DataFrame, batch: DataFrame, observations: DataFrame | None = None
+) -> DataFrame:
     """Trips after folding a later batch of raw passenger records in.
 
     The survivor rule is a total order, so taking it over the published
@@ -218,11 +222,12 @@ def merge_passenger_batch(published_trips: DataFrame, batch: DataFrame) -> DataF
     merge inserts new trip ids, replaces a survivor only by a row that sorts
     before it, never duplicates an id, and a repeated batch changes nothing.
     Weather and peak flags are recomputed over the whole table, since the
-    hourly counts change with every insert.
+    hourly counts change with every insert.  Give the ``observations`` that the
+    published trips were built with; without them weather follows the hour rule.
     """
     known = published_trips.select(*NORMALIZED_COLUMNS)
     merged = dedupe_trips(union_sources(known, normalize_passengers(batch)))
-    return finish_trips(merged)
+    return finish_trips(merged, observations)
 
 
 def build_marts(spark: SparkSession, trips: DataFrame, routes: DataFrame, out_dir: str) -> DataFrame:
