@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,11 +139,22 @@ def test_near_vectors_match_brute_force(spark):
     links = {i: sum(sum(x * y for x, y in zip(v, w, strict=True)) >= 0.95 * norm[i] * norm[j] for j, w in good.items() if i != j) for i, v in good.items()}
     got = {r["vec_id"]: r for r in embedding_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert len(got) == len(rows)
-    assert sum(got[i]["n_links"] for i in good) >= 0.9 * sum(links.values()) > 0
-    assert all(got[i]["n_links"] <= links.get(i, 0) for i in got)
+    assert {i: got[i]["n_links"] for i in got} == {i: links.get(i, 0) for i in got} and any(links.values())
     assert got[240]["component_id"] == 0 and got[244]["component_id"] == 244
 
 
+def test_near_vectors_of_many_lists_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "VECTORS_PER_LIST", 4)
+    monkeypatch.setattr(embedding_links, "BLOCK", 150)
+    monkeypatch.setattr(embedding_links, "QUERIES", 400)
+    vectors = np.random.default_rng(4).normal(size=(1200, 3))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    got = {r["vec_id"]: r["n_links"] for r in embedding_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == dict(enumerate(links.tolist()))
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # Made-up examples: an insult marks toxic texts.
     pick = random.Random(5)

@@ -2,10 +2,12 @@
 
 Coarse centroids cut the space into lists.  A vector is stored as its list and,
 for each subspace, the code of the nearest of a few residual centroids.  A query
-looks into several lists and adds up table entries instead of computing
-distances; what may be close enough is then compared exactly.  How far a
-vector lies from its codes is stored with it, so the tables never rule out a
-vector that the exact cosine would keep: only the choice of lists is approximate.
+looks into every list that can hold a vector close enough and adds up table
+entries instead of computing distances; what may be close enough is then
+compared exactly.  How far a vector lies from its codes is known, so neither
+the choice of lists nor the tables rule out a vector that the exact cosine would
+keep.  Well-separated vectors need few lists; evenly spread ones need most, and
+the work then grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ MIN_COSINE = 0.95
 MAX_SAMPLE = 20_000
 VECTORS_PER_LIST = 400
 MAX_LISTS = 4096
-PROBES = 12
 SUBSPACES = 8
 CODES = 64
-#: Vectors of one list are compared in blocks of about so many.
+#: Lists are put together on shelves of about so many vectors; a longer list is cut into blocks.
 BLOCK = 4000
+#: Queries that meet a block of vectors at a time.
+QUERIES = 16_000
 
 
 def _kmeans(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -62,6 +65,21 @@ class Quantiser:
         self.cuts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.codes = [_kmeans(rest[:, cut], CODES) for cut in self.cuts]
 
+    def to_visit(self, queries: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """Which lists each query looks into: all that may hold vectors within ``reach``.
+
+        A vector of another list lies beyond the plane midway between the two
+        centres, so a list is left out only if that plane is out of reach.  Of two
+        lists, the vectors of one visit the other, so that each pair meets once.
+        """
+        far = (self.centres**2).sum(1) - 2 * queries @ self.centres.T
+        beyond = far - far[np.arange(len(own)), own][:, None]
+        firsts, of = np.unique(own, return_inverse=True)
+        apart = np.stack([np.linalg.norm(self.centres - self.centres[i], axis=1) for i in firsts])[of]
+        lists = np.arange(len(self.centres))
+        turn = (own[:, None] < lists) == ((own[:, None] + lists) % 2 == 0)
+        return (beyond <= 2 * reach * apart) & turn | (own[:, None] == lists)
+
     def encode(self, vectors: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of vectors in list ``at``, and how far each lies from its codes."""
         rest = vectors - self.centres[at]
@@ -115,41 +133,66 @@ def near_vectors(
     sample = distinct.orderBy(F.xxhash64("id")).limit(MAX_SAMPLE).select("v").toPandas()["v"]
     model = Quantiser(_unit(sample), min(MAX_LISTS, max(1, n // VECTORS_PER_LIST)))
 
+    reach = float(np.sqrt(2 - 2 * min_cosine)) + 1e-4
+
+    def own_list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"list": _nearest(_unit(batch["v"]), model.centres, 1)[:, 0]})
+
+    held = {r["list"]: r["count"] for r in distinct.select("v").mapInPandas(own_list, "list int").groupBy("list").count().collect()}
+    shelf_of = _shelves([held.get(i, 0) for i in range(len(model.centres))])
+    starts = np.flatnonzero(np.r_[True, shelf_of[1:] != shelf_of[:-1]])
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each vector once as a member of its shelf, and as a query on every shelf that it visits."""
         for batch in batches:
-            lists = _nearest(_unit(batch["v"]), model.centres, PROBES)
-            out = batch.loc[batch.index.repeat(lists.shape[1])].assign(list=lists.ravel())
-            yield out.assign(nearest=np.arange(len(out)) % lists.shape[1] == 0)
-
-    routed = distinct.mapInPandas(route, "v array<double>, id long, copies long, list int, nearest boolean")
-    # A long list is cut into blocks, and each block of queries meets each block of members.
-    sizes = routed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    cut = routed.join(F.broadcast(sizes), "list").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = cut.select("v", "id", "copies", "list", F.col("own").alias("q"), every.alias("m"), F.lit(False).alias("member")).union(
-        cut.where("nearest").select("v", "id", "copies", "list", every.alias("q"), F.col("own").alias("m"), F.lit(True))
+            for at in range(0, len(batch), 1024):
+                some = batch.iloc[at : at + 1024]
+                unit = _unit(some["v"])
+                own = _nearest(unit, model.centres, 1)[:, 0]
+                row, shelf = np.nonzero(np.logical_or.reduceat(model.to_visit(unit, own, reach), starts, axis=1))
+                some = some.assign(list=own)
+                yield some.assign(shelf=shelf_of[own], member=True)
+                yield some.iloc[row].assign(shelf=shelf, member=False)
+
+    routed = distinct.mapInPandas(route, "v array<double>, id long, copies long, list int, shelf int, member boolean")
+    # Each block of queries meets each block of members.
+    sizes = routed.groupBy("shelf").agg(
+        F.ceil(F.count_if(~F.col("member")) / QUERIES).cast("int").alias("qs"), F.ceil(F.count_if("member") / BLOCK).cast("int").alias("ms")
+    )
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    pairs = (
+        routed.join(F.broadcast(sizes.where("qs > 0 and ms > 0")), "shelf")
+        .withColumn("q", F.explode(F.when(F.col("member"), every("qs")).otherwise(F.array(block("qs")))))
+        .withColumn("m", F.explode(F.when(F.col("member"), F.array(block("ms"))).otherwise(every("ms"))))
+        .drop("qs", "ms")
     )
-    reach = float(np.sqrt(2 - 2 * min_cosine)) + 1e-4
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links of this block's queries, and the groups that they join."""
-        member = group["member"].to_numpy()
+        """Links between this block's queries and members, and the groups that they join."""
+        member, lists = group["member"].to_numpy(), group["list"].to_numpy()
         ids, copies, unit = group["id"].to_numpy(), group["copies"].to_numpy(), _unit(group["v"])
         queries, members = np.flatnonzero(~member), np.flatnonzero(member)
         places = {i: at for at, i in enumerate(ids.tolist())}
         same = np.array([places[i] for i in ids.tolist()])  # a vector may be both query and member
         links, joined = np.zeros(len(ids), np.int64), np.arange(len(ids))
         found = []
-        if len(members):
-            at = int(group["list"].iloc[0])
-            codes, off = model.encode(unit[members], at)
-            for start in range(0, len(queries), 256):
-                some = queries[start : start + 256]
-                q, m = np.nonzero(model.distances(unit[some], at, codes) <= reach + off)
-                q, m = some[q], members[m]
-                exact = (ids[q] != ids[m]) & (np.einsum("ij,ij->i", unit[q], unit[m]) >= min_cosine)
+        coded = [(at, here, *model.encode(unit[here], at)) for at in np.unique(lists[members]) for here in [members[lists[members] == at]]]
+        for start in range(0, len(queries), 256):
+            some = queries[start : start + 256]
+            visits = model.to_visit(unit[some], lists[some], reach)
+            for at, here, codes, off in coded:
+                visitors = some[visits[:, at]]
+                if not len(visitors):
+                    continue
+                q, m = np.nonzero(model.distances(unit[visitors], at, codes) <= reach + off)
+                q, m = visitors[q], here[m]
+                # Within a list both are query and member: the larger id asks.
+                exact = ((lists[q] != at) | (ids[q] > ids[m])) & (np.einsum("ij,ij->i", unit[q], unit[m]) >= min_cosine)
                 q, m = q[exact], m[exact]
                 np.add.at(links, q, copies[m])
+                np.add.at(links, m, copies[q])
                 # Two links per row of each chunk join what all of them join.
                 found.append(_spanning(same[q], same[m], len(ids)))
         if found:
@@ -157,20 +200,32 @@ def near_vectors(
             joined = _labels(a, b, len(ids))
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, joined[same], ids)
-        return pd.DataFrame({"id": ids, "links": links, "root": least[joined[same]]})
+        out = pd.DataFrame({"id": ids, "links": links, "root": least[joined[same]]})
+        return out[(links > 0) | (out["root"] != out["id"])]
 
-    found = stored(pairs.groupBy("list", "q", "m").applyInPandas(compare, "id long, links long, root long"), "vector-links")
+    found = stored(pairs.groupBy("shelf", "q", "m").applyInPandas(compare, "id long, links long, root long"), "vector-links")
     groups = connected_components(found.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
     known = (
-        good.join(distinct, "v").join(linked, "id")
-        .select("vec_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        good.join(distinct, "v").join(linked, "id", "left")
+        .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
     return rows.select("vec_id").join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
 
 
+def _shelves(sizes: list[int]) -> np.ndarray:
+    """Shelf of each list: lists in a row share one while they have about ``BLOCK`` vectors."""
+    shelf, room, shelves = 0, BLOCK, []
+    for n in sizes:
+        if n > room and room < BLOCK:
+            shelf, room = shelf + 1, BLOCK
+        shelves.append(shelf)
+        room -= n
+    return np.array(shelves)
+
+
 def _labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Smallest place that each of ``n`` places is joined to by links a-b."""
     label = np.arange(n)
