@@ -28,6 +28,8 @@ def made_up_texts(n: int = 60) -> list[tuple]:
             text = rows[-1][1].split() if rows[-1][1] else text
         if i % 10 == 6 and len(text) > 40:
             text[20] = "changed"
+        if i in (5, 8, 22, 23):
+            text = [*passage, *text, *passage]
         if i % 7 == 3:
             text[2:2] = passage
         rows.append((i, " ".join(text), "hot" if i % 3 else f"s{i % 4}"))

@@ -99,8 +99,8 @@ def locate(group: pd.DataFrame) -> pd.DataFrame:
     """Occurrences in a shard's stretches that a smaller id has too.
 
     Returns (id, start, end) of repeated words.  A crowded anchor's stretches
-    come in several parts: of those, each run's first occurrence here is returned
-    with its text, to be compared with the other parts' first ones.
+    come in several parts: of those, each run's occurrences in the smallest id here
+    are returned with its text, to be compared with the other parts' ones.
     """
     group = group.sort_values(["id", "start"], kind="stable")
     ids, starts = group["id"].tolist(), group["start"].tolist()
@@ -119,12 +119,11 @@ def locate(group: pd.DataFrame) -> pd.DataFrame:
             run = text[k : k + PASSAGE_WORDS]
             if first.setdefault(run, i) != i:
                 recurring.add(run)
-    rows, told = [], set()
+    rows = []
     for i, start, text, words, crowded in zip(ids, starts, texts, split, group["crowded"], strict=True):
         for k in range(len(text) - PASSAGE_WORDS + 1) if crowded else ():
             run = text[k : k + PASSAGE_WORDS]
-            if first[run] == i and run not in told:
-                told.add(run)
+            if first[run] == i:
                 rows.append((i, start + k, start + k + PASSAGE_WORDS, " ".join(words[k : k + PASSAGE_WORDS])))
     automaton = ahocorasick.Automaton()
     for run in recurring:
