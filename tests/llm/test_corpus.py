@@ -179,6 +179,17 @@ def test_replies_follow_quotes(spark):
     assert got["a", 3]["depth"] == 2 and got["a", 3]["text"] == "Good!" and got["b", 1]["text"] == "Hello"
 
 
+@pytest.mark.parametrize("part", [10_000, 2])
+def test_inline_answers_and_repeated_passages(spark, monkeypatch, part):
+    monkeypatch.setattr(quoted_threads, "PART", part)
+    # Made-up chat turns: 2 quotes one line, 3 a paragraph with other line breaks, 6 and 8 a passage said twice.
+    turns = ["Bring tea.\nWhen do we start?\n\nThe room is\nbooked.", "At ten.\n> When do we start?", "Good.\n> The room\n> is booked.",
+             "Yes.", "Something else", "Why?\n> Yes.", "Yes.", "Fine.\n> Yes.", "Yes.\n> Yes."]
+    rows = [("a", i, text) for i, text in enumerate(turns, 1)]
+    got = {r["sent"]: r["reply_to"] for r in quoted_threads.conversations(spark.createDataFrame(rows, "c string, t long, x string"), "c", "t", "x").collect()}
+    assert got == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: 4, 7: None, 8: 7, 9: 7}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in components.connected_components(links).collect()} == {1}

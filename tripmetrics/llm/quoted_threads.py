@@ -2,13 +2,14 @@
 
 A reply repeats what it answers with ``>`` before each line, once per level.
 Quoted passages are recognised by a hash of their words, whatever their line
-breaks, and joined to the messages that said them first.  The shallowest quote
+breaks, and looked up among what earlier messages said: whole passages, and their
+single paragraphs and lines, as inline answers quote them.  The shallowest quote
 names the message replied to; following replies upwards gives the conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.running import running_totals
@@ -59,6 +60,42 @@ def _said(words: Column) -> Column:
     return F.sha2(F.lower(F.regexp_replace(F.trim(words), r"\s+", " ")), 256)
 
 
+def _pieces(passages: Column) -> Column:
+    """Passages with their paragraphs and lines: array of (level, grain, words), grain 0 for whole ones."""
+
+    def cut(passage: Column) -> Column:
+        piece = lambda grain: lambda words: F.struct(passage["level"].alias("level"), F.lit(grain).alias("grain"), words.alias("words"))
+        whole = F.array(piece(0)(passage["words"]))
+        parts = [F.transform(F.split(passage["words"], ends), piece(grain)) for grain, ends in ((1, "\n\n+"), (2, "\n+"))]
+        return F.when(F.contains(passage["words"], F.lit("\n")), F.concat(whole, *parts)).otherwise(whole)
+
+    return F.flatten(F.transform(passages, cut))
+
+
+def _latest_sources(own: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with ``source``: the latest message before it that said the same.
+
+    Each stretch of time is searched by itself; what was said last before it is
+    brought in from the earlier ones, so a passage may be said any number of times.
+    """
+    said = quoted.withColumn("source", F.lit(None).cast("long")).unionByName(
+        own.withColumn("source", F.col("sent")), allowMissingColumns=True
+    ).withColumn("part", F.floor(F.col("sent") / PART))
+    # At equal times quotes come first, so that no message is its own source.
+    within = Window.partitionBy("channel", "said", "part").orderBy("sent", F.col("source").asc_nulls_first())
+    earlier = Window.partitionBy("channel", "said").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        said.groupBy("channel", "said", "part").agg(F.max("source").alias("last"))
+        .select(
+            F.col("channel").alias("_channel"), F.col("said").alias("_said"), F.col("part").alias("_part"), F.max("last").over(earlier).alias("before")
+        )
+        .where("before is not null")
+    )
+    found = said.withColumn("source", F.max("source").over(within)).where("level is not null")
+    same = found["channel"].eqNullSafe(before["_channel"]) & (found["said"] == before["_said"]) & (found["part"] == before["_part"])
+    return found.join(before, same, "left").select(*quoted.columns, F.coalesce("source", "before").alias("source"))
+
+
 def conversations(messages: DataFrame, channel: str, sent: str, text: str) -> DataFrame:
     """Replies in order, without quotes.
 
@@ -67,7 +104,8 @@ def conversations(messages: DataFrame, channel: str, sent: str, text: str) -> Da
     (``sent`` of the message quoted at the lowest level; NULL if it quotes none
     that was sent before), ``conversation`` (``sent`` of its first message),
     ``depth``, ``place`` in the channel, and ``text`` without quotes.  A passage
-    said several times belongs to the first message that said it.  Repeated
+    said several times belongs to the latest message before the reply that said
+    it; whole passages count before paragraphs and lines, and long ones before short.  Repeated
     rows and rows of equal time are one message, the first by its text; rows
     without a time are left out, as they have no order.
     """
@@ -81,15 +119,14 @@ def conversations(messages: DataFrame, channel: str, sent: str, text: str) -> Da
     own = F.filter("passages", lambda p: p["level"] == 0)
     quotes = F.filter("passages", lambda p: p["level"] > 0)
     whole = F.array_join(F.transform(own, lambda p: p["words"]), "\n")
-    sources = (
-        spoken.select("channel", "sent", F.explode(F.array_distinct(F.concat(F.transform(own, lambda p: _said(p["words"])), F.array(_said(whole))))).alias("said"))
-        .groupBy("channel", "said").agg(F.min("sent").alias("source"))
-    )
-    quoted = spoken.select("channel", "sent", F.inline(F.transform(quotes, lambda p: F.struct(p["level"].alias("level"), _said(p["words"]).alias("said")))))
-    same = quoted["channel"].eqNullSafe(sources["channel"]) & (quoted["said"] == sources["said"])
+    said_by = lambda passages: spoken.select("channel", "sent", F.inline(_pieces(passages))).where("words != ''").withColumn("said", _said(F.col("words")))
+    whole_text = F.array(F.struct(F.lit(0).alias("level"), whole.alias("words")))
+    sources = said_by(F.concat(own, whole_text)).select("channel", "sent", "said").distinct()
+    quoted = said_by(quotes).select("channel", "sent", "said", "level", "grain", F.length("words").alias("length"))
     replies = (
-        quoted.join(sources, same).where("source < sent")
-        .groupBy(quoted["channel"], "sent").agg(F.min(F.struct("level", (-F.col("source")).alias("latest"))).alias("best"))
+        _latest_sources(sources, quoted).where("source is not null")
+        .groupBy("channel", "sent")
+        .agg(F.min(F.struct("level", "grain", (-F.col("length")).alias("longest"), (-F.col("source")).alias("latest"))).alias("best"))
         .select("channel", "sent", (-F.col("best.latest")).alias("reply_to"))
     )
     linked = checkpointed(
