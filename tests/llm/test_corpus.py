@@ -115,6 +115,19 @@ def test_mix_places_every_document_once(docs):
     assert len({r["source"] for r in got for _ in [r["place"]]}) == len({r[2] for r in made_up_texts()})
 
 
+@pytest.mark.parametrize("most", [3, 2])
+def test_small_sources_keep_their_weights(spark, monkeypatch, most):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", most)
+    weights = {f"s{i}": 3 if i % 2 else 1 for i in range(12)}
+    docs = spark.range(1200).selectExpr("id as doc_id", "concat('s', id % 12) as source")
+    got = mixing.mixed_order(docs, F.lit(10), weights=weights, block_bytes=30).collect()
+    order = [r["source"] for r in sorted(got, key=lambda r: (r["place"], r["within"]))]
+    assert sorted(r["doc_id"] for r in got) == list(range(1200))
+    assert len({(r["place"], r["within"]) for r in got}) == 1200
+    # The weights add up to 24.
+    assert all(abs(order[:480].count(s) - 20 * w) <= 8 for s, w in weights.items())
+
+
 def test_shards_are_even_and_gapless(docs):
     def cut(rows):
         return sharding.range_shards(

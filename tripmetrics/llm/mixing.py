@@ -7,12 +7,17 @@ released block whose deadline is earliest meets all of them.  So after any
 number of blocks each source has had its share to within less than one block.
 The pattern repeats every ``p`` places, so it is worked out once for one period
 and applied to all blocks by Spark.
+
+Many sources are scheduled on several levels: small ones share pools, each pool is
+mixed in the same way, and then takes part like a source that weighs as much as
+all of its sources together.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,7 @@ PARTS = 64
 ROWS_PER_PART = 200_000
 
 SEGMENTS = "array<struct<first: bigint, blocks: bigint, start: bigint, length: bigint, places: array<int>>>"
+FIELDS = ("first", "blocks", "start", "length", "places")
 
 
 def fair_pattern(shares: dict[int, int]) -> list[int]:
@@ -82,11 +88,52 @@ def place_blocks(blocks: dict[int, int], shares: dict[int, int]) -> dict[int, li
     return stretches
 
 
-def tempered_shares(sizes: dict[int, int], exponent: float, period: int) -> dict[int, int]:
-    """Places per period in proportion to ``size ** exponent``, one at least."""
-    powers = {s: max(n, 1) ** exponent for s, n in sizes.items()}
-    total = sum(powers.values())
-    return {s: max(1, round(period * p / total)) for s, p in powers.items()}
+def period_shares(weights: dict[int, float], period: int) -> dict[int, int]:
+    """Places per period in proportion to the weights, one at least."""
+    total = sum(weights.values())
+    return {s: max(1, round(period * w / total)) for s, w in weights.items()}
+
+
+#: Place of a row's ``block`` by the ``stretches`` of its source.
+PLACE = (
+    "transform(filter(stretches, s -> block >= s.first and block < s.first + s.blocks), s ->"
+    " s.start + (block - s.first) div size(s.places) * s.length + s.places[cast((block - s.first) % size(s.places) as int)])[0]"
+)
+
+
+def _pooled(rows: DataFrame, weights: DataFrame, sources: int, whole: bool, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Mix many sources in pools, and these in larger pools, until few are left.
+
+    ``rows`` have a ``unit`` (the source) and their order in it (``_part``, ``_at``);
+    ``weights`` has the weight of each unit, ``whole`` if they are numbers of places.
+    Returns both for the pools.
+    """
+
+    def schedule(members: pd.DataFrame) -> pd.DataFrame:
+        given = dict(enumerate(members["weight"]))
+        shares = {i: int(w) for i, w in given.items()} if whole else period_shares(given, PERIOD)
+        table = place_blocks({i: int(n) + 1 for i, n in enumerate(members["last"])}, shares)
+        return pd.DataFrame({"name": members["unit"], "stretches": [[dict(zip(FIELDS, s, strict=True)) for s in table[i]] for i in given]})
+
+    while True:
+        pools = -(-sources // MAX_SOURCES)
+        pool = F.pmod(F.xxhash64("unit"), F.lit(pools)).cast("string")
+        cut = checkpointed(
+            running_totals(rows, ["unit"], "_part", ["_at", "doc_id", "size"], "size")
+            .withColumn("block", F.expr(f"size_before div {block_bytes}")).drop("rows_before", "size_before")
+        )
+        ends = cut.groupBy("unit").agg(F.max("block").alias("last"))
+        known = weights.select(F.col("unit").alias("name"), "weight")
+        members = ends.join(known, F.col("unit").eqNullSafe(F.col("name"))).select(pool.alias("pool"), "unit", "last", "weight")
+        places = members.groupBy("pool").applyInPandas(schedule, f"name string, stretches {SEGMENTS}")
+        rows = (
+            cut.join(places, F.col("unit").eqNullSafe(F.col("name"))).withColumn("_at", F.expr(PLACE))
+            .select("doc_id", "source", "size", pool.alias("unit"), F.expr(f"_at div {ROWS_PER_PART}").alias("_part"), "_at")
+        )
+        weights = checkpointed(weights.groupBy(pool.alias("unit")).agg(F.sum("weight").alias("weight")))
+        if pools <= MAX_SOURCES:
+            return rows, weights
+        sources = pools
 
 
 def mixed_order(
@@ -102,51 +149,48 @@ def mixed_order(
 
     ``weights`` are whole numbers of places per period for sources by name;
     without them, sources weigh in proportion to their size to the power
-    ``exponent``, which lifts small sources.  The ``MAX_SOURCES`` largest
-    sources are mixed one by one, all others together as one.  NULL is a
+    ``exponent``, which lifts small sources.  Beyond the ``MAX_SOURCES``
+    largest, sources are first mixed in pools.  NULL is a
     source like any other.  Returns ``doc_id``, ``source``, ``size``,
-    ``block`` (of its source), ``place`` (of the block in the mix) and
-    ``within`` (bytes of the source before the document): reading by place,
+    ``block`` (of its source or pool), ``place`` (of the block in the mix) and
+    ``within`` (bytes of the source or pool before the document): reading by place,
     then within, gives the mix.  Repeated rows are each placed.
     """
     spark = docs.sparkSession
     rows = checkpointed(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.cast("long").alias("size"))
     )
-    largest = (
-        rows.groupBy("source").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("bytes"), "source").limit(MAX_SOURCES).collect()
-    )
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
+    largest = sizes.orderBy(F.desc("bytes"), "source").limit(MAX_SOURCES).collect()
     if not largest:
         return rows.select("*", *[F.lit(0).cast("long").alias(c) for c in ("block", "place", "within")])
-    names = spark.createDataFrame([(r["source"], i) for i, r in enumerate(largest)], "name string, pool int")
-    pooled = rows.join(F.broadcast(names), F.col("source").cast("string").eqNullSafe(F.col("name")), "left").select(
-        *rows.columns, F.coalesce("pool", F.lit(MAX_SOURCES)).alias("pool")
-    )
+    names = F.broadcast(spark.createDataFrame([(r["source"], i) for i, r in enumerate(largest)], "name string, pool int"))
+    is_named = F.col("source").cast("string").eqNullSafe(F.col("name"))
     parts = max(PARTS, -(-sum(r["n"] for r in largest) // ROWS_PER_PART))
-    cut = checkpointed(
-        running_totals(
-            pooled.withColumn("_part", F.floor(unit_hash("doc_id", "size") * parts)),
-            ["pool"], "_part", ["doc_id", "size"], "size",
-        ).withColumn("block", F.expr(f"size_before div {block_bytes}"))
-    )
-    ends = {r["pool"]: r for r in cut.groupBy("pool").agg(F.max("block").alias("last"), F.sum("size").alias("bytes")).collect()}
+    ordered = rows.withColumns({"_part": F.floor(unit_hash("doc_id", "size") * parts), "_at": F.lit(0).cast("long")})
+    pooled = ordered.join(names, is_named).select(*ordered.columns, "pool")
     if weights is None:
-        shares = tempered_shares({p: r["bytes"] for p, r in ends.items()}, exponent, PERIOD)
+        powers = {i: float(max(r["bytes"], 1)) ** exponent for i, r in enumerate(largest)}
     else:
-        shares = {p: max(1, weights.get(largest[p]["source"], 1) if p < len(largest) else 1) for p in ends}
-    table = place_blocks({p: r["last"] + 1 for p, r in ends.items()}, shares)
+        powers = {i: max(1, weights.get(r["source"], 1)) for i, r in enumerate(largest)}
+    others = sizes.join(names, is_named, "left_anti").select(F.col("source").cast("string").alias("unit"), "bytes")
+    if len(largest) == MAX_SOURCES and (n := others.count()):
+        if weights is None:
+            weighed = others.select("unit", F.pow(F.greatest("bytes", F.lit(1)), F.lit(exponent)).alias("weight"))
+        else:
+            given = spark.createDataFrame([(s, max(1, w)) for s, w in weights.items()], "name string, weight long")
+            weighed = others.join(F.broadcast(given), F.col("unit").eqNullSafe(F.col("name")), "left").select("unit", F.coalesce("weight", F.lit(1)).alias("weight"))
+        small = ordered.join(names, is_named, "left_anti").withColumn("unit", F.col("source").cast("string"))
+        # Finer blocks, so that all sources of a pool can have a part in each of its blocks.
+        mixed, pools = _pooled(small, weighed, n, weights is not None, max(1, block_bytes // MAX_SOURCES))
+        powers |= {MAX_SOURCES + int(r["unit"]): r["weight"] for r in pools.collect()}
+        pooled = pooled.unionByName(mixed.withColumn("pool", F.col("unit").cast("int") + MAX_SOURCES).drop("unit"))
+    cut = checkpointed(
+        running_totals(pooled, ["pool"], "_part", ["_at", "doc_id", "size"], "size").withColumn("block", F.expr(f"size_before div {block_bytes}"))
+    )
+    ends = {r["pool"]: r["last"] + 1 for r in cut.groupBy("pool").agg(F.max("block").alias("last")).collect()}
+    table = place_blocks(ends, period_shares(powers, PERIOD) if weights is None else powers)
     places = spark.createDataFrame(list(table.items()), f"pool int, stretches {SEGMENTS}")
-    found = F.expr("filter(stretches, s -> block >= s.first and block < s.first + s.blocks)[0]")
-    return (
-        cut.join(F.broadcast(places), "pool")
-        .withColumn("_s", found)
-        .select(
-            "doc_id", "source", "size", "block",
-            F.expr(
-                "_s.start + (block - _s.first) div size(_s.places) * _s.length"
-                " + _s.places[cast((block - _s.first) % size(_s.places) as int)]"
-            ).alias("place"),
-            F.col("size_before").alias("within"),
-        )
+    return cut.join(F.broadcast(places), "pool").select(
+        "doc_id", "source", "size", "block", F.expr(PLACE).alias("place"), F.col("size_before").alias("within")
     )
