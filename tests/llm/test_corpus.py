@@ -182,6 +182,17 @@ def test_toxicity_separates_held_out_texts(spark):
     assert 0 <= got[200] < 0.3
 
 
+def test_rare_telling_words_are_learned(spark):
+    # Made-up examples: toxic texts share thousands of frequent words with others; each insult is in a few of them only.
+    common = " ".join(chr(97 + i // 676) + chr(97 + i // 26 % 26) + chr(97 + i % 26) for i in range(4500))
+    insult = lambda i: f"{'abcdefgh'[i // 4 % 8] * 3}fool"
+    rows = [(i, f"{common} {insult(i)}" if i % 4 == 0 else common, "") for i in range(320)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(320)], "doc_id long, toxic int")
+    index = toxicity_votes.learn(spark.createDataFrame(rows, DOCS), labels)
+    assert {f"{insult(4 * k)} 1" for k in range(8)} <= set(index.terms)
+    assert index.score(insult(0), {})[0] > 0.3 > index.score(common, {})[0]
+
+
 def test_replies_follow_quotes(spark):
     # Made-up chat turns.
     rows = [("a", 1, "Shall we meet?\nAt noon."), ("a", 2, "Yes.\n> Shall we meet?\n> At noon."), ("a", 3, "Good!\n> Yes.\n> > Shall we meet?\n> > At noon."),

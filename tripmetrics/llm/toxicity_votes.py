@@ -27,10 +27,6 @@ STEMS = (5, 6, 7)
 LEVELS = (1, 2, 3, 5, 8)
 #: Labelled examples that are learned from: a repeatable random choice of so many.
 MAX_EXAMPLES = 6_000
-#: Terms looked at: in so many toxic examples at least, the most frequent ones.
-MIN_TOXIC = 5
-MAX_CANDIDATES = 4_000
-MAX_TERMS = 300
 NEIGHBOURS = 25
 BLOCK = 64
 
@@ -55,6 +51,13 @@ def leveled(counts: Counter) -> list[str]:
     return [f"{term} {level}" for term, n in counts.items() for level in LEVELS if n >= level]
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start to before its end, and which range each is from."""
+    n = ends - starts
+    of = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(of)) - (np.cumsum(n) - n)[of] + starts[of], of
+
+
 class NeighbourIndex:
     """Exact nearest examples by cosine, with block-wise upper bounds."""
 
@@ -68,11 +71,17 @@ class NeighbourIndex:
         order = sorted(range(len(rows)), key=lambda i: (rows[i], labels[i]))
         order = [i for i in order if rows[i]]
         self.labels = labels[order].astype(float)
-        self.weights = np.zeros((len(order), len(terms)), np.float32)
-        for at, i in enumerate(order):
-            self.weights[at, rows[i]] = self.idf[rows[i]] / np.linalg.norm(self.idf[rows[i]])
-        blocks = range(0, len(order), BLOCK)
-        self.most = np.array([self.weights[b : b + BLOCK].max(axis=0) for b in blocks]).reshape(len(blocks), len(terms))
+        # Postings by term, then example, cut where a new block of examples begins.
+        held = [np.array(rows[i], int) for i in order]
+        term, example = np.concatenate([*held, np.array([], int)]), np.repeat(np.arange(len(held)), [len(h) for h in held])
+        weight = np.concatenate([*[self.idf[h] / np.linalg.norm(self.idf[h]) for h in held], np.array([])])
+        by_term = np.argsort(term, kind="stable")
+        term, self.example, self.weight = term[by_term], example[by_term], weight[by_term]
+        block = self.example // BLOCK
+        cuts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])]) if len(term) else np.array([], int)
+        self.cuts, self.block = np.r_[cuts, len(term)], block[cuts]
+        self.most = np.maximum.reduceat(self.weight, cuts) if len(cuts) else np.array([])
+        self.first_cut = np.searchsorted(term[cuts], np.arange(len(terms) + 1))
         silent = [labels[i] for i in range(len(rows)) if not rows[i]]
         self.prior = (sum(silent) + 0.5) / (len(silent) + 1 + len(rows) / 100)
         self.rows, self.order = rows, order
@@ -82,17 +91,23 @@ class NeighbourIndex:
     def nearest(self, found: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines; ties by example order."""
         query = self.idf[found] / np.linalg.norm(self.idf[found])
-        bounds = self.most[:, found] @ query
-        ids, scores, least = np.array([], int), np.array([]), -1.0
+        cuts, of = _ranges(self.first_cut[found], self.first_cut[np.array(found) + 1])
+        blocks, factor = self.block[cuts], query[of]
+        bounds = np.bincount(blocks, self.most[cuts] * factor, minlength=-(-len(self.labels) // BLOCK))
+        ids, scores, least = np.array([], int), np.array([]), 0.0
         by_bound = np.argsort(-bounds, kind="stable")
         at, step = 0, 2
-        while at < len(by_bound) and bounds[by_bound[at]] + 1e-6 >= least:
-            opened = np.concatenate([np.arange(b * BLOCK, min((b + 1) * BLOCK, len(self.labels))) for b in by_bound[at : at + step]])
-            ids = np.concatenate([ids, opened])
-            scores = np.concatenate([scores, self.weights[np.ix_(opened, found)] @ query])
+        while at < len(by_bound) and bounds[by_bound[at]] > 0 and bounds[by_bound[at]] + 1e-6 >= least:
+            chosen = np.zeros(len(bounds), bool)
+            chosen[by_bound[at : at + step]] = True
+            here = np.flatnonzero(chosen[blocks])
+            postings, cut = _ranges(self.cuts[cuts[here]], self.cuts[cuts[here] + 1])
+            reached = np.bincount(self.example[postings], self.weight[postings] * factor[here][cut])
+            opened = np.flatnonzero(reached)
+            ids, scores = np.concatenate([ids, opened]), np.concatenate([scores, reached[opened]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            least = scores[-1] if len(scores) == k else -1.0
+            least = scores[-1] if len(scores) == k else 0.0
             at, step = at + step, step * 2
         return ids, scores
 
@@ -128,22 +143,20 @@ class NeighbourIndex:
         return seen[found], ", ".join(self.terms[i] for i in found)
 
 
-def telling_terms(examples: list[list[str]], labels: np.ndarray, most: int) -> list[str]:
-    """Terms likelier in toxic examples, by how little chance explains it (G-test)."""
-    toxic = Counter(t for e, label in zip(examples, labels, strict=True) if label for t in e)
-    every = Counter(t for e in examples for t in e)
-    n, n_toxic = max(len(examples), 1), max(int(labels.sum()), 1)
+def telling_terms(counts: DataFrame, n: int, n_toxic: int) -> list[str]:
+    """Terms likelier in toxic examples than chance explains, most telling first.
 
-    def gain(term: str) -> float:
-        here, total = toxic[term], every[term]
-        if here * n <= total * n_toxic:
-            return 0.0
-        cells = ((here, total, n_toxic), (total - here, total, n - n_toxic),
-                 (n_toxic - here, n - total, n_toxic), (n - n_toxic - total + here, n - total, n - n_toxic))
-        return 2 * sum(o * np.log(o * n / (row * column)) for o, row, column in cells if o > 0)
-
-    gains = {t: g for t in toxic if (g := gain(t)) > 12}
-    return sorted(gains, key=lambda t: (-gains[t], t))[:most]
+    ``counts`` has, per ``term``, the examples with it (``total``) and the toxic
+    ones among them (``here``).  The more terms there are, the more a term has to
+    tell, so that about one at most is there by chance.
+    """
+    least = 2 * np.log(max(counts.count(), 1))
+    here, total = F.col("here"), F.col("total")
+    cells = ((here, total, n_toxic), (total - here, total, n - n_toxic),
+             (n_toxic - here, n - total, n_toxic), (n - n_toxic - total + here, n - total, n - n_toxic))
+    gain = 2 * sum(F.when(o > 0, o * F.log(o * n / (row * column))).otherwise(0.0) for o, row, column in cells)
+    found = counts.where(here * n > total * n_toxic).select("term", gain.alias("gain")).where(F.col("gain") > float(least))
+    return [r["term"] for r in found.orderBy(F.desc("gain"), "term").collect()]
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> NeighbourIndex:
@@ -159,21 +172,32 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     )
     examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "examples")
 
-    def extract(wanted: set[str] | None):
-        def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame({"toxic": batch["toxic"], "terms": [leveled(count_terms(t, wanted)) for t in batch["text"]]})
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                total, here = Counter(), Counter()
+                for text, toxic in zip(batch["text"][start : start + 500], batch["toxic"][start : start + 500], strict=True):
+                    terms = leveled(count_terms(text))
+                    total.update(terms)
+                    if toxic:
+                        here.update(terms)
+                yield pd.DataFrame({"term": list(total), "total": list(total.values()), "here": [here[t] for t in total]})
+
+    counts = stored(
+        examples.mapInPandas(count, "term string, total long, here long")
+        .groupBy("term").agg(F.sum("total").alias("total"), F.sum("here").alias("here")),
+        "term-counts",
+    )
+    n, n_toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    telling = telling_terms(counts, n, n_toxic)
+    known, wanted = set(telling), {t.rsplit(" ", 1)[0] for t in telling}
 
-        return terms
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "terms": [[t for t in leveled(count_terms(x, wanted)) if t in known] for x in batch["text"]]})
 
-    layout = "toxic int, terms array<string>"
-    frequent = (
-        examples.where("toxic = 1").mapInPandas(extract(None), layout).select(F.explode("terms").alias("term"))
-        .groupBy("term").count().where(F.col("count") >= MIN_TOXIC).orderBy(F.desc("count"), "term").limit(MAX_CANDIDATES).collect()
-    )
-    rows = examples.mapInPandas(extract({r["term"].rsplit(" ", 1)[0] for r in frequent}), layout).collect()
-    found, toxic = [r["terms"] for r in rows], np.array([r["toxic"] for r in rows], int)
-    return NeighbourIndex(telling_terms(found, toxic, MAX_TERMS), found, toxic)
+    rows = examples.mapInPandas(extract, "toxic int, terms array<string>").collect()
+    return NeighbourIndex(telling, [r["terms"] for r in rows], np.array([r["toxic"] for r in rows], int))
 
 
 def toxicity_scores(docs: DataFrame, index: NeighbourIndex, keep: list[str]) -> DataFrame:
