@@ -93,9 +93,10 @@ def test_personal_data_by_form_and_context(spark):
 
 def test_secrets(spark):
     # Made-up credentials; the long hex string alone is a digest, so only its form is reported.
-    rows = [(1, 'token = "abcdef123456XYZ"', ""), (2, "key zQ8xK2vLp0Rj7WmT4bYc9N here", ""), (3, "550e8400-e29b-41d4-a716-446655440000", ""), (4, None, "")]
+    rows = [(1, 'token = "abcdef123456XYZ"', ""), (2, "key zQ8xK2vLp0Rj7WmT4bYc9N here", ""), (3, "550e8400-e29b-41d4-a716-446655440000", ""), (4, None, ""),
+            (5, "key zQ8xK2vLp0Rj7W here", ""), (6, "key zQxKvLpRjWmTbYcNqHsD here", ""), (7, "key zQxKvLpRjWmTb here", ""), (8, "internationalization of telecommunications", "")]
     got = {r["doc_id"]: [(s["start"], s["kind"]) for s in r["spans"]] for r in secret_scan.secrets(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {1: [(0, 0)], 2: [(4, 3)], 3: [], 4: []}
+    assert got == {1: [(0, 0)], 2: [(4, 3)], 3: [], 4: [], 5: [(4, 3)], 6: [(4, 3)], 7: [(4, 3)], 8: []}
 
 
 def test_fair_pattern_deviates_by_less_than_one_block():

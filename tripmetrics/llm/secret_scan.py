@@ -24,9 +24,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Strings worth a token test: long, and not made of letters only.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: Strings worth a token test: letters and digits, or letters without a break.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|[A-Za-z]+\Z")
 #: Digests by their usual lengths (MD5, SHA-1, SHA-224 to SHA-512) and UUIDs.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -34,6 +34,9 @@ KNOWN = re.compile(
     re.IGNORECASE,
 )
 MAX_CHARS_PER_TOKEN = 2.2
+#: Shorter strings than ``LONG`` vary more, so ordinary words come closer to random ones:
+#: this limit takes 1 of 27,000 long words of prose for a secret, 2.2 would take 3,000.
+LONG, MAX_CHARS_PER_TOKEN_SHORT = 20, 1.6
 #: How vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -54,13 +57,17 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, known: list[tuple[int, int, int]], encode, limit: float) -> list[tuple[int, int, int]]:
-    """Strings outside ``known`` spans with fewer than ``limit`` characters per token."""
+    """Strings outside ``known`` spans with fewer than ``limit`` characters per token.
+
+    Short strings have a limit of their own, if that is lower.
+    """
     found = []
     for m in CANDIDATE.finditer(text):
         value = m[0]
         if not MIXED.match(value) or KNOWN.fullmatch(value) or any(s < m.end() and m.start() < e for s, _, e in known):
             continue
-        if len(value) < limit * len(encode(value)):
+        most = limit if len(value) >= LONG else min(limit, MAX_CHARS_PER_TOKEN_SHORT)
+        if len(value) < most * len(encode(value)):
             found.append((m.start(), 3, m.end()))
     return found
 
