@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.llm import decontamination, embedding_links, mixing, passage_repeats, personal_data, secret_scan, sharding, shingle_join, toxicity_votes
+from tripmetrics.llm import decontamination, embedding_links, mixing, passage_repeats, personal_data, piece_tokens, secret_scan, sharding, shingle_join, toxicity_votes
 
 SHARDS = 24
 
@@ -110,3 +110,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that earlier ones hold."""
     found = passage_repeats.without_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, which, and what they decode to."""
+    encoded = piece_tokens.encoded_documents(read_table(spark, tables_dir, "documents"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
