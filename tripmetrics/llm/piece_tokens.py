@@ -59,7 +59,8 @@ class PieceEncoder:
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
         self.known_words: dict[str, tuple[int, ...]] = {}
-        self.known_pairs: dict[tuple[str, str], bool] = {}
+        self.known_pairs: dict[str, dict[str, bool]] = {}
+        self.pairs = 0
         self.known_ends: dict[str, tuple[list, list] | None] = {}
 
     def merge(self, text: str) -> tuple[list[str], list[tuple[str, float]], list[tuple[str, float]]]:
@@ -114,48 +115,52 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text that has its spaces marked."""
-        if len(self.known_pairs) > REMEMBERED:
-            self.known_pairs.clear()
-        ids, pairs, longest = self.ids, self.known_pairs, [1] * len(text)
+        if self.pairs > REMEMBERED:
+            self.known_pairs, self.pairs = {}, 0
+        longest, known_pairs = [1] * len(text), self.known_pairs
         for last, length in self.pieces.iter(text):
             if length > longest[last - length + 1]:
                 longest[last - length + 1] = length
-        failed = bytearray(len(text) // 8 + 1)
+        failed = None  # a bit for each place that led nowhere
         found: list[str] = []
-        at, length = 0, longest[0] if text else 0
-        while at < len(text):
-            before = found[-1] if found else ""
+        at, end, before, length = 0, len(text), "", longest[0] if text else 0
+        while at < end:
+            known = known_pairs.get(before)
+            if known is None:
+                known = known_pairs[before] = {}
             while length:
-                end, piece = at + length, text[at : at + length]
-                if (length == 1 or piece in ids) and not failed[end >> 3] >> (end & 7) & 1:
-                    fitting = pairs.get((before, piece))
-                    if fitting is None:
-                        fitting = pairs[before, piece] = self.fits(before, piece)
-                    if fitting:
-                        break
+                piece = text[at : at + length]
+                fitting = known.get(piece)
+                if fitting is None:
+                    fitting = known[piece] = (length == 1 or piece in self.ids) and self.fits(before, piece)
+                    self.pairs += 1
+                if fitting and not (failed and failed[at + length >> 3] >> (at + length & 7) & 1):
+                    break
                 length -= 1
             if length:
                 found.append(piece)
-                at, length = end, longest[end] if end < len(text) else 0
+                at, before = at + length, piece
+                length = longest[at] if at < end else 0
             else:
+                failed = failed or bytearray(end // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
-                last = len(found.pop())
-                at, length = at - last, last - 1
+                length = len(found.pop())
+                at, before = at - length, found[-1] if found else ""
+                length -= 1
         return found
 
     def _word(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.split(word):
-            known = self.ids.get(piece)
-            if known is not None:
-                ids.append(known)
-            else:
-                ids.extend([self.of_byte[b] for b in piece.encode()] if self.has_bytes else [self.model.unk_id()])
+        pieces = self.split(word)
+        try:
+            ids = tuple([self.ids[piece] for piece in pieces])
+        except KeyError:  # characters that the vocabulary lacks
+            spelled = lambda piece: [self.of_byte[b] for b in piece.encode()] if self.has_bytes else [self.model.unk_id()]
+            ids = tuple(chain.from_iterable([self.ids[piece]] if piece in self.ids else spelled(piece) for piece in pieces))
         if len(word) <= LONG_WORD:
             if len(self.known_words) > REMEMBERED:
                 self.known_words.clear()
-            self.known_words[word] = tuple(ids)
-        return tuple(ids)
+            self.known_words[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text's pieces and the end id; NULL is an empty text."""
