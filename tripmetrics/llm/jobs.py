@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.llm import decontamination, embedding_links, filter_audit, mixing, passage_repeats, personal_data, piece_tokens, secret_scan, sharding, shingle_join, toxicity_votes
+from tripmetrics.llm import collocations, decontamination, embedding_links, filter_audit, mixing, passage_repeats, personal_data, piece_tokens, secret_scan, sharding, shingle_join, toxicity_votes
 
 SHARDS = 24
 
@@ -124,3 +124,8 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each quality filter removes, in every order of the filters."""
     return filter_audit.filter_audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together best."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
