@@ -218,3 +218,23 @@ def test_inline_answers_and_repeated_passages(spark, monkeypatch, part):
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in components.connected_components(links).collect()} == {1}
+
+
+def test_a_large_group_of_near_copies_is_one_component(spark):
+    # Made-up texts: versions of one document, each with changes of its own, among others that share a passage.
+    pick = random.Random(9)
+    base, rows = [f"b{i}" for i in range(120)], []
+    for i in range(300):
+        text = list(base)
+        for _ in range(pick.choice([0, 1, 2, 3])):
+            text[pick.randrange(len(text))] = f"x{i}"
+        rows.append((i, " ".join(text if i % 3 else base[:25] + [f"y{i}-{k}" for k in range(pick.choice([40, 95]))]), ""))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t, _ in rows)]
+    group = list(range(300))
+    for _ in range(4):
+        for a in range(300):
+            for b in range(300):
+                if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == dict(enumerate(group))

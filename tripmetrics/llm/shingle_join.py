@@ -9,9 +9,10 @@ compared.  Sizes and a short digest of each set then rule out pairs that cannot
 be similar; the rest are compared on their whole sets.
 
 Groups are found before pairs: of the documents that share a prefix shingle,
-each is first compared with the smallest id.  Only documents that are still in
-different groups after that are compared with each other, so a group of a
-thousand copies costs a thousand comparisons, not a million.
+each is first compared with one that stands for all, and again with another one while that
+joins groups.  Only documents that are still in different groups after that are
+compared with each other, so a group of a thousand copies costs a few thousand
+comparisons, not a million.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.components import connected_components
@@ -40,6 +41,8 @@ BUCKETS = 256
 ENTRIES_PER_BUCKET = 2_000_000
 #: Longs of the digest that tells how far two sets are apart at least.
 DIGEST = tuple(f"odd{i}" for i in range(16))
+#: Longs of a shorter digest, folded from that one, that goes along with prefix shingles.
+SHORT = tuple(f"short{i}" for i in range(8))
 #: Documents whose sizes differ by more than one class are never similar: classes
 #: are a little wider than 100 / PERCENT, so rounding cannot part a fitting pair.
 SIZE_CLASS = 1.01 * 100 / PERCENT
@@ -111,7 +114,7 @@ def prefix(shingles: np.ndarray, sketch: np.ndarray, frequent: float) -> tuple[n
 
 
 def _shared_lists(prefixes: DataFrame, total: int) -> DataFrame:
-    """Prefix shingles that several documents have: (shingle, id, lowest id).
+    """Prefix shingles that several documents have: (shingle, id).
 
     ``prefixes`` has an ``id`` and its packed shingles; ``total`` is the corpus's number of shingles.
     """
@@ -126,12 +129,19 @@ def _shared_lists(prefixes: DataFrame, total: int) -> DataFrame:
     def lists(group: pd.DataFrame) -> pd.DataFrame:
         hashes, owners, _ = unpacked(group)
         first = np.r_[True, hashes[1:] != hashes[:-1]]
-        start = np.flatnonzero(first)[np.cumsum(first) - 1]
         several = np.r_[~first[1:], False] | ~first
-        return pd.DataFrame({"shingle": hashes[several].view(np.int64), "id": owners[several], "lowest": owners[start][several]})
+        return pd.DataFrame({"shingle": hashes[several].view(np.int64), "id": owners[several]})
 
     packs = prefixes.select("id", "prefix").mapInPandas(pack, PACKED)
-    return packs.groupBy("bucket").applyInPandas(lists, "shingle long, id long, lowest long")
+    return packs.groupBy("bucket").applyInPandas(lists, "shingle long, id long")
+
+
+def _fits(digests: tuple[str, ...]) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar, by their sizes and digests."""
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in digests), F.lit(0))
+    # Similar sets differ in at most this share of the sum of their sizes.
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -202,45 +212,48 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def plausible(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b, shared) that share enough of their prefixes and whose sizes and digests fit."""
         a, b = (size.select(*[F.col(old).alias(f"{old}_{c}") for old in size.columns]).withColumnRenamed(f"id_{c}", c) for c in "ab")
-        fits = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (F.col("shared") >= F.least("matches_a", "matches_b"))
-        apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in DIGEST), F.lit(0))
-        # Similar sets differ in at most this share of the sum of their sizes.
-        near = (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
-        return pairs.join(a, "a").join(b, "b").where(fits & near).select("a", "b")
-
-    with_lowest = stored(
-        plausible(members.where("id != lowest").groupBy(F.col("lowest").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))),
-        "first-pairs",
-    )
-    links = stored(_similar(with_lowest, named).union(copies), "first-links")
-    groups = connected_components(links)
-    # Documents that share a shingle but are not in one group yet.
-    grouped = members.select("shingle", "id").join(groups, "id", "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("component")
-    )
-    apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    size_class = F.floor(F.log("n") / math.log(SIZE_CLASS)).alias("size_class")
-    open_lists = stored(grouped.join(apart.select("shingle"), "shingle").join(size.select("id", size_class), "id"), "open-lists")
-    a, b = (open_lists.select("shingle", "size_class", F.col("id").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    b = b.withColumn("size_class", F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1)))
-    across = a.join(b, ["shingle", "size_class"]).where("of_a < of_b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared")
-    )
-    later = stored(plausible(across).join(with_lowest, ["a", "b"], "left_anti"), "later-pairs")
-    more = stored(_similar(later, named), "more-links")
-    if more.limit(1).count():
-        # Groups are joined as wholes: only links between groups are followed again.
-        of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}"))
-        between = more.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
-            F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")
-        )
-        merged = connected_components(between).select(F.col("id").alias("joined"), F.col("component").alias("into"))
-        groups = (
-            groups.select("id", F.col("component").alias("joined"))
-            .union(more.select("a", "a").union(more.select("b", "b")).distinct().join(groups, F.col("a") == F.col("id"), "left_anti"))
-            .join(merged, "joined", "left")
-            .select("id", F.coalesce("into", "joined").alias("component"))
+        enough = F.col("shared") >= F.least("matches_a", "matches_b")
+        return pairs.join(a, "a").join(b, "b").where(enough & _fits(DIGEST)).select("a", "b")
+
+    def ordered(rows: DataFrame, one: str, other: str) -> DataFrame:
+        """Each pair once, smaller id first, with the number of prefix shingles that it shares."""
+        return rows.groupBy(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+
+    links, compared, groups = copies, None, None
+    while True:
+        if groups is None:
+            grouped = members.withColumn("component", F.col("id"))
+        else:
+            grouped = members.join(groups, "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
+        # Documents that share a shingle but are not in one group yet: one of the first group stands for it.
+        lists = grouped.groupBy("shingle").agg(F.min(F.struct("component", "id")).alias("first"), F.max("component").alias("last")).where(
+            "first.component < last"
         )
+        beside = grouped.join(lists.select("shingle", F.col("first.component").alias("in"), F.col("first.id").alias("first")), "shingle").where("component != in")
+        pairs = plausible(ordered(beside, "id", "first"))
+        new = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs-with-first")
+        if compared is not None and not new.limit(1).count():
+            break
+        found = stored(_similar(new, named), "links")
+        compared = new if compared is None else compared.union(new)
+        more = found.limit(1).count()
+        if more or groups is None:
+            links = links.union(found)
+            groups = connected_components(links)
+        if not more:
+            break
+    # All others across groups, from the smaller set to sets of its size class and the next.
+    size_class = F.floor(F.log("n") / math.log(SIZE_CLASS)).alias("size_class")
+    folded = [F.col(c).bitwiseXOR(F.col(d)).alias(s) for s, c, d in zip(SHORT, DIGEST, DIGEST[len(SHORT) :], strict=False)]
+    open_lists = stored(grouped.join(lists.select("shingle"), "shingle").join(size.select("id", "n", size_class, *folded), "id"), "open-lists")
+    a, b = (open_lists.select("shingle", "size_class", *[F.col(old).alias(f"{old}_{c}") for old in ("id", "component", "n", *SHORT)]) for c in "ab")
+    a = a.withColumn("size_class", F.explode(F.array("size_class", F.col("size_class") + 1)))
+    upwards = (F.struct("n_a", "id_a") < F.struct("n_b", "id_b")) & (F.col("component_a") != F.col("component_b"))
+    across = a.join(b, ["shingle", "size_class"]).where(upwards & _fits(SHORT))
+    later = stored(plausible(ordered(across, "id_a", "id_b")).join(compared, ["a", "b"], "left_anti"), "later-pairs")
+    more_links = stored(_similar(later, named), "more-links")
+    if more_links.limit(1).count():
+        groups = connected_components(links.union(more_links))
     return sizes.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
