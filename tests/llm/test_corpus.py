@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -99,21 +100,30 @@ def test_secrets(spark):
     assert got == {1: [(0, 0)], 2: [(4, 3)], 3: [], 4: [], 5: [(4, 3)], 6: [(4, 3)], 7: [(4, 3)], 8: []}
 
 
-def test_fair_pattern_deviates_by_less_than_one_block():
+def test_fair_order_deviates_by_less_than_one_block():
     for shares in ({0: 5, 1: 3, 2: 2}, {0: 1}, {0: 97, 1: 1, 2: 1, 3: 1}, {i: i + 1 for i in range(12)}):
-        pattern, period = mixing.fair_pattern(shares), sum(shares.values())
+        period = sum(shares.values())
         held = dict.fromkeys(shares, 0)
-        for at, s in enumerate(pattern, 1):
+        for at, s in enumerate(islice(mixing.fair_order(shares), period), 1):
             held[s] += 1
             assert all(abs(held[k] - at * q / period) < 1 for k, q in shares.items())
         assert held == shares
 
 
+def test_uneven_weights_are_kept_for_many_blocks():
+    weights = {0: 0.6, 1: 0.3, 2: 0.0707, 3: 0.02, 4: 0.009, 5: 0.0002, 6: 0.0001}
+    places = mixing.place_blocks({s: 20_000 for s in weights}, weights)
+    for n in (1, 10, 999, 10_000, 20_000):
+        assert all(abs(sum(p < n for p in places[s]) - n * w) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_mix_places_every_document_once(docs):
     got = mixing.mixed_order(docs, sharding.text_size("text"), block_bytes=200).collect()
     assert sorted(r["doc_id"] for r in got) == [r[0] for r in made_up_texts()]
     assert len({(r["place"], r["within"]) for r in got}) == len(got)
-    assert len({r["source"] for r in got for _ in [r["place"]]}) == len({r[2] for r in made_up_texts()})
+    for source in {r["source"] for r in got}:
+        blocks = {(r["block"], r["place"]) for r in got if r["source"] == source}
+        assert [b for b, _ in sorted(blocks, key=lambda x: x[1])] == sorted({b for b, _ in blocks})
 
 
 @pytest.mark.parametrize("most", [3, 2])
@@ -215,6 +225,16 @@ def test_inline_answers_and_repeated_passages(spark, monkeypatch, part):
     assert got == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: 4, 7: None, 8: 7, 9: 7}
 
 
+def test_no_message_is_lost(spark):
+    # Made-up chat turns, several at one time, some without a time, one sent twice.
+    rows = [("a", 5, "First"), ("a", 5, "Second"), ("a", 5, "Second"), ("a", None, "Late\n> Second"), (None, 1, "Elsewhere"), ("a", 9, "Well\n> First"), ("a", None, None)]
+    got = quoted_threads.conversations(spark.createDataFrame(rows, "c string, t long, x string"), "c", "t", "x").collect()
+    assert sorted((r["channel"] or "", r["place"], r["sent"], r["text"], r["reply_to_place"], r["conversation_place"]) for r in got) == [
+        ("", 0, 1, "Elsewhere", None, 0), ("a", 0, 5, "First", None, 0), ("a", 1, 5, "Second", None, 1), ("a", 2, 5, "Second", None, 2),
+        ("a", 3, 9, "Well", 0, 0), ("a", 4, None, "", None, 4), ("a", 5, None, "Late", 2, 2),
+    ]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in components.connected_components(links).collect()} == {1}

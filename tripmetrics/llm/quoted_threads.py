@@ -17,7 +17,7 @@ from tripmetrics.llm.spans import bound
 from tripmetrics.llm.storage import checkpointed, stored
 
 QUOTE_MARKS = r"^(?:[\x20\t]*>)+"
-#: Messages numbered together; a channel may hold any number of them.
+#: Messages of a channel that are searched together; it may hold any number of them.
 PART = 10_000
 
 
@@ -75,14 +75,15 @@ def _pieces(passages: Column) -> Column:
 def _latest_sources(own: DataFrame, quoted: DataFrame) -> DataFrame:
     """``quoted`` with ``source``: the latest message before it that said the same.
 
-    Each stretch of time is searched by itself; what was said last before it is
+    Each stretch of messages is searched by itself; what was said last before it is
     brought in from the earlier ones, so a passage may be said any number of times.
     """
-    said = quoted.withColumn("source", F.lit(None).cast("long")).unionByName(
-        own.withColumn("source", F.col("sent")), allowMissingColumns=True
-    ).withColumn("part", F.floor(F.col("sent") / PART))
-    # At equal times quotes come first, so that no message is its own source.
-    within = Window.partitionBy("channel", "said", "part").orderBy("sent", F.col("source").asc_nulls_first())
+    message = F.struct("at", "sent")
+    said = quoted.withColumn("source", F.lit(None).cast("struct<at: bigint, sent: bigint>")).unionByName(
+        own.withColumn("source", message), allowMissingColumns=True
+    ).withColumn("part", F.floor(F.col("at") / PART))
+    # Quotes come before what the same message says, so that none is its own source.
+    within = Window.partitionBy("channel", "said", "part").orderBy("at", F.col("source").asc_nulls_first())
     earlier = Window.partitionBy("channel", "said").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = (
         said.groupBy("channel", "said", "part").agg(F.max("source").alias("last"))
@@ -100,54 +101,58 @@ def conversations(messages: DataFrame, channel: str, sent: str, text: str) -> Da
     """Replies in order, without quotes.
 
     ``channel`` bounds where quotes are looked up, ``sent`` (long) orders its
-    messages.  Returns per message ``channel``, ``sent``, ``reply_to``
-    (``sent`` of the message quoted at the lowest level; NULL if it quotes none
-    that was sent before), ``conversation`` (``sent`` of its first message),
-    ``depth``, ``place`` in the channel, and ``text`` without quotes.  A passage
-    said several times belongs to the latest message before the reply that said
-    it; whole passages count before paragraphs and lines, and long ones before short.  Repeated
-    rows and rows of equal time are one message, the first by its text; rows
-    without a time are left out, as they have no order.
+    messages; at equal times they are ordered by their text, and those without
+    a time come last.  Returns per message ``channel``, ``sent``, ``place`` in the channel from 0,
+    ``depth``, ``text`` without quotes, and two other messages by time and place: ``reply_to`` and
+    ``reply_to_place`` are the message quoted at the lowest level (NULL if it quotes none
+    before it), ``conversation`` and ``conversation_place`` the first message that replies lead to.
+    A passage said several times belongs to the latest message before the reply that said
+    it; whole passages count before paragraphs and lines, and long ones before short.
+    Repeated rows are messages of their own.
     """
+    columns = [F.col(channel).alias("channel"), F.col(sent).cast("long").alias("sent"), F.coalesce(text, F.lit("")).alias("body")]
+    by_time = [F.col("channel"), F.col("sent").asc_nulls_last(), F.col("body")]
+    parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Partitions follow each other in time, so rows are numbered without one task for a channel.
+    sorted_parts = stored(messages.select(*columns).repartitionByRange(parts, *by_time).withColumn("part", F.spark_partition_id()), "sorted-messages")
+    untimed = sorted_parts.withColumns({"untimed": F.col("sent").isNull(), "one": F.lit(1)})
     spoken = stored(
-        messages.select(F.col(channel).alias("channel"), F.col(sent).cast("long").alias("sent"), F.col(text).alias("body"))
-        .where("sent is not null")
-        .groupBy("channel", "sent").agg(F.min("body").alias("body"))
-        .select("channel", "sent", passages(F.col("body")).alias("passages")),
+        running_totals(untimed, ["channel"], "part", ["untimed", "sent", "body"], "one")
+        .select("channel", F.col("rows_before").alias("at"), "sent", passages(F.col("body")).alias("passages")),
         "messages",
     )
     own = F.filter("passages", lambda p: p["level"] == 0)
     quotes = F.filter("passages", lambda p: p["level"] > 0)
     whole = F.array_join(F.transform(own, lambda p: p["words"]), "\n")
-    said_by = lambda passages: spoken.select("channel", "sent", F.inline(_pieces(passages))).where("words != ''").withColumn("said", _said(F.col("words")))
+    said_by = lambda passages: spoken.select("channel", "at", "sent", F.inline(_pieces(passages))).where("words != ''").withColumn("said", _said(F.col("words")))
     whole_text = F.array(F.struct(F.lit(0).alias("level"), whole.alias("words")))
-    sources = said_by(F.concat(own, whole_text)).select("channel", "sent", "said").distinct()
-    quoted = said_by(quotes).select("channel", "sent", "said", "level", "grain", F.length("words").alias("length"))
+    sources = said_by(F.concat(own, whole_text)).select("channel", "at", "sent", "said").distinct()
+    quoted = said_by(quotes).select("channel", "at", "said", "level", "grain", F.length("words").alias("length"))
+    latest = F.struct("level", "grain", (-F.col("length")).alias("longest"), (-F.col("source.at")).alias("latest"), F.col("source.sent").alias("sent"))
     replies = (
         _latest_sources(sources, quoted).where("source is not null")
-        .groupBy("channel", "sent")
-        .agg(F.min(F.struct("level", "grain", (-F.col("length")).alias("longest"), (-F.col("source")).alias("latest"))).alias("best"))
-        .select("channel", "sent", (-F.col("best.latest")).alias("reply_to"))
+        .groupBy("channel", "at").agg(F.min(latest).alias("best"))
+        .select("channel", "at", (-F.col("best.latest")).alias("reply_to_place"), F.col("best.sent").alias("reply_to"))
     )
+    replied = F.col("reply_to_place").isNotNull()
     linked = checkpointed(
-        _match(spoken.select("channel", "sent"), replies, "sent", ["reply_to"])
-        .withColumns({"top": F.coalesce("reply_to", "sent"), "depth": F.col("reply_to").isNotNull().cast("int")})
+        _match(spoken.select("channel", "at", "sent"), replies, "at", ["reply_to_place", "reply_to"]).withColumns({
+            "top": F.coalesce("reply_to_place", "at"), "conversation": F.when(replied, F.col("reply_to")).otherwise(F.col("sent")), "depth": replied.cast("int"),
+        })
     )
     # Each round doubles how far up a message has looked.
-    while linked.where("top != sent and depth > 0").limit(1).count():
-        above = linked.select("channel", F.col("sent").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+    while linked.where("top != at and depth > 0").limit(1).count():
+        above = linked.select("channel", F.col("at").alias("top"), F.col("top").alias("next"), F.col("conversation").alias("first"), F.col("depth").alias("more"))
         further = checkpointed(
-            _match(linked, above, "top", ["next", "more"]).select("channel", "sent", "reply_to", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more")
+            _match(linked, above, "top", ["next", "first", "more"])
+            .select("channel", "at", "sent", "reply_to_place", "reply_to", F.col("next").alias("top"), F.col("first").alias("conversation"), (F.col("depth") + F.col("more")).alias("depth"), "more")
         )
         linked = further.drop("more")
         if not further.where("more > 0").limit(1).count():
             break
-    placed = running_totals(
-        linked.withColumns({"_part": F.floor(F.col("sent") / PART), "_one": F.lit(1)}), ["channel"], "_part", ["sent"], "_one"
-    )
-    texts = spoken.select("channel", "sent", whole.alias("text"))
-    return _match(placed, texts, "sent", ["text"]).select(
-        "channel", "sent", "reply_to", F.col("top").alias("conversation"), "depth", F.col("rows_before").alias("place"), "text"
+    texts = spoken.select("channel", "at", whole.alias("text"))
+    return _match(linked, texts, "at", ["text"]).select(
+        "channel", "sent", F.col("at").alias("place"), "reply_to", "reply_to_place", "conversation", F.col("top").alias("conversation_place"), "depth", "text"
     )
 
 
