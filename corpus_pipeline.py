@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a table, which is
 written before the next stage reads it, so a lost executor or a restart costs
-one stage at most.  All stages but the last keep the columns of ``documents``.
+one stage at most.  All stages but the last keep the columns of ``documents``,
+whatever further ones it has.  NULL and empty texts are scored, mixed and sharded like
+others, but are no copies and hold no benchmark text; repeated rows stay as they are.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents whose nearest labelled examples are not toxic."""
     labels = jobs.read_table(spark, tables_dir, "labels").where(~jobs.held_out())
     index = toxicity_votes.learn(docs, labels)
-    return toxicity_votes.toxicity_scores(docs, index, docs.columns).where(F.col("score") < jobs.TOXIC).select(docs.columns)
+    # Numbered, so that no column of the documents is mistaken for a score.
+    numbered = [f"column{i}" for i in range(len(docs.columns))]
+    rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, numbered, strict=True)], "text")
+    return toxicity_votes.toxicity_scores(rows, index, numbered).where(F.col("score") < jobs.TOXIC).select(numbered).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,10 +43,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, in an order that keeps to the sources' target weights."""
-    order = mixing.mixed_order(docs, sharding.text_size("text")).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min(F.struct("place", "within")).alias("_at")
-    )
-    return docs.join(order, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("_at", "doc_id").select(docs.columns)
+    order = mixing.mixed_order(docs, sharding.text_size("text")).groupBy("doc_id").agg(F.min(F.struct("place", "within")).alias("at"))
+    whole = docs.select(F.struct("*").alias("document"))
+    return whole.join(order, F.col("document.doc_id").eqNullSafe(F.col("doc_id"))).orderBy("at", "doc_id").select("document.*")
 
 
 def stored_order() -> Column:
