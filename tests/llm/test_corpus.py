@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripmetrics.llm import (
     components, decontamination, embedding_links, mixing, passage_repeats, personal_data, quoted_threads,
     secret_scan, sharding, shingle_join, toxicity_votes,
@@ -57,9 +59,10 @@ def test_near_documents_match_brute_force(docs):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("crowd", [20_000, 2])
-def test_repeated_passages_match_brute_force(docs, monkeypatch, crowd):
+@pytest.mark.parametrize(("crowd", "letters"), [(20_000, 500_000), (2, 500_000), (2, 25)])
+def test_repeated_passages_match_brute_force(docs, monkeypatch, crowd, letters):
     monkeypatch.setattr(passage_repeats, "CROWD", crowd)
+    monkeypatch.setattr(passage_repeats, "LETTERS", letters)
     texts = {i: (t or "").split() for i, t, _ in made_up_texts()}
     first: dict[tuple, int] = {}
     for i, w in texts.items():
@@ -92,6 +95,30 @@ def test_personal_data_by_form_and_context(spark):
     assert [tuple(s) for s in got[8]["spans"]] == [(3, 7, 15)]
 
 
+def test_personal_data_by_form_equals_plain_python(spark):
+    # Made-up addresses and numbers, some badly formed, in long and short texts.
+    pick = random.Random(8)
+    some = ["a.b@mail.example", "x@y", "10.0.0.1", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-1234", "+12", "é", "word", "a@b.c@d.e", "\n"]
+    texts = [pick.choice(["", " ", "é "]).join(pick.choice(some) for _ in range(n)) for n in (0, 1, 2, 5, 30, 300, 700) for _ in range(6)]
+
+    def luhn(digits):
+        return sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(digits))) % 10 == 0
+
+    def expected(text):
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        rules = [
+            (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+            (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+            (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+            (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+        ]
+        return [(kind, *m.span()) for kind, (pattern, fits) in enumerate(rules) for m in re.finditer(pattern, text) if fits(m)]
+
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["seeds"]] for r in found} == {i: expected(t) for i, t in enumerate(texts)}
+    assert all(set(r["seeds"]) <= set(r["spans"]) for r in found)
+
+
 def test_secrets(spark):
     # Made-up credentials; the long hex string alone is a digest, so only its form is reported.
     rows = [(1, 'token = "abcdef123456XYZ"', ""), (2, "key zQ8xK2vLp0Rj7WmT4bYc9N here", ""), (3, "550e8400-e29b-41d4-a716-446655440000", ""), (4, None, ""),
@@ -258,3 +285,18 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
                     group[a] = group[b] = min(group[a], group[b])
     got = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == dict(enumerate(group))
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, tmp_path):
+    # Made-up texts: one in five holds an insult, some are copies, one is a benchmark passage.
+    pick = random.Random(6)
+    item = " ".join(f"q{i}" for i in range(20))
+    text = lambda i: item if i == 7 else " ".join([pick.choice("abcdefghij") * pick.randint(1, 4) for _ in range(30)] + ["fool"] * (2 * (i % 5 == 0)))
+    rows = [(i, text(i), f"s{i % 3}", 0.5, "x", "y", i, i) for i in range(120)]
+    rows += [(200 + i, rows[i][1], "s0", 0.1, None, None, None, None) for i in (1, 2, 3)] + [(300, None, None, 0.1, "", "", 0, 0)]
+    names = "doc_id long, text string, source string, score double, evidence string, _text string, _id long, _at long"
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = sorted(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert got == [*[i for i in range(120) if i % 5 and i != 7], 300]

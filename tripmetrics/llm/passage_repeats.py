@@ -32,6 +32,8 @@ CROWD = 20_000
 #: Ids of copied texts are sent to all tasks up to this many (40 MB).
 MAX_BROADCAST_IDS = 5_000_000
 ALL_WORDS = (1 << 31) - 1
+#: So many different words are written as one character each; more are written as two.
+LETTERS = 500_000
 
 STRETCHES = "bucket int, part int, crowded boolean, id long, start int, words string"
 FOUND = "id long, start int, end int, run string"
@@ -95,6 +97,16 @@ def _stretches(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInPandas(cut, STRETCHES)
 
 
+def spelled(words: np.ndarray) -> tuple[str, int]:
+    """A text with each word written by as many characters (the number returned), equal words alike."""
+    codes = pd.factorize(words)[0].astype(np.uint32)
+    width = 1 if not len(codes) or codes.max() < LETTERS else 2
+    if width == 2:  # first and second characters differ, so that no match starts within a word
+        codes = np.stack([codes // LETTERS, codes % LETTERS + LETTERS], axis=1).ravel().astype(np.uint32)
+    codes[codes >= 0xD800] += 0x800  # surrogates are no characters
+    return codes.tobytes().decode("utf-32-le"), width
+
+
 def locate(group: pd.DataFrame) -> pd.DataFrame:
     """Occurrences in a shard's stretches that a smaller id has too.
 
@@ -105,24 +117,22 @@ def locate(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values(["id", "start"], kind="stable")
     ids, starts = group["id"].tolist(), group["start"].tolist()
     split = [w.split(" ") for w in group["words"]]
-    codes = pd.factorize(np.array([w for s in split for w in s], object))[0].astype(np.uint32)
-    codes[codes >= 0xD800] += 0x800  # each word becomes one character, and surrogates are none
-    coded = codes.tobytes().decode("utf-32-le")
-    texts, at = [], 0
+    coded, width = spelled(np.array([w for s in split for w in s], object))
+    texts, at, run_length = [], 0, PASSAGE_WORDS * width
     for s in split:
-        texts.append(coded[at : at + len(s)])
-        at += len(s)
+        texts.append(coded[at : at + len(s) * width])
+        at += len(s) * width
     first: dict[str, int] = {}
     recurring: set[str] = set()
     for i, text in zip(ids, texts, strict=True):
-        for k in range(len(text) - PASSAGE_WORDS + 1):
-            run = text[k : k + PASSAGE_WORDS]
+        for k in range(0, len(text) - run_length + 1, width):
+            run = text[k : k + run_length]
             if first.setdefault(run, i) != i:
                 recurring.add(run)
     rows = []
     for i, start, text, words, crowded in zip(ids, starts, texts, split, group["crowded"], strict=True):
-        for k in range(len(text) - PASSAGE_WORDS + 1) if crowded else ():
-            run = text[k : k + PASSAGE_WORDS]
+        for k in range(len(words) - PASSAGE_WORDS + 1) if crowded else ():
+            run = text[k * width : k * width + run_length]
             if first[run] == i:
                 rows.append((i, start + k, start + k + PASSAGE_WORDS, " ".join(words[k : k + PASSAGE_WORDS])))
     automaton = ahocorasick.Automaton()
@@ -131,7 +141,8 @@ def locate(group: pd.DataFrame) -> pd.DataFrame:
     automaton.make_automaton()
     for i, start, text in zip(ids, starts, texts, strict=True) if recurring else ():
         begin = end = -1
-        for last, owner in automaton.iter(text):
+        for last_character, owner in automaton.iter(text):
+            last = last_character // width
             if owner < i:
                 if last - PASSAGE_WORDS + 1 > end:
                     if end > 0:

@@ -10,10 +10,10 @@ away.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.spans import match_spans
+from tripmetrics.llm.spans import around, match_spans, text_pieces
 from tripmetrics.llm.storage import checkpointed, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,6 +31,8 @@ PATTERNS = {
 #: A word that holds a digit or an at sign and is long enough to name someone.
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 MIN_IDENTIFIER = 6
+#: Characters before and after a span that are looked at.
+CONTEXT = 40
 
 ROUNDS = 3
 MIN_SUPPORT = 5
@@ -70,14 +72,24 @@ def seed_spans(text: Column) -> Column:
     return F.concat(*[of_kind(n, kind) for n, kind in enumerate(KINDS)])
 
 
-def _contexts(text: Column, start: Column, end: Column) -> Column:
+def _contexts(pieces: Column, start: Column, end: Column) -> Column:
     """The words before and after a span, each with its side, as patterns."""
     word = r"[\p{L}\p{N}_]+"
-    before = F.regexp_extract(F.substr(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40))), rf"({word}\W*)$", 1)
-    after = F.regexp_extract(F.substr(text, end + 1, F.lit(40)), rf"^(\W*{word})", 1)
+    before = F.regexp_extract(F.right(around(pieces, start)[0], F.lit(CONTEXT)), rf"({word}\W*)$", 1)
+    after = F.regexp_extract(F.left(around(pieces, end)[1], F.lit(CONTEXT)), rf"^(\W*{word})", 1)
     return F.array(F.concat(F.lit("<"), F.lower(before)), F.concat(F.lit(">"), F.lower(after)))
 
 
+def _apart_from_seeds(rows: DataFrame) -> DataFrame:
+    """Identifiers without those that overlap a seed (a row with a ``kind``) of the same text."""
+    by_start = Window.partitionBy("row").orderBy("start")
+    seed = lambda place: F.when(F.col("kind").isNotNull(), F.col(place))
+    before = F.max(seed("end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(seed("start")).over(by_start.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.coalesce("before", F.lit(0)) <= F.col("start")) & (F.coalesce("after", F.col("end")) >= F.col("end"))
+    return rows.withColumn("before", before).withColumn("after", after).where(F.col("kind").isNotNull() | apart).drop("before", "after")
+
+
 def _trusted_patterns(seen: DataFrame) -> DataFrame:
     """Patterns that surround personal data of one kind almost only.
 
@@ -109,40 +121,37 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Returns ``doc_id``, ``seeds`` (found by form) and ``spans`` (those and the
     ones found by context), arrays of (kind number, start, end) in that order.
     Kinds are numbered as in ``KINDS``; positions count code points.  NULL is
-    an empty text; repeated rows are returned as often as they come.
+    an empty text; repeated rows are returned as often as they come, and rows that
+    share an id are judged each by its own text.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(doc_id).alias("doc_id"), body.alias("body"), seed_spans(F.col(text)).alias("seeds"))
-    others = F.filter(
-        match_spans(F.col("body"), IDENTIFIER),
-        lambda s: (F.length(s["match"]) >= MIN_IDENTIFIER)
-        & ~F.exists("seeds", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
-    )
+    others = F.filter(match_spans(F.col("body"), IDENTIFIER), lambda s: F.length(s["match"]) >= MIN_IDENTIFIER)
     place = lambda s, kind: F.struct(
         kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lower(s["match"]).alias("match"),
-        _contexts(F.col("body"), s["start"], s["end"]).alias("patterns"),
+        _contexts(F.col("pieces"), s["start"], s["end"]).alias("patterns"),
     )
     table = stored(
-        found.select(
+        found.withColumn("others", others).withColumn("pieces", F.when(F.size("seeds") + F.size("others") > 0, text_pieces(F.col("body")))).select(
+            F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.transform("seeds", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("seeds"),
             F.concat(
                 F.transform("seeds", lambda s: place(s, s["kind"])),
-                F.transform(others, lambda s: place(s, F.lit(None).cast("int"))),
+                F.transform("others", lambda s: place(s, F.lit(None).cast("int"))),
             ).alias("identifiers"),
         ),
         "identifiers",
     )
-    seen = table.select("doc_id", F.explode("identifiers").alias("i")).select("doc_id", "i.*").withColumn("pattern", F.explode("patterns"))
+    places = stored(_apart_from_seeds(table.select("row", F.inline("identifiers"))), "places")
+    seen = places.withColumn("pattern", F.explode("patterns"))
     trusted = _trusted_patterns(seen.where(F.length("pattern") > 1).select("match", "pattern", "kind"))
     added = (
         seen.where("kind is null").drop("kind").join(trusted, "pattern")
-        .groupBy("doc_id", "start", "end").agg(F.min("kind").alias("kind"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
+        .groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
+        .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     )
-    return table.select("doc_id", "seeds").join(
-        added.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left"
-    ).select(
+    return table.select("row", "doc_id", "seeds").join(added, "row", "left").select(
         "doc_id",
         F.array_sort("seeds").alias("seeds"),
         F.array_sort(F.concat("seeds", F.coalesce("added", F.array().cast("array<struct<kind: int, start: int, end: int>>")))).alias("spans"),
