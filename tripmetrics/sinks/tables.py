@@ -21,6 +21,7 @@ from collections.abc import Callable
 import datetime as dt
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,9 +43,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; False when it already exists (atomic test-and-set)."""
+    """Create an empty file; False when it already exists.
+
+    The file system itself refuses to replace a file, so of several writers one succeeds.
+    """
+    return write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file; False when it already exists."""
     fs, jpath = _fs(spark, path)
-    return bool(fs.createNewFile(jpath))
+    try:
+        out = fs.create(jpath, False)
+    except Py4JJavaError as error:
+        if fs.exists(jpath):
+            return False
+        raise error
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    fs, jpath = _fs(spark, path)
+    file = fs.open(jpath)
+    try:
+        return bytes(file.readAllBytes()).decode("utf-8")
+    finally:
+        file.close()
 
 
 def remove_marker(spark: SparkSession, path: str) -> None:
@@ -121,11 +148,6 @@ class TableStore:
             self.stage(run_id, table, self.spark.createDataFrame([], schema))
         self.publish(run_id)
 
-    def register_views(self) -> None:
-        """Expose the published tables as session views named after them."""
-        for table in TABLES:
-            self.read(table).createOrReplaceTempView(table)
-
     def refresh(
         self, trips: DataFrame, routes: Callable[[DataFrame], DataFrame], summary: Callable[[DataFrame], DataFrame]
     ) -> str:
