@@ -10,7 +10,7 @@ import pytest
 
 from tests.sql_equivalence import assert_same_rows
 from tripmetrics import jobs
-from tripmetrics.operators import clean, marts, network, normalize, occupancy, peak, quality, reports, weather
+from tripmetrics.operators import clean, marts, network, normalize, occupancy, peak, quality, reports, unreadable, weather
 from tripmetrics.plans import unify
 from tripmetrics.sources import landing, weather_cache
 from tripmetrics.streaming import passengers
@@ -71,6 +71,7 @@ CASES = {
     "line_occupancy": occupancy.LINE_OCCUPANCY_SQL,
     "origin_destination_flows": network.ORIGIN_DESTINATION_FLOWS_SQL,
     "excess_wait_time": network.EXCESS_WAIT_TIME_SQL,
+    "unreadable_raw_values": unreadable.UNREADABLE_VALUES_SQL,
 }
 
 

@@ -120,5 +120,5 @@ def iso_weekday(day: Column) -> Column:
 
 
 def epoch_hour(ts: Column) -> Column:
-    """Whole hours since 1970-01-01 UTC."""
-    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("long")
+    """Whole hours since 1970-01-01 UTC, cut towards zero before it."""
+    return (F.unix_seconds(ts) / F.lit(3600)).cast("long")

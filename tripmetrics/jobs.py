@@ -12,10 +12,12 @@ Raw tables: ``gps_trips_dated`` (layout A), ``gps_trips_monthly`` (layout B),
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.operators import approx, marts, network, occupancy, peak, quality, reports
+from tripmetrics.operators import approx, forecast, marts, network, occupancy, peak, quality, reports, unreadable
 from tripmetrics.operators import clean as clean_ops
 from tripmetrics.operators import normalize as norm
 from tripmetrics.operators import weather as weather_ops
@@ -24,6 +26,7 @@ from tripmetrics.schemas import RAW_TABLES, WEATHER_KEYS
 from tripmetrics.session import ensure_utc, new_run_dir
 from tripmetrics.sinks import export as exports
 from tripmetrics.sinks.tables import TableStore
+from tripmetrics.sinks.weather_store import WeatherStore
 from tripmetrics.sources import landing
 from tripmetrics.sources import weather_cache as cache_src
 
@@ -114,6 +117,20 @@ def unify_trips_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unreadable_raw_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw dates, times and months that the load cannot read, with their number."""
+    return unreadable.unreadable_values(*raw_layouts(spark, tables_dir))
+
+
+FORECAST_FROM = dt.date(2024, 6, 1)
+
+
+def passenger_load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected riders of each run from the first forecast day on."""
+    runs = norm.normalize_passengers(raw_layouts(spark, tables_dir)[2], carry=("stop_id",))
+    return forecast.expected_passengers(clean_ops.dedupe_trips(runs, carried=("stop_id",)), FORECAST_FROM)
+
+
 # --- marts ----------------------------------------------------------------------
 
 
@@ -397,6 +414,14 @@ def weather_cache_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_history_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather for every trip, from a store that starts with the given cache and grows."""
+    store = WeatherStore(spark, new_run_dir(spark, "weather-store"))
+    store.add(read_table(spark, tables_dir, "weather_cache"))
+    enriched = weather_runs.enrich_all(_deduped(spark, tables_dir), store, read_table(spark, tables_dir, "weather_responses"))
+    return enriched.select("trip_id", "weather_main", "weather_description", "origin", "delay_reason")
+
+
 # --- publishing and exports ---------------------------------------------------
 
 

@@ -228,6 +228,14 @@ def cache_entry_json(main: F.Column, description: F.Column) -> F.Column:
     )
 
 
+def new_cache_entries(resolved: DataFrame) -> DataFrame:
+    """Resolved buckets as ``cache_key, entry`` rows to store."""
+    return resolved.select(
+        wf.cache_key(F.col("w_lat"), F.col("w_lon"), F.col("w_epoch_hour")).alias("cache_key"),
+        cache_entry_json(F.col("weather_main"), F.col("weather_description")).alias("entry"),
+    )
+
+
 def weather_cache_merge(cache_table: DataFrame, resolved: DataFrame) -> DataFrame:
     """The cache grown by this run's resolved buckets.
 
@@ -235,10 +243,7 @@ def weather_cache_merge(cache_table: DataFrame, resolved: DataFrame) -> DataFram
     readable entry is never changed; other keys are added, each once, so an
     unreadable entry is dropped and its bucket repaired.
     """
-    new = resolved.select(
-        wf.cache_key(F.col("w_lat"), F.col("w_lon"), F.col("w_epoch_hour")).alias("cache_key"),
-        cache_entry_json(F.col("weather_main"), F.col("weather_description")).alias("entry"),
-    ).dropDuplicates(["cache_key"])
+    new = new_cache_entries(resolved).dropDuplicates(["cache_key"])
     stored = cache_table.select("cache_key", "entry").where(wf.readable_entry(F.col("entry")))
     added = new.join(stored.select("cache_key"), on="cache_key", how="left_anti")
     return stored.unionByName(added)

@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from tripmetrics.operators import marts, quality, reports
 from tripmetrics.operators.clean import dedupe_trips, union_sources
 from tripmetrics.operators.normalize import normalize_passengers
-from tripmetrics.plans.unify import finish_trips, unify_trips
+from tripmetrics.plans.unify import finish_trips, normalized_trips, unify_trips
 from tripmetrics.schemas import NORMALIZED_COLUMNS
 from tripmetrics.sinks import export as exports
+from tripmetrics.sinks.lease import Lease
 from tripmetrics.sinks.tables import (
     PUBLISHED,
     TableStore,
     create_marker,
     new_run_id,
-    remove_marker,
     write_table,
 )
 from tripmetrics.sources.landing import discover_sources, list_landing_files, require_sources
@@ -63,11 +63,13 @@ def rebuild_tables(
     observations: DataFrame | None = None,
     run_ts: dt.datetime | None = None,
     minimums: Minimums = Minimums(),
+    before_publishing: Callable[[], None] | None = None,
 ) -> str:
     """Rebuild and publish trips, routes and the summary; returns the run id.
 
     Publishing happens only when every minimum row count is met; otherwise
-    ``GateFailed`` is raised and the previously published tables stay.
+    ``GateFailed`` is raised and the previously published tables stay.  They
+    also stay if ``before_publishing`` fails.
     """
     if dated is None and monthly is None:
         raise ValueError("a run needs at least one GPS layout")
@@ -86,6 +88,8 @@ def rebuild_tables(
         raise GateFailed(
             "; ".join(f"{r['table_name']}: {r['row_count']} < {r['minimum']}" for r in failed)
         )
+    if before_publishing:
+        before_publishing()
     store.publish(run_id)
     return run_id
 
@@ -141,10 +145,6 @@ def with_retries(task: Callable[[], object], retries: int = 2) -> object:
     return None
 
 
-class RunInProgress(RuntimeError):
-    """Another refresh holds the lock on this table store."""
-
-
 def daily_refresh(
     spark: SparkSession,
     store: TableStore,
@@ -159,16 +159,18 @@ def daily_refresh(
 ) -> DataFrame:
     """Rebuild, verify, then export; one active run per table store.
 
+    A run started while another is active is refused; one that was killed stops
+    keeping others out when its lease ends.
+
     Each task is retried up to ``retries`` times.  A failed verification stops
     the run before anything is exported.  Every attempt writes a complete,
     newly named export set, so a restarted run produces the same files without
     touching earlier ones.  Returns ``export_name, row_count`` for the files.
     """
-    lock = f"{store.root}/_refresh.lock"
-    if not create_marker(spark, lock):
-        raise RunInProgress(f"a refresh is already running on {store.root}")
-    try:
-        with_retries(lambda: rebuild_tables(spark, store, dated, monthly, passengers, observations, minimums=minimums), retries)
+    with Lease(spark, store.root) as lease:
+        with_retries(
+            lambda: rebuild_tables(spark, store, dated, monthly, passengers, observations, minimums=minimums, before_publishing=lease.check), retries
+        )
         trips, routes, summary = (store.read(t) for t in ("trips", "routes", "analytics_summary"))
         verdict = quality.check_min_rows(
             trips, routes, summary, minimums.trips, minimums.routes, minimums.summary
@@ -179,8 +181,36 @@ def daily_refresh(
             lambda: export_tables(spark, trips, routes, summary, export_dir, sample_rows), retries
         )
         return written.select("export_name", "row_count")
-    finally:
-        remove_marker(spark, lock)
+
+
+def refresh_from_landing(
+    spark: SparkSession,
+    landing_dir: str,
+    store: TableStore,
+    export_dir: str,
+    observations: DataFrame | None = None,
+    minimums: Minimums = Minimums(),
+) -> DataFrame:
+    """The daily run from the landing folder, with an account of every row read.
+
+    Fails before reading if no GPS export or no passenger source has landed.  One row per source:
+    ``rows_read`` are ``negative_rows`` (a negative duration), ``merged_rows`` (their trip was
+    kept from another row) and ``trips`` (published).  Of those, ``observed_trips`` have observed
+    weather and ``weather_delays`` are put down to it.
+    """
+    dated, monthly, passengers = read_landed_sources(spark, list_landing_files(spark, landing_dir))
+    # Counted from the files, since counters of running tasks count a task that is run again twice.
+    read = normalized_trips(dated, monthly, passengers).groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("duration_min") < 0).alias("negative_rows")
+    )
+    daily_refresh(spark, store, export_dir, dated, monthly, passengers, minimums=minimums, observations=observations)
+    published = store.read("trips").groupBy("source").agg(
+        F.count(F.lit(1)).alias("trips"), F.count("weather_main").alias("observed_trips"), F.count_if(F.col("delay_reason") == "Weather").alias("weather_delays")
+    )
+    counts = ("trips", "observed_trips", "weather_delays")
+    return read.join(published, "source", "left").fillna(0, counts).select(
+        "source", "rows_read", "negative_rows", (F.col("rows_read") - F.col("negative_rows") - F.col("trips")).alias("merged_rows"), *counts
+    )
 
 
 def export_tables(

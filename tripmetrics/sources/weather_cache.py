@@ -56,6 +56,12 @@ def cache_entries(cache_table: DataFrame) -> DataFrame:
     return scan_weather_cache(cache_table).select(*WEATHER_KEYS, "weather_main", "weather_description")
 
 
+def entry_per_bucket(cache_table: DataFrame) -> DataFrame:
+    """One readable entry per bucket; of several keys that name it, the smallest counts."""
+    first = F.min(F.struct("cache_key", "weather_main", "weather_description")).alias("first")
+    return scan_weather_cache(cache_table).groupBy(*WEATHER_KEYS).agg(first).select(*WEATHER_KEYS, "first.weather_main", "first.weather_description")
+
+
 # Equivalent SQL (DuckDB dialect) over the raw tables.
 
 SCAN_WEATHER_CACHE_SQL = """
