@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.components import connected_components
-from tripmetrics.llm.storage import stored
+from tripmetrics.llm.storage import small_batches, stored
 from tripmetrics.llm.words import PACKED, packed, run_hashes, some_at_a_time, split_words, unpacked, word_hashes
 
 SHINGLE_WORDS = 5
@@ -178,6 +178,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Ids are whole numbers; rows with a NULL id are returned but link with
     nothing.  Rows that repeat an id should repeat its text.
     """
+    with small_batches(docs.sparkSession):
+        return _components(docs, doc_id, text)
+
+
+def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     named = rows.where("id is not null")
     sketch = count_shingles(named)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.session import new_run_dir, shared_dir
 
@@ -18,3 +21,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once, its lineage cut by a reliable checkpoint."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs inside hand Python workers so many rows at a time: long texts need less memory."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
