@@ -18,7 +18,6 @@ comparisons, not a million.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,9 +42,8 @@ ENTRIES_PER_BUCKET = 2_000_000
 DIGEST = tuple(f"odd{i}" for i in range(16))
 #: Longs of a shorter digest, folded from that one, that goes along with prefix shingles.
 SHORT = tuple(f"short{i}" for i in range(8))
-#: Documents whose sizes differ by more than one class are never similar: classes
-#: are a little wider than 100 / PERCENT, so rounding cannot part a fitting pair.
-SIZE_CLASS = 1.01 * 100 / PERCENT
+#: Rounds of comparing with representatives go on while one adds more than this part to the links.
+FEW_LINKS = 10
 #: Ids of documents to compare are sent to all tasks up to this many (40 MB).
 MAX_BROADCAST_IDS = 5_000_000
 
@@ -137,9 +135,9 @@ def _shared_lists(prefixes: DataFrame, total: int) -> DataFrame:
 
 
 def _fits(digests: tuple[str, ...]) -> Column:
-    """Whether sets ``a`` and ``b`` can be similar, by their sizes and digests."""
-    n_a, n_b = F.col("n_a"), F.col("n_b")
-    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in digests), F.lit(0))
+    """Whether the sets of rows ``a`` and ``b`` can be similar, by their sizes and digests."""
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    apart = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in digests), F.lit(0))
     # Similar sets differ in at most this share of the sum of their sizes.
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b))
 
@@ -216,15 +214,15 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     def plausible(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b, shared) that share enough of their prefixes and whose sizes and digests fit."""
-        a, b = (size.select(*[F.col(old).alias(f"{old}_{c}") for old in size.columns]).withColumnRenamed(f"id_{c}", c) for c in "ab")
-        enough = F.col("shared") >= F.least("matches_a", "matches_b")
-        return pairs.join(a, "a").join(b, "b").where(enough & _fits(DIGEST)).select("a", "b")
+        enough = F.col("shared") >= F.least("a.matches", "b.matches")
+        both = pairs.alias("p").join(size.alias("a"), F.col("p.a") == F.col("a.id")).join(size.alias("b"), F.col("p.b") == F.col("b.id"))
+        return both.where(enough & _fits(DIGEST)).select("p.a", "p.b")
 
     def ordered(rows: DataFrame, one: str, other: str) -> DataFrame:
         """Each pair once, smaller id first, with the number of prefix shingles that it shares."""
         return rows.groupBy(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).agg(F.count(F.lit(1)).alias("shared"))
 
-    links, compared, groups = copies, None, None
+    links, compared, groups, found = copies, None, None, 0
     while True:
         if groups is None:
             grouped = members.withColumn("component", F.col("id"))
@@ -237,28 +235,26 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         beside = grouped.join(lists.select("shingle", F.col("first.component").alias("in"), F.col("first.id").alias("first")), "shingle").where("component != in")
         pairs = plausible(ordered(beside, "id", "first"))
         new = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs-with-first")
-        if compared is not None and not new.limit(1).count():
-            break
-        found = stored(_similar(new, named), "links")
         compared = new if compared is None else compared.union(new)
-        more = found.limit(1).count()
-        if more or groups is None:
-            links = links.union(found)
+        more = stored(_similar(new, named), "links") if new.limit(1).count() else None
+        added = more.count() if more else 0
+        found += added
+        if added:
+            links = links.union(more)
+        if groups is None or added:
             groups = connected_components(links)
-        if not more:
+        # What a round with few new links leaves is settled below.
+        if added * FEW_LINKS <= found:
             break
-    # All others across groups, from the smaller set to sets of its size class and the next.
-    size_class = F.floor(F.log("n") / math.log(SIZE_CLASS)).alias("size_class")
+    # All others across groups.  Both sides of the join are alike, so Spark moves them once.
     folded = [F.col(c).bitwiseXOR(F.col(d)).alias(s) for s, c, d in zip(SHORT, DIGEST, DIGEST[len(SHORT) :], strict=False)]
-    open_lists = stored(grouped.join(lists.select("shingle"), "shingle").join(size.select("id", "n", size_class, *folded), "id"), "open-lists")
-    a, b = (open_lists.select("shingle", "size_class", *[F.col(old).alias(f"{old}_{c}") for old in ("id", "component", "n", *SHORT)]) for c in "ab")
-    a = a.withColumn("size_class", F.explode(F.array("size_class", F.col("size_class") + 1)))
-    upwards = (F.struct("n_a", "id_a") < F.struct("n_b", "id_b")) & (F.col("component_a") != F.col("component_b"))
-    across = a.join(b, ["shingle", "size_class"]).where(upwards & _fits(SHORT))
-    later = stored(plausible(ordered(across, "id_a", "id_b")).join(compared, ["a", "b"], "left_anti"), "later-pairs")
-    more_links = stored(_similar(later, named), "more-links")
-    if more_links.limit(1).count():
-        groups = connected_components(links.union(more_links))
+    open_lists = stored(grouped.join(lists.select("shingle"), "shingle").join(size.select("id", "n", *folded), "id"), "open-lists")
+    upwards = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    across = open_lists.alias("a").join(open_lists.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & upwards & _fits(SHORT))
+    shared = across.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    later = stored(plausible(shared).join(compared, ["a", "b"], "left_anti"), "later-pairs")
+    if later.limit(1).count():
+        groups = connected_components(links.union(stored(_similar(later, named), "more-links")))
     return sizes.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
