@@ -29,7 +29,7 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Ranks before and after all those of a vocabulary.
 FIRST, LAST = float("inf"), float("-inf")
-#: Words that a task remembers (150 MB); beyond that it starts anew.
+#: Words that a Python worker remembers (150 MB): the first ones, among them all frequent ones.
 REMEMBERED = 600_000
 LONG_WORD = 60
 
@@ -156,9 +156,7 @@ class PieceEncoder:
         except KeyError:  # characters that the vocabulary lacks
             spelled = lambda piece: [self.of_byte[b] for b in piece.encode()] if self.has_bytes else [self.model.unk_id()]
             ids = tuple(chain.from_iterable([self.ids[piece]] if piece in self.ids else spelled(piece) for piece in pieces))
-        if len(word) <= LONG_WORD:
-            if len(self.known_words) > REMEMBERED:
-                self.known_words.clear()
+        if len(word) <= LONG_WORD and len(self.known_words) < REMEMBERED:
             self.known_words[word] = ids
         return ids
 
@@ -179,10 +177,14 @@ def encoded_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ``decoded``.  NULL and empty texts have the end id alone.  ``vocabulary`` is
     the path of a model file on the machine that plans the job.
     """
-    model = docs.sparkSession.sparkContext.broadcast(read_model(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": read_model(vocabulary)})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model.value)
+        # A Python worker has one copy of the shared value for all its tasks, and so one memory of words.
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = PieceEncoder(held["model"])
+        encoder = held["encoder"]
         for batch in batches:
             for some in some_at_a_time(iter([batch]), "body", 2 << 20):
                 ids = [encoder.encode(body) for body in some["body"]]
