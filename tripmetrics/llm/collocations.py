@@ -44,7 +44,7 @@ PAIR_BITS = 16
 CROWD = 200_000
 SUFFIXES_PER_SHARD, SHARDS = 1_000_000, 64
 #: Suffixes that a task puts together before it sends them.
-HELD = 4_000_000
+HELD = 1_000_000
 
 COUNTED = "lang string, word string, hash long, n long"
 PACKED = "lang string, shard int, part int, crowded boolean, words binary, counts binary"
@@ -61,7 +61,7 @@ def split_pieces(texts: pd.Series) -> tuple[list[bytes], np.ndarray]:
 
 
 def by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.Series]]:
-    for batch in some_at_a_time(batches, "text", 16 << 20):
+    for batch in some_at_a_time(batches, "text"):
         for lang, group in batch.groupby("lang"):
             yield lang, group["text"]
 
