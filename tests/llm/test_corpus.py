@@ -231,6 +231,35 @@ def test_rare_telling_words_are_learned(spark):
     assert index.score(insult(0), {})[0] > 0.3 > index.score(common, {})[0]
 
 
+def test_nearest_examples_match_plain_cosines():
+    pick = np.random.default_rng(7)
+    rows = [np.flatnonzero(pick.random(60) < pick.choice([0.05, 0.5]) * np.linspace(1, 0.1, 60)) for _ in range(400)]
+    index = toxicity_votes.NeighbourIndex(rows, 60, np.zeros(400, int))
+    held = np.zeros((400, 60))
+    for vector, row in zip(held, rows, strict=True):
+        vector[row] = np.log(401 / (1 + sum(np.isin(row, r) for r in rows))) + 1
+    unit = held / np.maximum(np.linalg.norm(held, axis=1), 1e-9)[:, None]
+    for at in [i for i in range(400) if len(rows[i])][:60]:
+        ids, found = index.nearest(rows[at], 25)
+        cosines = unit @ unit[at]
+        best = np.sort(cosines)[::-1][:25]
+        assert np.allclose(found, best[best > 1e-6], atol=1e-5) and np.allclose(cosines[index.order[ids]], found, atol=1e-5)
+
+
+def test_texts_without_telling_words_are_compared_over_all_words(spark):
+    # Made-up examples: an insult marks some toxic texts; others share plain words, too few times to tell by one word.
+    pick = random.Random(8)
+    names = lambda kind: " ".join(pick.sample([f"{kind}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)], 40))
+    kinds = ["bad"] * 30 + ["good"] * 270
+    rows = [(i, names(kind), "") for i, kind in enumerate(kinds)] + [(900, names("bad"), ""), (901, names("good"), ""), (902, "12 !", "")]
+    labels = spark.createDataFrame([(i, int(kind == "bad")) for i, kind in enumerate(kinds)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r["doc_id"]: r for r in toxicity_votes.toxicity_scores(docs, toxicity_votes.learn(docs, labels), ["doc_id"]).collect()}
+    assert got[900]["score"] > 0.3 > got[901]["score"]
+    assert all(i < 30 for i in got[900]["evidence"]) and all(30 <= i < 300 for i in got[901]["evidence"])
+    assert len(got[900]["evidence"]) == toxicity_votes.SHOWN and got[902]["evidence"] == []
+
+
 def test_replies_follow_quotes(spark):
     # Made-up chat turns.
     rows = [("a", 1, "Shall we meet?\nAt noon."), ("a", 2, "Yes.\n> Shall we meet?\n> At noon."), ("a", 3, "Good!\n> Yes.\n> > Shall we meet?\n> > At noon."),

@@ -91,7 +91,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     index = toxicity_votes.learn(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
     return toxicity_votes.toxicity_scores(docs, index, ["doc_id"]).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence"
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence", "terms"
     )
 
 

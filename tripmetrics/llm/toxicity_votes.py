@@ -2,7 +2,8 @@
 
 Examples and documents are TF-IDF vectors over terms that tell toxic examples
 from others: words, beginnings of words (which carry over to inflected and
-compound forms), and how often they occur.  The nearest examples by exact cosine
+compound forms), and how often they occur.  Texts without any such term are
+compared over all words of the examples.  The nearest examples by exact cosine
 are found in an inverted index whose postings are cut into blocks; the largest
 weight in each block bounds what its examples can reach, so most blocks are
 never opened.  Neighbours vote by their similarity, and the votes are calibrated
@@ -21,20 +22,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.storage import stored
+from tripmetrics.llm.words import MULTIPLIER, word_hashes
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 6, 7)
 LEVELS = (1, 2, 3, 5, 8)
 #: Labelled examples that are learned from: a repeatable random choice of so many.
 MAX_EXAMPLES = 6_000
+#: Longer texts are no examples, so that the index stays small enough to hand to every task.
+MAX_CHARS = 50_000
 NEIGHBOURS = 25
+#: Nearest examples that are named as evidence.
+SHOWN = 5
 BLOCK = 64
+#: Terms in more than one of so many examples have a weight stored for every example.
+COMMON = 10
 
 
-def count_terms(text: str | None, wanted: set[str] | None = None) -> Counter:
-    """Occurrences of words and of beginnings of words (``stem*``) in a text."""
+def count_words(text: str | None) -> Counter:
+    return Counter(WORD.findall((text or "").lower()))
+
+
+def count_terms(words: Counter, wanted: set[str] | None = None) -> Counter:
+    """Occurrences of words and of beginnings of words (``stem*``)."""
     counts: Counter = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
+    for word, n in words.items():
         if wanted is None or word in wanted:
             counts[word] += n
         for k in STEMS:
@@ -59,88 +71,137 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class NeighbourIndex:
-    """Exact nearest examples by cosine, with block-wise upper bounds."""
+    """Exact nearest examples by cosine, with block-wise upper bounds.
 
-    def __init__(self, terms: list[str], examples: list[list[str]], labels: np.ndarray):
-        self.terms, self.place = terms, {t: i for i, t in enumerate(terms)}
-        self.wanted = {t.rsplit(" ", 1)[0] for t in terms}
-        rows = [sorted(self.place[t] for t in e if t in self.place) for e in examples]
-        df = np.bincount(np.concatenate([np.array(r, int) for r in rows] or [np.array([], int)]), minlength=len(terms))
+    ``rows`` are the numbers of each example's terms, ascending and below ``n_terms``.
+    Terms that many examples have are columns of weights instead of lists: adding those
+    up for all examples is quicker than following the lists.
+    """
+
+    def __init__(self, rows: list[np.ndarray], n_terms: int, labels: np.ndarray):
+        df = np.bincount(np.concatenate([*rows, np.array([], int)]), minlength=n_terms)
         self.idf = np.log((1 + len(rows)) / (1 + df)) + 1
         # Alike examples side by side, so that a block's bound is close to what it holds.
-        order = sorted(range(len(rows)), key=lambda i: (rows[i], labels[i]))
-        order = [i for i in order if rows[i]]
-        self.labels = labels[order].astype(float)
-        # Postings by term, then example, cut where a new block of examples begins.
-        held = [np.array(rows[i], int) for i in order]
+        order = sorted(range(len(rows)), key=lambda i: (rows[i].tolist(), labels[i]))
+        self.order = np.array([i for i in order if len(rows[i])], int)
+        self.labels = labels[self.order].astype(float)
+        held = [rows[i] for i in self.order]
         term, example = np.concatenate([*held, np.array([], int)]), np.repeat(np.arange(len(held)), [len(h) for h in held])
         weight = np.concatenate([*[self.idf[h] / np.linalg.norm(self.idf[h]) for h in held], np.array([])])
+        common = df * COMMON > len(rows)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.columns = np.zeros((common.sum(), len(held)), np.float32)
+        self.columns[self.column[term[common[term]]], example[common[term]]] = weight[common[term]]
+        # Postings of the others by term, then example, cut where a new block of examples begins.
+        term, example, weight = (of[~common[term]] for of in (term, example, weight))
         by_term = np.argsort(term, kind="stable")
-        term, self.example, self.weight = term[by_term], example[by_term], weight[by_term]
+        term, self.example, self.weight = term[by_term], example[by_term].astype(np.int32), weight[by_term]
         block = self.example // BLOCK
         cuts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])]) if len(term) else np.array([], int)
-        self.cuts, self.block = np.r_[cuts, len(term)], block[cuts]
+        self.cuts, self.block = np.r_[cuts, len(term)].astype(np.int32), block[cuts]
         self.most = np.maximum.reduceat(self.weight, cuts) if len(cuts) else np.array([])
-        self.first_cut = np.searchsorted(term[cuts], np.arange(len(terms) + 1))
-        silent = [labels[i] for i in range(len(rows)) if not rows[i]]
-        self.prior = (sum(silent) + 0.5) / (len(silent) + 1 + len(rows) / 100)
-        self.rows, self.order = rows, order
-        self.steps = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-        self.calibrate()
-
-    def nearest(self, found: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        self.first_cut = np.searchsorted(term[cuts], np.arange(n_terms + 1))
+        self.steps = (np.array([1.0]), np.array([0.0]))
+
+    def nearest(self, found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines; ties by example order."""
         query = self.idf[found] / np.linalg.norm(self.idf[found])
-        cuts, of = _ranges(self.first_cut[found], self.first_cut[np.array(found) + 1])
+        column = self.column[found]
+        weights = np.zeros(len(self.columns), np.float32)
+        weights[column[column >= 0]] = query[column >= 0]
+        shared = weights @ self.columns if weights.any() else np.zeros(len(self.labels))
+        cuts, of = _ranges(self.first_cut[found], self.first_cut[found + 1])
         blocks, factor = self.block[cuts], query[of]
-        bounds = np.bincount(blocks, self.most[cuts] * factor, minlength=-(-len(self.labels) // BLOCK))
+        starts = np.arange(0, len(self.labels), BLOCK)
+        bounds = np.bincount(blocks, self.most[cuts] * factor, minlength=len(starts))
+        if len(starts):
+            bounds = bounds + np.maximum.reduceat(shared, starts)
         ids, scores, least = np.array([], int), np.array([]), 0.0
         by_bound = np.argsort(-bounds, kind="stable")
-        at, step = 0, 2
-        while at < len(by_bound) and bounds[by_bound[at]] > 0 and bounds[by_bound[at]] + 1e-6 >= least:
+        at, step = 0, 8
+        while at < len(by_bound) and bounds[by_bound[at]] > 0 and bounds[by_bound[at]] + 1e-5 >= least:
             chosen = np.zeros(len(bounds), bool)
             chosen[by_bound[at : at + step]] = True
             here = np.flatnonzero(chosen[blocks])
             postings, cut = _ranges(self.cuts[cuts[here]], self.cuts[cuts[here] + 1])
-            reached = np.bincount(self.example[postings], self.weight[postings] * factor[here][cut])
-            opened = np.flatnonzero(reached)
-            ids, scores = np.concatenate([ids, opened]), np.concatenate([scores, reached[opened]])
+            reached = np.bincount(self.example[postings], self.weight[postings] * factor[here][cut], minlength=len(shared))
+            reached = reached + np.repeat(chosen, BLOCK)[: len(shared)] * shared
+            opened = np.flatnonzero(reached >= max(least - 1e-5, 1e-9))
+            ids, scores = np.concatenate([ids, opened]), np.concatenate([scores, reached[opened].round(6)])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             least = scores[-1] if len(scores) == k else 0.0
             at, step = at + step, step * 2
         return ids, scores
 
-    def vote(self, found: list[int], without: int | None = None) -> tuple[float, np.ndarray]:
-        """Share of toxic neighbours, weighted by nearness."""
+    def vote(self, found: np.ndarray, without: int | None = None) -> tuple[float, np.ndarray]:
+        """Share of toxic neighbours, weighted by nearness, and the neighbours, nearest first."""
         ids, scores = self.nearest(found, NEIGHBOURS + (without is not None))
         keep = (scores > 0) & (ids != (-1 if without is None else without))
         ids, scores = ids[keep], scores[keep]
         nearness = 1 / (1.05 - np.minimum(scores, 1))
         return float((nearness * self.labels[ids]).sum() / max(nearness.sum(), 1e-9)), ids
 
-    def calibrate(self) -> None:
-        """Turn votes into chances: a rising step function fitted to the examples."""
-        votes = np.array([self.vote(self.rows[i], at)[0] for at, i in enumerate(self.order)])
+    def calibrate(self, rows: list[np.ndarray], judged: np.ndarray, rate: float, doubt: float) -> None:
+        """Turn votes into chances: a rising step function fitted to the ``judged`` examples.
+
+        Each step also counts ``doubt`` imagined examples, toxic at ``rate``.
+        """
+        places = np.flatnonzero(judged[self.order])
+        votes = np.array([self.vote(rows[self.order[at]], at)[0] for at in places])
         groups: list[list[float]] = []  # toxic, all, highest vote
-        for at in np.argsort(votes, kind="stable"):
-            groups.append([self.labels[at], 1.0, votes[at]])
+        for i in np.argsort(votes, kind="stable"):
+            groups.append([self.labels[places[i]], 1.0, votes[i]])
             while len(groups) > 1 and groups[-2][0] * groups[-1][1] >= groups[-1][0] * groups[-2][1]:
                 toxic, n, top = groups.pop()
                 groups[-1] = [groups[-1][0] + toxic, groups[-1][1] + n, top]
         if groups:
-            self.steps = (np.array([g[2] for g in groups]), np.array([(g[0] + 0.1) / (g[1] + 1) for g in groups]))
+            self.steps = (np.array([g[2] for g in groups]), np.array([(g[0] + doubt * rate) / (g[1] + doubt) for g in groups]))
 
-    def score(self, text: str | None, seen: dict[tuple, float]) -> tuple[float, str]:
-        """Chance that a text is toxic, and the terms that speak for it."""
-        found = tuple(sorted(self.place[t] for t in leveled(count_terms(text, self.wanted)) if t in self.place))
-        if not found:
-            return self.prior, ""
-        if found not in seen:
-            vote, _ = self.vote(list(found))
-            tops, chances = self.steps
-            seen[found] = float(chances[min(np.searchsorted(tops, vote), len(tops) - 1)])
-        return seen[found], ", ".join(self.terms[i] for i in found)
+    def score(self, found: np.ndarray) -> tuple[float, np.ndarray]:
+        """Chance that a text with these terms is toxic, and its nearest examples."""
+        vote, ids = self.vote(found)
+        tops, chances = self.steps
+        return float(chances[min(np.searchsorted(tops, vote), len(tops) - 1)]), self.order[ids[:SHOWN]]
+
+
+def word_terms(counts: Counter) -> np.ndarray:
+    """Hashes of words, with one of its own for each level that a count reaches."""
+    hashes, n = word_hashes(list(counts)), np.fromiter(counts.values(), int, len(counts))
+    return np.unique(np.concatenate([hashes[n >= level] * MULTIPLIER + np.uint64(level) for level in LEVELS]))
+
+
+class ToxicityIndex:
+    """Examples by their telling terms and, for texts without any, by all their words."""
+
+    def __init__(self, terms: list[str], telling: list[list[str]], words: list[np.ndarray], labels: np.ndarray, ids: list):
+        self.terms, self.place, self.ids = terms, {t: i for i, t in enumerate(terms)}, ids
+        self.wanted = {t.rsplit(" ", 1)[0] for t in terms}
+        rows = [np.array(sorted(self.place[t] for t in found), int) for found in telling]
+        self.telling = NeighbourIndex(rows, len(terms), labels)
+        self.telling.calibrate(rows, np.ones(len(rows), bool), rate=0.1, doubt=1)
+        # Chances of texts without telling terms come from examples without them.
+        silent = np.array([not len(r) for r in rows], bool)
+        self.prior = (labels[silent].sum() + 0.5) / (silent.sum() + 1 + len(rows) / 100)
+        self.words = np.unique(np.concatenate([*words, np.array([], np.uint64)]))
+        rows = [np.searchsorted(self.words, w) for w in words]
+        self.by_word = NeighbourIndex(rows, len(self.words), labels)
+        self.by_word.calibrate(rows, silent, rate=self.prior, doubt=NEIGHBOURS)
+
+    def score(self, text: str | None, seen: dict[tuple, tuple]) -> tuple[float, list, str]:
+        """Chance that a text is toxic, its nearest examples, and the telling terms in it."""
+        counts = count_words(text)
+        found = tuple(sorted(self.place[t] for t in leveled(count_terms(counts, self.wanted)) if t in self.place))
+        if found and found not in seen:
+            seen[found] = self.telling.score(np.array(found))
+        if found:
+            score, nearest = seen[found]
+        else:
+            words = word_terms(counts)
+            at = np.searchsorted(self.words, words)
+            at = at[np.take(self.words, at, mode="clip") == words] if len(self.words) else at[:0]
+            score, nearest = self.by_word.score(at) if len(at) else (self.prior, [])
+        return score, [self.ids[i] for i in nearest], ", ".join(self.terms[i] for i in found)
 
 
 def telling_terms(counts: DataFrame, n: int, n_toxic: int) -> list[str]:
@@ -159,8 +220,8 @@ def telling_terms(counts: DataFrame, n: int, n_toxic: int) -> list[str]:
     return [r["term"] for r in found.orderBy(F.desc("gain"), "term").collect()]
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> NeighbourIndex:
-    """Build the index from at most ``max_examples`` labelled documents.
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_CHARS) -> ToxicityIndex:
+    """Build the index from at most ``max_examples`` labelled documents of up to ``max_chars`` characters.
 
     ``labels``: doc_id and toxic (0 or 1); other values and ids without a
     document are passed over.  Without toxic examples every text gets the same
@@ -170,14 +231,15 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     )
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "examples")
+    short = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
+    examples = stored(short.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text"), "examples")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 total, here = Counter(), Counter()
                 for text, toxic in zip(batch["text"][start : start + 500], batch["toxic"][start : start + 500], strict=True):
-                    terms = leveled(count_terms(text))
+                    terms = leveled(count_terms(count_words(text)))
                     total.update(terms)
                     if toxic:
                         here.update(terms)
@@ -194,27 +256,41 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "terms": [[t for t in leveled(count_terms(x, wanted)) if t in known] for x in batch["text"]]})
+            counts = [count_words(text) for text in batch["text"]]
+            found = [[t for t in leveled(count_terms(c, wanted)) if t in known] for c in counts]
+            yield batch[["doc_id", "toxic"]].assign(terms=found, words=[word_terms(c).tobytes() for c in counts])
 
-    rows = examples.mapInPandas(extract, "toxic int, terms array<string>").collect()
-    return NeighbourIndex(telling, [r["terms"] for r in rows], np.array([r["toxic"] for r in rows], int))
+    kind = examples.schema["doc_id"].dataType.simpleString()
+    rows = examples.mapInPandas(extract, f"doc_id {kind}, toxic int, terms array<string>, words binary").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["words"]))
+    words = [np.frombuffer(r["words"], np.uint64) for r in rows]
+    return ToxicityIndex(telling, [r["terms"] for r in rows], words, np.array([r["toxic"] for r in rows], int), [r["doc_id"] for r in rows])
 
 
-def toxicity_scores(docs: DataFrame, index: NeighbourIndex, keep: list[str]) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``evidence`` (the terms found) to ``keep`` columns.
+def toxicity_scores(docs: DataFrame, index: ToxicityIndex, keep: list[str]) -> DataFrame:
+    """Add ``score`` (0 to 1), ``evidence`` and ``terms`` to the ``keep`` columns.
 
-    Every row is scored by its whole ``text`` alone; NULL and empty texts get
+    ``evidence`` has the ids of the nearest examples, nearest first, ``terms`` the
+    telling terms found.  Every row is scored by its whole ``text`` alone.  NULL and
+    empty texts, and those without any word of the examples, have no evidence and get
     the rate of toxic examples without telling terms.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[tuple, float] = {}
+        seen: dict[tuple, tuple] = {}
         for batch in batches:
-            scored = [index.score(t, seen) for t in batch["_text"]]
+            scores, evidence, terms = [], [], []
+            for text in batch["_text"]:
+                score, nearest, found = shared.value.score(text, seen)
+                scores.append(score)
+                evidence.append(nearest)
+                terms.append(found)
             if len(seen) > 100_000:
                 seen.clear()
-            yield batch.drop(columns="_text").assign(score=[s for s, _ in scored], evidence=[e for _, e in scored])
+            yield batch.drop(columns="_text").assign(score=scores, evidence=evidence, terms=terms)
 
     rows = docs.select(*keep, F.col("text").alias("_text"))
     layout = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return rows.mapInPandas(scan, f"{layout}, score double, evidence string")
+    kind = type(index.ids[0]).__name__ if index.ids else "int"
+    return rows.mapInPandas(scan, f"{layout}, score double, evidence array<{'string' if kind == 'str' else 'long'}>, terms string")
