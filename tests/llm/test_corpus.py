@@ -228,7 +228,8 @@ def test_rare_telling_words_are_learned(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(320)], "doc_id long, toxic int")
     index = toxicity_votes.learn(spark.createDataFrame(rows, DOCS), labels)
     assert {f"{insult(4 * k)} 1" for k in range(8)} <= set(index.terms)
-    assert index.score(insult(0), {})[0] > 0.3 > index.score(common, {})[0]
+    toxic, clean = index.scores([insult(0), common], {})
+    assert toxic[0] > 0.3 > clean[0]
 
 
 def test_nearest_examples_match_plain_cosines():
@@ -240,7 +241,7 @@ def test_nearest_examples_match_plain_cosines():
         vector[row] = np.log(401 / (1 + sum(np.isin(row, r) for r in rows))) + 1
     unit = held / np.maximum(np.linalg.norm(held, axis=1), 1e-9)[:, None]
     for at in [i for i in range(400) if len(rows[i])][:60]:
-        ids, found = index.nearest(rows[at], 25)
+        ids, found = index.nearest(rows[at], 25, index.by_columns([rows[at]])[0])
         cosines = unit @ unit[at]
         best = np.sort(cosines)[::-1][:25]
         assert np.allclose(found, best[best > 1e-6], atol=1e-5) and np.allclose(cosines[index.order[ids]], found, atol=1e-5)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,9 @@ NEIGHBOURS = 25
 SHOWN = 5
 BLOCK = 64
 #: Terms in more than one of so many examples have a weight stored for every example.
-COMMON = 10
+COMMON = 30
+#: Texts that are multiplied with those columns at a time.
+TOGETHER = 64
 
 
 def count_words(text: str | None) -> Counter:
@@ -103,13 +105,20 @@ class NeighbourIndex:
         self.first_cut = np.searchsorted(term[cuts], np.arange(n_terms + 1))
         self.steps = (np.array([1.0]), np.array([0.0]))
 
-    def nearest(self, found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples and their cosines; ties by example order."""
+    def by_columns(self, texts: list[np.ndarray]) -> np.ndarray:
+        """What common terms add to the cosines of each text (row) with each example."""
+        weights = np.zeros((len(texts), len(self.columns)), np.float32)
+        for row, found in zip(weights, texts, strict=True):
+            column, query = self.column[found], self.idf[found]
+            row[column[column >= 0]] = query[column >= 0] / np.linalg.norm(query)
+        return weights @ self.columns
+
+    def nearest(self, found: np.ndarray, k: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` most similar examples and their cosines; ties by example order.
+
+        ``shared`` is the text's row of ``by_columns``.
+        """
         query = self.idf[found] / np.linalg.norm(self.idf[found])
-        column = self.column[found]
-        weights = np.zeros(len(self.columns), np.float32)
-        weights[column[column >= 0]] = query[column >= 0]
-        shared = weights @ self.columns if weights.any() else np.zeros(len(self.labels))
         cuts, of = _ranges(self.first_cut[found], self.first_cut[found + 1])
         blocks, factor = self.block[cuts], query[of]
         starts = np.arange(0, len(self.labels), BLOCK)
@@ -118,7 +127,7 @@ class NeighbourIndex:
             bounds = bounds + np.maximum.reduceat(shared, starts)
         ids, scores, least = np.array([], int), np.array([]), 0.0
         by_bound = np.argsort(-bounds, kind="stable")
-        at, step = 0, 8
+        at, step = 0, 32
         while at < len(by_bound) and bounds[by_bound[at]] > 0 and bounds[by_bound[at]] + 1e-5 >= least:
             chosen = np.zeros(len(bounds), bool)
             chosen[by_bound[at : at + step]] = True
@@ -134,13 +143,19 @@ class NeighbourIndex:
             at, step = at + step, step * 2
         return ids, scores
 
-    def vote(self, found: np.ndarray, without: int | None = None) -> tuple[float, np.ndarray]:
-        """Share of toxic neighbours, weighted by nearness, and the neighbours, nearest first."""
-        ids, scores = self.nearest(found, NEIGHBOURS + (without is not None))
-        keep = (scores > 0) & (ids != (-1 if without is None else without))
-        ids, scores = ids[keep], scores[keep]
-        nearness = 1 / (1.05 - np.minimum(scores, 1))
-        return float((nearness * self.labels[ids]).sum() / max(nearness.sum(), 1e-9)), ids
+    def votes(self, texts: list[np.ndarray], without: list[int] | None = None) -> Iterator[tuple[float, np.ndarray]]:
+        """Share of toxic neighbours, weighted by nearness, and the neighbours, nearest first.
+
+        ``without`` names an example for each text that has no vote on it.
+        """
+        for start in range(0, len(texts), TOGETHER):
+            some = texts[start : start + TOGETHER]
+            for at, (found, shared) in enumerate(zip(some, self.by_columns(some), strict=True), start):
+                ids, scores = self.nearest(found, NEIGHBOURS + (without is not None), shared)
+                keep = (scores > 0) & (ids != (-1 if without is None else without[at]))
+                ids, scores = ids[keep], scores[keep]
+                nearness = 1 / (1.05 - np.minimum(scores, 1))
+                yield float((nearness * self.labels[ids]).sum() / max(nearness.sum(), 1e-9)), ids
 
     def calibrate(self, rows: list[np.ndarray], judged: np.ndarray, rate: float, doubt: float) -> None:
         """Turn votes into chances: a rising step function fitted to the ``judged`` examples.
@@ -148,7 +163,7 @@ class NeighbourIndex:
         Each step also counts ``doubt`` imagined examples, toxic at ``rate``.
         """
         places = np.flatnonzero(judged[self.order])
-        votes = np.array([self.vote(rows[self.order[at]], at)[0] for at in places])
+        votes = np.array([vote for vote, _ in self.votes([rows[self.order[at]] for at in places], places.tolist())])
         groups: list[list[float]] = []  # toxic, all, highest vote
         for i in np.argsort(votes, kind="stable"):
             groups.append([self.labels[places[i]], 1.0, votes[i]])
@@ -158,11 +173,10 @@ class NeighbourIndex:
         if groups:
             self.steps = (np.array([g[2] for g in groups]), np.array([(g[0] + doubt * rate) / (g[1] + doubt) for g in groups]))
 
-    def score(self, found: np.ndarray) -> tuple[float, np.ndarray]:
+    def scores(self, texts: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
         """Chance that a text with these terms is toxic, and its nearest examples."""
-        vote, ids = self.vote(found)
         tops, chances = self.steps
-        return float(chances[min(np.searchsorted(tops, vote), len(tops) - 1)]), self.order[ids[:SHOWN]]
+        return [(float(chances[min(np.searchsorted(tops, vote), len(tops) - 1)]), self.order[ids[:SHOWN]]) for vote, ids in self.votes(texts)]
 
 
 def word_terms(counts: Counter) -> np.ndarray:
@@ -188,20 +202,25 @@ class ToxicityIndex:
         self.by_word = NeighbourIndex(rows, len(self.words), labels)
         self.by_word.calibrate(rows, silent, rate=self.prior, doubt=NEIGHBOURS)
 
-    def score(self, text: str | None, seen: dict[tuple, tuple]) -> tuple[float, list, str]:
-        """Chance that a text is toxic, its nearest examples, and the telling terms in it."""
-        counts = count_words(text)
-        found = tuple(sorted(self.place[t] for t in leveled(count_terms(counts, self.wanted)) if t in self.place))
-        if found and found not in seen:
-            seen[found] = self.telling.score(np.array(found))
-        if found:
-            score, nearest = seen[found]
-        else:
-            words = word_terms(counts)
-            at = np.searchsorted(self.words, words)
-            at = at[np.take(self.words, at, mode="clip") == words] if len(self.words) else at[:0]
-            score, nearest = self.by_word.score(at) if len(at) else (self.prior, [])
-        return score, [self.ids[i] for i in nearest], ", ".join(self.terms[i] for i in found)
+    def scores(self, texts: Iterable[str | None], seen: dict[tuple, tuple]) -> list[tuple[float, list, str]]:
+        """Chance that each text is toxic, its nearest examples, and the telling terms in it."""
+        told, silent = [], {}
+        for n, text in enumerate(texts):
+            counts = count_words(text)
+            found = tuple(sorted(self.place[t] for t in leveled(count_terms(counts, self.wanted)) if t in self.place))
+            if found and found not in seen:
+                seen[found] = self.telling.scores([np.array(found)])[0]
+            if not found and len(self.words):
+                words = word_terms(counts)
+                at = np.searchsorted(self.words, words)
+                at = at[np.take(self.words, at, mode="clip") == words]
+                if len(at):
+                    silent[n] = at
+            told.append(found)
+        by_word = dict(zip(silent, self.by_word.scores(list(silent.values())), strict=True))
+        scored = [seen[found] if found else by_word.get(n, (self.prior, [])) for n, found in enumerate(told)]
+        return [(score, [self.ids[i] for i in nearest], ", ".join(self.terms[i] for i in found))
+                for (score, nearest), found in zip(scored, told, strict=True)]
 
 
 def telling_terms(counts: DataFrame, n: int, n_toxic: int) -> list[str]:
@@ -280,15 +299,10 @@ def toxicity_scores(docs: DataFrame, index: ToxicityIndex, keep: list[str]) -> D
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[tuple, tuple] = {}
         for batch in batches:
-            scores, evidence, terms = [], [], []
-            for text in batch["_text"]:
-                score, nearest, found = shared.value.score(text, seen)
-                scores.append(score)
-                evidence.append(nearest)
-                terms.append(found)
+            scored = shared.value.scores(batch["_text"], seen)
             if len(seen) > 100_000:
                 seen.clear()
-            yield batch.drop(columns="_text").assign(score=scores, evidence=evidence, terms=terms)
+            yield batch.drop(columns="_text").assign(score=[s for s, _, _ in scored], evidence=[e for _, e, _ in scored], terms=[t for _, _, t in scored])
 
     rows = docs.select(*keep, F.col("text").alias("_text"))
     layout = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
