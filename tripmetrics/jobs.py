@@ -471,8 +471,10 @@ def export_bi_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the capped trip sample as CSV and read the file back."""
-    path = new_run_dir(spark, "trip-sample")
-    exports.export_trip_sample(trips_of(spark, tables_dir), path)
+    path, trips = new_run_dir(spark, "trip-sample"), new_run_dir(spark, "trips")
+    # The sample reads the trips twice, to count and to choose.
+    trips_of(spark, tables_dir).write.parquet(trips)
+    exports.export_trip_sample(spark.read.parquet(trips), path)
     back = exports.read_export(spark, path)
     return back.select("trip_id", "source", F.col("operating_day").try_cast("date").alias("operating_day"))
 
