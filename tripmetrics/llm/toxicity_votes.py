@@ -294,12 +294,11 @@ def toxicity_scores(docs: DataFrame, index: ToxicityIndex, keep: list[str]) -> D
     empty texts, and those without any word of the examples, have no evidence and get
     the rate of toxic examples without telling terms.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[tuple, tuple] = {}
         for batch in batches:
-            scored = shared.value.scores(batch["_text"], seen)
+            scored = index.scores(batch["_text"], seen)
             if len(seen) > 100_000:
                 seen.clear()
             yield batch.drop(columns="_text").assign(score=[s for s, _, _ in scored], evidence=[e for _, e, _ in scored], terms=[t for _, _, t in scored])
