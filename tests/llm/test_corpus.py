@@ -208,6 +208,12 @@ def test_near_vectors_of_many_lists_are_all_found(spark, monkeypatch):
     assert got == dict(enumerate(links.tolist()))
 
 
+def test_of_two_shelves_one_asks_the_other():
+    shelves = np.arange(7)
+    asks = embedding_links._asks(shelves[:, None], shelves)
+    assert asks.diagonal().all() and (asks ^ asks.T | np.eye(7, dtype=bool)).all()
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # Made-up examples: an insult marks toxic texts.
     pick = random.Random(5)

@@ -2,10 +2,10 @@
 
 Coarse centroids cut the space into lists.  A vector is stored as its list and,
 for each subspace, the code of the nearest of a few residual centroids.  A query
-looks into every list that can hold a vector close enough and adds up table
-entries instead of computing distances; what may be close enough is then
-compared exactly.  How far a vector lies from its codes is known, so neither
-the choice of lists nor the tables rule out a vector that the exact cosine would
+looks into every list that can hold a vector close enough and takes its distance
+to what the codes stand for, for many queries and vectors in one matrix product; what may
+be close enough is then compared exactly.  How far a vector lies from its codes is known, so neither
+the choice of lists nor the codes rule out a vector that the exact cosine would
 keep.  Well-separated vectors need few lists; evenly spread ones need most, and
 the work then grows with the square of their number.
 """
@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmetrics.llm.components import connected_components
 from tripmetrics.llm.storage import stored
@@ -29,10 +30,14 @@ VECTORS_PER_LIST = 400
 MAX_LISTS = 4096
 SUBSPACES = 8
 CODES = 64
-#: Lists are put together on shelves of about so many vectors; a longer list is cut into blocks.
-BLOCK = 4000
+#: Lists are put together on about so many shelves, or more if a shelf would get over ``BLOCK`` vectors.
+SHELVES = 12
+#: Most vectors of a shelf that one task takes; a longer list is cut into blocks.
+BLOCK = 32_000
 #: Queries that meet a block of vectors at a time.
-QUERIES = 16_000
+QUERIES = 32_000
+#: Queries and vectors of one matrix product, so that its result stays in a processor's cache.
+TILE = 256, 4096
 
 
 def _kmeans(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -65,35 +70,28 @@ class Quantiser:
         self.cuts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.codes = [_kmeans(rest[:, cut], CODES) for cut in self.cuts]
 
-    def to_visit(self, queries: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+    def to_visit(self, queries: np.ndarray, own: np.ndarray, reach: float, shelf_of: np.ndarray) -> np.ndarray:
         """Which lists each query looks into: all that may hold vectors within ``reach``.
 
         A vector of another list lies beyond the plane midway between the two
-        centres, so a list is left out only if that plane is out of reach.  Of two
-        lists, the vectors of one visit the other, so that each pair meets once.
+        centres, so a list is left out only if that plane is out of reach.
         """
         far = (self.centres**2).sum(1) - 2 * queries @ self.centres.T
         beyond = far - far[np.arange(len(own)), own][:, None]
         firsts, of = np.unique(own, return_inverse=True)
         apart = np.stack([np.linalg.norm(self.centres - self.centres[i], axis=1) for i in firsts])[of]
-        lists = np.arange(len(self.centres))
-        turn = (own[:, None] < lists) == ((own[:, None] + lists) % 2 == 0)
-        return (beyond <= 2 * reach * apart) & turn | (own[:, None] == lists)
-
-    def encode(self, vectors: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of vectors in list ``at``, and how far each lies from its codes."""
-        rest = vectors - self.centres[at]
-        codes = np.stack([_nearest(rest[:, cut], c, 1)[:, 0] for cut, c in zip(self.cuts, self.codes, strict=True)], 1)
-        coded = np.concatenate([c[codes[:, m]] for m, c in enumerate(self.codes)], axis=1)
-        return codes, np.linalg.norm(rest - coded, axis=1)
-
-    def distances(self, queries: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
-        """Distance of each query to each coded vector, from lookup tables."""
-        rest, total = queries - self.centres[at], np.zeros((len(queries), len(codes)), np.float32)
-        for m, (cut, c) in enumerate(zip(self.cuts, self.codes, strict=True)):
-            table = ((rest[:, None, cut] - c[None]) ** 2).sum(2).astype(np.float32)
-            total += table[:, codes[:, m]]
-        return np.sqrt(np.maximum(total, 0))
+        return (beyond <= 2 * reach * apart) & _asks(shelf_of[own][:, None], shelf_of) | (own[:, None] == np.arange(len(self.centres)))
+
+    def coded(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """What the codes of vectors in ``lists`` stand for."""
+        rest = vectors - self.centres[lists]
+        parts = [c[_nearest(rest[:, cut], c, 1)[:, 0]] for cut, c in zip(self.cuts, self.codes, strict=True)]
+        return self.centres[lists] + np.concatenate(parts, axis=1)
+
+
+def _asks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether vectors of shelf ``a`` look into shelf ``b``: one of two shelves asks the other, and each itself."""
+    return (a == b) | ((a < b) == ((a + b) % 2 == 0))
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -118,7 +116,8 @@ def near_vectors(
     Equal vectors are compared once and counted as often as they come; rows
     that share an id count as one vector, the first by its values.
     """
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
+    kind = "array<float>" if vectors.schema[embedding].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast(kind).alias("v"))
     rows = stored(rows.groupBy("vec_id").agg(F.min("v").alias("v")), "vectors")
     good = rows.where(usable(F.col("v")) & F.col("vec_id").isNotNull())
     common = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -140,7 +139,7 @@ def near_vectors(
             yield pd.DataFrame({"list": _nearest(_unit(batch["v"]), model.centres, 1)[:, 0]})
 
     held = {r["list"]: r["count"] for r in distinct.select("v").mapInPandas(own_list, "list int").groupBy("list").count().collect()}
-    shelf_of = _shelves([held.get(i, 0) for i in range(len(model.centres))])
+    shelf_of = _shelves([held.get(i, 0) for i in range(len(model.centres))], min(BLOCK, -(-n // SHELVES)))
     starts = np.flatnonzero(np.r_[True, shelf_of[1:] != shelf_of[:-1]])
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,12 +149,12 @@ def near_vectors(
                 some = batch.iloc[at : at + 1024]
                 unit = _unit(some["v"])
                 own = _nearest(unit, model.centres, 1)[:, 0]
-                row, shelf = np.nonzero(np.logical_or.reduceat(model.to_visit(unit, own, reach), starts, axis=1))
+                row, shelf = np.nonzero(np.logical_or.reduceat(model.to_visit(unit, own, reach, shelf_of), starts, axis=1))
                 some = some.assign(list=own)
                 yield some.assign(shelf=shelf_of[own], member=True)
                 yield some.iloc[row].assign(shelf=shelf, member=False)
 
-    routed = distinct.mapInPandas(route, "v array<double>, id long, copies long, list int, shelf int, member boolean")
+    routed = distinct.mapInPandas(route, f"v {kind}, id long, copies long, list int, shelf int, member boolean")
     # Each block of queries meets each block of members.
     sizes = routed.groupBy("shelf").agg(
         F.ceil(F.count_if(~F.col("member")) / QUERIES).cast("int").alias("qs"), F.ceil(F.count_if("member") / BLOCK).cast("int").alias("ms")
@@ -177,26 +176,33 @@ def near_vectors(
         places = {i: at for at, i in enumerate(ids.tolist())}
         same = np.array([places[i] for i in ids.tolist()])  # a vector may be both query and member
         links, joined = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        found = []
-        coded = [(at, here, *model.encode(unit[here], at)) for at in np.unique(lists[members]) for here in [members[lists[members] == at]]]
-        for start in range(0, len(queries), 256):
-            some = queries[start : start + 256]
-            visits = model.to_visit(unit[some], lists[some], reach)
-            for at, here, codes, off in coded:
-                visitors = some[visits[:, at]]
-                if not len(visitors):
-                    continue
-                q, m = np.nonzero(model.distances(unit[visitors], at, codes) <= reach + off)
-                q, m = visitors[q], here[m]
-                # Within a list both are query and member: the larger id asks.
-                exact = ((lists[q] != at) | (ids[q] > ids[m])) & (np.einsum("ij,ij->i", unit[q], unit[m]) >= min_cosine)
+        coded = model.coded(unit[members], lists[members])
+        off = np.linalg.norm(unit[members] - coded, axis=1)
+        # |q - c|^2 <= (reach + off)^2 for unit q; the margin is for single precision.
+        least_product = ((1 + (coded**2).sum(1) - (reach + off) ** 2) / 2 - 1e-5).astype(np.float32)
+        coded, asked = coded.astype(np.float32), unit[queries].astype(np.float32)
+        found, waiting = [], 0
+        for start in range(0, len(queries), TILE[0]):
+            for at in range(0, len(members), TILE[1]):
+                near = asked[start : start + TILE[0]] @ coded[at : at + TILE[1]].T >= least_product[at : at + TILE[1]]
+                q, m = np.divmod(np.flatnonzero(near), near.shape[1])
+                q, m = queries[start + q], members[at + m]
+                # Within a shelf all are query and member: the larger id asks.
+                once = (shelf_of[lists[q]] != shelf_of[lists[m]]) | (ids[q] > ids[m])
+                q, m = q[once], m[once]
+                exact = np.einsum("ij,ij->i", unit[q], unit[m]) >= min_cosine
                 q, m = q[exact], m[exact]
+                if not len(q):
+                    continue
                 np.add.at(links, q, copies[m])
                 np.add.at(links, m, copies[q])
-                # Two links per row of each chunk join what all of them join.
-                found.append(_spanning(same[q], same[m], len(ids)))
+                found.append((same[q], same[m]))
+                waiting += len(q)
+                if waiting > 20 * len(ids):
+                    # Two links per row join what all of them join.
+                    found, waiting = [_spanning(*map(np.concatenate, zip(*found, strict=True)), len(ids))], 0
         if found:
-            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+            a, b = map(np.concatenate, zip(*found, strict=True))
             joined = _labels(a, b, len(ids))
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, joined[same], ids)
@@ -215,12 +221,12 @@ def near_vectors(
     )
 
 
-def _shelves(sizes: list[int]) -> np.ndarray:
-    """Shelf of each list: lists in a row share one while they have about ``BLOCK`` vectors."""
-    shelf, room, shelves = 0, BLOCK, []
+def _shelves(sizes: list[int], most: int) -> np.ndarray:
+    """Shelf of each list: lists in a row share one while they have about ``most`` vectors."""
+    shelf, room, shelves = 0, most, []
     for n in sizes:
-        if n > room and room < BLOCK:
-            shelf, room = shelf + 1, BLOCK
+        if n > room and room < most:
+            shelf, room = shelf + 1, most
         shelves.append(shelf)
         room -= n
     return np.array(shelves)
