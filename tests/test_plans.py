@@ -1,11 +1,13 @@
 """Physical plan shape: built-in expressions only, bounded broadcasts,
-partial deduplication before the shuffle, pruned scans."""
+deduplication that moves trips before it sorts them, pruned scans."""
 
 from __future__ import annotations
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tripmetrics import jobs
+from tripmetrics.operators.clean import first_per_trip
 from tripmetrics.operators.joins import left_lookup
 
 
@@ -20,6 +22,18 @@ def test_trips_plan(spark, small_dir):
     assert "BroadcastExchange" in plan
 
 
+def test_trips_are_moved_before_they_are_sorted(spark, small_dir):
+    above, below = plan_of(jobs.dedupe_trips(spark, small_dir)).split("Exchange hashpartitioning", 1)
+    assert "Sort [" in above and "Sort [" not in below and "Exchange" not in below
+
+
+def test_ids_of_any_form_are_kept(spark):
+    ids = ["0a1b", "0A1B", "0a1", "a trip", "", None]
+    rows = spark.createDataFrame([(i, n) for i in ids for n in (2, 1)], "trip_id string, n int")
+    kept = first_per_trip(rows, [F.col("n").asc()]).collect()
+    assert sorted(map(repr, kept)) == sorted(repr(Row(trip_id=i, n=1)) for i in ids)
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_of(jobs.top_routes(spark, small_dir))
     passenger_scan = [line for line in plan.splitlines() if "passenger_records" in line][0]
