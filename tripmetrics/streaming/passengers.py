@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.operators.clean import filter_valid_duration, survivor_order
+from tripmetrics.operators.clean import filter_valid_duration, first_per_trip, survivor_order
 from tripmetrics.operators.normalize import NORMALIZE_PASSENGERS_SQL, normalize_passengers
 from tripmetrics.schemas import NORMALIZED_COLUMNS, NORMALIZED_TRIP
 from tripmetrics.sinks.tables import path_exists
@@ -58,8 +58,6 @@ PASSENGER_RECORD = T.StructType(
 )
 
 BATCH_COLUMN = "batch"
-# Files written per operating day and micro-batch.
-WRITERS_PER_DAY = 4
 
 
 def passenger_stream(
@@ -77,30 +75,17 @@ def normalized_records(records: DataFrame) -> DataFrame:
     return normalize_passengers(records, carry=("exported_at",))
 
 
-def _survivor_key() -> Column:
-    """Orders a trip's reports: earliest export first, then the batch rule
-    (other columns in schema order, NULLs last)."""
-    parts = [F.col("exported_at").alias("exported_at")]
-    for c in NORMALIZED_COLUMNS:
-        if c == "trip_id":
-            continue
-        parts.append(F.col(c).isNull().alias(f"{c}_missing"))
-        parts.append(F.col(c).alias(c))
-    return F.struct(*parts)
-
-
 # One stored report: every column the survivor order needs, plus export time.
 REPORT = T.StructType([*NORMALIZED_TRIP.fields, T.StructField("exported_at", T.TimestampType())])
 
 
-def best_reports(reports: DataFrame) -> DataFrame:
+def best_reports(reports: DataFrame, by_day: bool = False) -> DataFrame:
     """One row per trip id: the report that sorts first (earliest export, then
-    the batch rule).  Partial aggregation keeps a hot trip id cheap, and best
-    reports of parts combine into the best report of the whole."""
-    best = reports.groupBy("trip_id").agg(F.min(_survivor_key()).alias("best"))
-    return best.select(
-        *[F.col("trip_id") if c == "trip_id" else F.col(f"best.{c}").alias(c) for c in REPORT.fieldNames()]
-    )
+    the other columns in schema order, NULLs last).  Best reports of parts
+    combine into the best report of the whole.  ``by_day`` brings the rows of a
+    day together for writing."""
+    order = [F.col("exported_at").asc(), *survivor_order(NORMALIZED_COLUMNS)]
+    return first_per_trip(reports.select(*REPORT.fieldNames()), order, by_day)
 
 
 def _batch_path(table_dir: str, batch_id: int) -> str:
@@ -221,12 +206,7 @@ def start_trip_dedupe(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = _batch_path(trips_dir, batch_id)
-        # Cluster by day (and a few hash buckets, so a busy day still has
-        # several writers) so each day folder gets a handful of files.
-        clustered = best_reports(batch).repartition(
-            "operating_day", F.pmod(F.xxhash64("trip_id"), F.lit(WRITERS_PER_DAY))
-        )
-        _write_batch(spark, clustered, path, partition_by="operating_day")
+        _write_batch(spark, best_reports(batch, by_day=True), path, partition_by="operating_day")
         if summary_dir is None:
             return
         touched = spark.read.schema(REPORT).parquet(path).select(*SUMMARY_KEYS).distinct()
