@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmetrics.operators.clean import dedupe_trips, union_sources
+from tripmetrics.operators.clean import dedupe_trips, filter_valid_duration, union_sources
 from tripmetrics.operators.marts import SUMMARY_KEYS, build_routes
 from tripmetrics.operators.peak import peak_hours
 from tripmetrics.operators.weather import enrich_weather_fallback
 from tripmetrics.plans.unify import normalized_trips
 from tripmetrics.schemas import ANALYTICS_SUMMARY, NORMALIZED_COLUMNS, NORMALIZED_TRIP, TRIPS, conform
-from tripmetrics.session import new_run_dir
 from tripmetrics.sinks.day_tables import Day, DayTables
 
 SUM_KEYS = [*SUMMARY_KEYS, "route_id"]
@@ -51,16 +50,12 @@ def _touched_days(trips: DataFrame) -> list[Day]:
     return [r[0] for r in trips.select("operating_day").distinct().toLocalIterator()]
 
 
-def _written(trips: DataFrame) -> DataFrame:
-    path = f"{new_run_dir(trips.sparkSession, 'days')}/trips"
-    trips.write.parquet(path)
-    return trips.sparkSession.read.schema(trips.schema).parquet(path)
+def load_days(store: DayTables, trips: DataFrame, days: Iterable[Day] | None = None, batch: str | None = None, by_day: bool = False) -> str:
+    """Replace ``days`` (all by default) by deduplicated ``trips`` and their sums.
 
-
-def load_days(store: DayTables, trips: DataFrame, days: Iterable[Day] | None = None, batch: str | None = None) -> str:
-    """Replace ``days`` (all by default) by deduplicated ``trips`` and their sums."""
-    written = _written(trips.select(*NORMALIZED_COLUMNS))
-    return store.replace({"trips": written, "daily_sums": daily_sums(written)}, days, batch)
+    ``by_day`` says that the trips of a day are together already.
+    """
+    return store.replace({"trips": trips.select(*NORMALIZED_COLUMNS), "daily_sums": daily_sums}, days, batch, by_day)
 
 
 def restate_days(store: DayTables, passengers: DataFrame, first: dt.date, last: dt.date) -> str:
@@ -70,7 +65,7 @@ def restate_days(store: DayTables, passengers: DataFrame, first: dt.date, last:
     """
     days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
     within = normalized_trips(passengers=passengers).where(F.col("operating_day").between(F.lit(first), F.lit(last)))
-    return load_days(store, dedupe_trips(within), days)
+    return load_days(store, dedupe_trips(within, by_day=True), days, by_day=True)
 
 
 def merge_batch(
@@ -90,9 +85,10 @@ def merge_batch(
     """
     if batch in store.describe()["batches"]:
         return None
-    new = _written(dedupe_trips(normalized_trips(dated, monthly, passengers)))
-    days = _touched_days(new)
-    return load_days(store, dedupe_trips(union_sources(store.read("trips", days), new)), days, batch)
+    new = normalized_trips(dated, monthly, passengers)
+    days = _touched_days(filter_valid_duration(new))
+    merged = dedupe_trips(union_sources(store.read("trips", days), new), by_day=True)
+    return load_days(store, merged, days, batch, by_day=True)
 
 
 def published_tables(store: DayTables, run_ts: dt.datetime | None = None, version: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

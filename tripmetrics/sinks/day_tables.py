@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,16 +67,26 @@ class DayTables:
         laid_out = T.StructType([*[f for f in schema.fields if f.name != DAY], T.StructField("run", T.StringType()), schema[DAY]])
         return self.spark.read.schema(laid_out).option("basePath", base).parquet(*paths).select(schema.fieldNames())
 
-    def replace(self, tables: dict[str, DataFrame], days: Iterable[Day] | None = None, batch: str | None = None) -> str:
+    def replace(
+        self, tables: dict[str, DataFrame | Callable[[DataFrame], DataFrame]], days: Iterable[Day] | None = None, batch: str | None = None, by_day: bool = False
+    ) -> str:
         """Publish new rows for ``days``; a day without new rows is removed.
 
         ``None`` replaces the whole tables.  The first table has rows on every day that any of
-        them has.  Rows outside ``days`` are refused.  ``batch`` names what was loaded.
+        them has; another may be a function of the first one's written rows.  Rows outside
+        ``days`` are refused.  ``batch`` names what was loaded.  With ``by_day`` the first table's rows are
+        written as they are dealt to tasks.
         """
-        run = new_run_id()
+        run, written_rows = new_run_id(), None
         for table, rows in tables.items():
-            # One or more tasks for each day, by its size: few files, and no task for a busy day alone.
-            conform(rows, self.schemas[table]).hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{self.root}/{table}/run={run}")
+            path = f"{self.root}/{table}/run={run}"
+            laid_out = conform(rows(written_rows) if callable(rows) else rows, self.schemas[table])
+            if written_rows is not None or not by_day:
+                # One or more tasks for each day, by its size: few files, and no task for a busy day alone.
+                laid_out = laid_out.hint("rebalance", DAY)
+            laid_out.write.partitionBy(DAY).parquet(path)
+            if written_rows is None:
+                written_rows = self.spark.read.schema(self.schemas[table]).parquet(path)
         first = next(iter(tables))
         prefix = f"{DAY}="
         written = {name.removeprefix(prefix) for name in list_names(self.spark, f"{self.root}/{first}/run={run}") if name.startswith(prefix)}
