@@ -132,9 +132,12 @@ def compare_trips(store: DayTables, before: str | None, after: str) -> DataFrame
     """
     was = store.describe(before)["days"] if before else {}
     moved = [None if d.startswith("_") else dt.date.fromisoformat(d) for d, run in store.describe(after)["days"].items() if was.get(d) != run]
-    new = store.read("trips", moved, after).select("trip_id", F.struct(*NORMALIZED_COLUMNS).alias("now"))
-    counts = [F.count_if(F.col("was").isNull()).alias("new_trips"), F.count_if(F.col("was").isNotNull() & ~F.col("now").eqNullSafe(F.col("was"))).alias("changed_trips")]
+    counts = [F.count_if(F.col("was").isNull()).alias("new_trips"), F.count_if(F.col("was").isNotNull() & (F.col("now") != F.col("was"))).alias("changed_trips")]
+    # Digests are compared instead of rows, as they are all that has to be moved.
+    others = [c for c in NORMALIZED_COLUMNS if c != "trip_id"]
+    content = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+    digests = lambda version, name: store.read("trips", moved, version).select(F.unhex(F.md5("trip_id")).alias("trip"), content.alias(name))
+    new = digests(after, "now")
     if before is None:
-        return new.withColumn("was", F.lit(None).cast(new.schema["now"].dataType)).agg(*counts)
-    old = store.read("trips", moved, before).select("trip_id", F.struct(*NORMALIZED_COLUMNS).alias("was"))
-    return new.join(old, "trip_id", "left").agg(*counts)
+        return new.withColumn("was", F.lit(None).cast("long")).agg(*counts)
+    return new.join(digests(before, "was"), "trip", "left").agg(*counts)
