@@ -2,8 +2,7 @@
 
 A left join of a big table to a lookup shuffles both sides on the join keys.
 Rows whose keys are NULL can never match, yet a plain hash partitioning would
-send all of them to one reducer.  Passenger trips have no coordinates, so most
-trips have a NULL weather bucket: these rows get a spread value that routes
+send all of them to one reducer.  These rows get a spread value that routes
 them over all partitions instead.  Hot non-NULL keys are left to adaptive
 execution's skew-join splitting; the lookup side is unique per key, so a split
 never duplicates rows.
