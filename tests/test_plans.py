@@ -7,8 +7,12 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tripmetrics import jobs
-from tripmetrics.operators.clean import first_per_trip
+from tripmetrics.operators.clean import first_per_trip, restored, shortened
 from tripmetrics.operators.joins import left_lookup
+from tripmetrics.operators.weather import attach_weather, with_weather_bucket
+from tripmetrics.plans import unify
+from tripmetrics.schemas import WEATHER_KEYS
+from tripmetrics.sinks.tables import write_table
 
 
 def plan_of(df) -> str:
@@ -34,6 +38,35 @@ def test_ids_of_any_form_are_kept(spark):
     assert sorted(map(repr, kept)) == sorted(repr(Row(trip_id=i, n=1)) for i in ids)
 
 
+def test_trips_are_moved_short_and_come_back_as_they_were(spark, odd_dir):
+    trips = unify.normalized_trips(*jobs.raw_layouts(spark, odd_dir))
+    for by_day in (False, True):
+        back = restored(shortened(trips, by_day), by_day).select(*trips.columns)
+        assert back.exceptAll(trips).count() == trips.exceptAll(back).count() == 0
+    moved = shortened(trips).where("passenger_count is not null and delay_min is not null and start_ts is not null")
+    assert moved.count() < trips.count() / 100
+
+
+def test_trips_without_a_place_are_not_moved_for_weather(spark):
+    trips = spark.range(4).selectExpr(
+        "string(id) trip_id", "if(id = 0, 9.0D, null) start_lat", "38.7D start_lon", "timestamp '2024-03-01 08:00:00' start_ts"
+    )
+    weather = with_weather_bucket(trips.where("trip_id = '0'")).selectExpr(*WEATHER_KEYS, "'Rain' weather_main", "'rain' weather_description")
+    joined = attach_weather(trips, weather)
+    assert {r["trip_id"]: r["weather_main"] for r in joined.collect()} == {"0": "Rain", "1": None, "2": None, "3": None}
+    assert joined._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
+def test_written_tables_shrink_hex_ids(spark, scratch):
+    write_table(spark.range(3), f"{scratch}/table")
+    assert all(".zstd." in name for name in spark.read.parquet(f"{scratch}/table").inputFiles())
+
+
+def test_weather_is_attached_to_stored_trips(spark, small_dir):
+    read = jobs.weather_history_enrichment(spark, small_dir).inputFiles()
+    assert read and not any("passenger_records" in name for name in read)
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_of(jobs.top_routes(spark, small_dir))
     passenger_scan = [line for line in plan.splitlines() if "passenger_records" in line][0]

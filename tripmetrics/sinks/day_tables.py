@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripmetrics.schemas import conform
-from tripmetrics.sinks.tables import PUBLISHED, create_marker, list_names, new_run_id, read_text, write_text
+from tripmetrics.sinks.tables import CODEC, PUBLISHED, create_marker, list_names, new_run_id, read_text, write_text
 
 DAY = "operating_day"
 VERSIONS = "_versions"
@@ -84,7 +84,7 @@ class DayTables:
             if written_rows is not None or not by_day:
                 # One or more tasks for each day, by its size: few files, and no task for a busy day alone.
                 laid_out = laid_out.hint("rebalance", DAY)
-            laid_out.write.partitionBy(DAY).parquet(path)
+            laid_out.write.partitionBy(DAY).parquet(path, compression=CODEC)
             if written_rows is None:
                 written_rows = self.spark.read.schema(self.schemas[table]).parquet(path)
         first = next(iter(tables))
