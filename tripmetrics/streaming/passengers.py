@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics.operators.clean import filter_valid_duration, first_per_trip, survivor_order
 from tripmetrics.operators.normalize import NORMALIZE_PASSENGERS_SQL, normalize_passengers
 from tripmetrics.schemas import NORMALIZED_COLUMNS, NORMALIZED_TRIP
-from tripmetrics.sinks.tables import path_exists
+from tripmetrics.sinks.tables import CODEC, path_exists
 
 # A record is late when exported more than this many hours after departure.
 LATE_AFTER_HOURS = 24
@@ -105,7 +105,7 @@ def _write_batch(spark: SparkSession, df: DataFrame, path: str, partition_by: st
     writer = df.write.mode("overwrite" if path_exists(spark, path) else "errorifexists")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression=CODEC)
 
 
 def read_latest(
