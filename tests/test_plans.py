@@ -3,6 +3,8 @@ deduplication that moves trips before it sorts them, pruned scans."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -10,8 +12,7 @@ from tripmetrics import jobs
 from tripmetrics.operators.clean import first_per_trip, restored, shortened
 from tripmetrics.operators.joins import left_lookup
 from tripmetrics.operators.weather import attach_weather, with_weather_bucket
-from tripmetrics.plans import unify
-from tripmetrics.schemas import WEATHER_KEYS
+from tripmetrics.schemas import NORMALIZED_TRIP, WEATHER_KEYS
 from tripmetrics.sinks.tables import write_table
 
 
@@ -38,13 +39,25 @@ def test_ids_of_any_form_are_kept(spark):
     assert sorted(map(repr, kept)) == sorted(repr(Row(trip_id=i, n=1)) for i in ids)
 
 
-def test_trips_are_moved_short_and_come_back_as_they_were(spark, odd_dir):
-    trips = unify.normalized_trips(*jobs.raw_layouts(spark, odd_dir))
+def test_trips_are_moved_short_and_come_back_as_they_were(spark):
+    day, start = dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 8)
+    place, nowhere = (9.0, 38.7, 9.1, 38.8), (None,) * 4
+    after = lambda **parts: start + dt.timedelta(**parts)
+    rows = [
+        ("p", "run", "7", day, start, after(minutes=20), *nowhere, None, 20.0, None, 12, 1 / 3, 8, 5),
+        ("p", "next day", "7", day, after(days=1), after(days=1, seconds=1), *nowhere, None, 1 / 60, None, None, 0.0, 8, 5),
+        ("p", "backwards", "7", day, start, after(minutes=-5), *nowhere, None, -5.0, None, 1, 0.0, 8, 5),
+        ("p", "no day", "7", None, None, None, *nowhere, None, 20.0, None, 12, 0.1, None, None),
+        ("g", "gps", None, day, start, after(minutes=30), *place, 10.0, 30.0, 20.0, None, 6.0, 8, 5),
+        ("g", "odd values", None, day, after(microseconds=5), after(days=40), *place, 10.0, None, 3.0, None, None, None, 2),
+        ("g", "nothing", *(None,) * 15),
+    ]
+    trips = spark.createDataFrame(rows, NORMALIZED_TRIP)
     for by_day in (False, True):
         back = restored(shortened(trips, by_day), by_day).select(*trips.columns)
-        assert back.exceptAll(trips).count() == trips.exceptAll(back).count() == 0
-    moved = shortened(trips).where("passenger_count is not null and delay_min is not null and start_ts is not null")
-    assert moved.count() < trips.count() / 100
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, trips.collect()))
+    run = shortened(trips).where("trip_id = 'run'").first().asDict()
+    assert {c for c, v in run.items() if v is not None} == {"source", "trip_id", "route_id", "passenger_count", "_left_out", "_times", "_late"}
 
 
 def test_trips_without_a_place_are_not_moved_for_weather(spark):
