@@ -323,6 +323,36 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert got == dict(enumerate(group))
 
 
+def test_versions_of_a_long_text_meet_in_few_of_their_lists(spark):
+    # Documents 1 to 3 share 100 lists, 4 is in two of them only.
+    rows = [(i, i, place, 1, place, 1000, 2, *[0] * len(shingle_join.SHORT)) for i in (1, 2, 3, 4) for place in range(100) if i < 4 or place in (50, 60)]
+    names = ", ".join(f"{c} long" for c in ("id", "component", "list", "times", "place", "n", "matches", *shingle_join.SHORT))
+    met = shingle_join._meetings(shingle_join._with_heads(spark.createDataFrame(rows, names))).groupBy("a", "b").count().collect()
+    times = {(r["a"], r["b"]): r["count"] for r in met}
+    assert times == {(1, 2): 8, (1, 3): 8, (2, 3): 8, (1, 4): 2, (2, 4): 2, (3, 4): 2}
+
+
+def test_near_versions_of_long_texts_match_brute_force(spark):
+    # Made-up texts: versions of two long documents, changed so much that some are similar and some are not.
+    pick = random.Random(4)
+    rows = []
+    for i in range(40):
+        text = [f"{'ab'[i % 2]}{k}" for k in range(600)]
+        for _ in range(pick.choice([4, 8, 14, 25])):
+            text[pick.randrange(600)] = f"x{pick.randrange(9)}"
+        rows.append((i, " ".join(text), ""))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t, _ in rows)]
+    group = list(range(40))
+    for _ in group:
+        for a in range(40):
+            for b in range(40):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(set(group)) > 4
+    assert got == dict(enumerate(group))
+
+
 def test_pipeline_keeps_columns_named_like_its_own(spark, tmp_path):
     # Made-up texts: one in five holds an insult, some are copies, one is a benchmark passage.
     pick = random.Random(6)

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.components import connected_components
@@ -44,6 +44,8 @@ DIGEST = tuple(f"odd{i}" for i in range(16))
 SHORT = tuple(f"short{i}" for i in range(8))
 #: Rounds of comparing with representatives go on while one adds more than this part to the links.
 FEW_LINKS = 10
+#: Documents in more than twice as many lists carry the names of their first ones.
+HEADS = 8
 #: Ids of documents to compare are sent to all tasks up to this many (40 MB).
 MAX_BROADCAST_IDS = 5_000_000
 
@@ -112,8 +114,10 @@ def prefix(shingles: np.ndarray, sketch: np.ndarray, frequent: float) -> tuple[n
 
 
 def _shared_lists(prefixes: DataFrame, total: int) -> DataFrame:
-    """Prefix shingles that several documents have: (shingle, id).
+    """Lists of documents that share prefix shingles: (list, id, times, place).
 
+    Shingles that the same documents have make one list: ``times`` says how many
+    they are, and ``place`` where the first of them stands in the document's prefix.
     ``prefixes`` has an ``id`` and its packed shingles; ``total`` is the corpus's number of shingles.
     """
     buckets = max(BUCKETS, total // (4 * ENTRIES_PER_BUCKET))
@@ -122,16 +126,23 @@ def _shared_lists(prefixes: DataFrame, total: int) -> DataFrame:
         for batch in some_at_a_time(batches, "prefix", 64 << 20):
             found = [np.frombuffer(p, np.uint64) for p in batch["prefix"]]
             owners = np.repeat(batch["id"].to_numpy(np.int64), [len(f) for f in found])
-            yield packed(np.concatenate(found), owners, np.zeros(len(owners), np.uint32), buckets)
+            places = np.concatenate([np.arange(len(f)) for f in found])
+            yield packed(np.concatenate(found), owners, places, buckets)
 
     def lists(group: pd.DataFrame) -> pd.DataFrame:
-        hashes, owners, _ = unpacked(group)
-        first = np.r_[True, hashes[1:] != hashes[:-1]]
-        several = np.r_[~first[1:], False] | ~first
-        return pd.DataFrame({"shingle": hashes[several].view(np.int64), "id": owners[several]})
+        hashes, owners, places = unpacked(group)
+        once = np.r_[True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])]
+        hashes, owners, places = hashes[once], owners[once], places[once]
+        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        lengths = np.diff(np.r_[starts, len(hashes)])
+        # A list is named by the sum of its documents' hashes.  Lists that get one name by chance only add comparisons.
+        names = np.add.reduceat(run_hashes(run_hashes(owners.view(np.uint64), 1), 1), starts)
+        several = np.repeat(lengths > 1, lengths)
+        return pd.DataFrame({"list": np.repeat(names, lengths)[several].view(np.int64), "id": owners[several], "place": places[several].astype(np.int32)})
 
     packs = prefixes.select("id", "prefix").mapInPandas(pack, PACKED)
-    return packs.groupBy("bucket").applyInPandas(lists, "shingle long, id long")
+    shared = packs.groupBy("bucket").applyInPandas(lists, "list long, id long, place int")
+    return shared.groupBy("list", "id").agg(F.count(F.lit(1)).alias("times"), F.min("place").alias("place"))
 
 
 def _fits(digests: tuple[str, ...]) -> Column:
@@ -142,6 +153,40 @@ def _fits(digests: tuple[str, ...]) -> Column:
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n_a + n_b))
 
 
+def _early() -> Column:
+    """Whether a list's first shingle stands early enough in the sets of rows ``a`` and ``b``.
+
+    Similar sets share ``least`` shingles or more.  Of the first ``m`` that they
+    share none can have fewer than ``least - m`` behind it in either set.
+    """
+    matches = F.least("a.matches", "b.matches")
+    behind = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) - 1
+    return (100 + PERCENT) * (behind + matches) >= PERCENT * (F.col("a.n") + F.col("b.n"))
+
+
+def _with_heads(lists: DataFrame) -> DataFrame:
+    """Adds ``heads``: a document's first lists, if it is in many."""
+    own = Window.partitionBy("id")
+    ranked = lists.withColumn("rank", F.row_number().over(own.orderBy("place"))).withColumn("many", F.count(F.lit(1)).over(own) > 2 * HEADS)
+    return ranked.withColumn("heads", F.collect_list(F.when(F.col("many") & (F.col("rank") <= HEADS), F.col("list"))).over(own)).drop("rank", "many")
+
+
+def _meetings(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b, times) of documents of different components, for lists that both are in.
+
+    Versions of a long text are in hundreds of lists together.  If enough of those are
+    among the first lists of both, the pair is known from them and left out of the others.
+    """
+    # Both sides of the join are alike, so Spark moves them once.
+    upwards = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    heads = F.array_intersect("a.heads", "b.heads")
+    needed = (F.size(heads) < F.least("a.matches", "b.matches")) | F.array_contains(heads, F.col("a.list"))
+    same_list = F.col("a.list") == F.col("b.list")
+    return lists.alias("a").join(lists.alias("b"), same_list & upwards & _early() & _fits(SHORT) & needed).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), "a.times"
+    )
+
+
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts overlap enough.
 
@@ -220,19 +265,19 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     def ordered(rows: DataFrame, one: str, other: str) -> DataFrame:
         """Each pair once, smaller id first, with the number of prefix shingles that it shares."""
-        return rows.groupBy(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+        return rows.groupBy(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).agg(F.sum("times").alias("shared"))
 
     links, compared, groups, found = copies, None, None, 0
     while True:
         if groups is None:
             grouped = members.withColumn("component", F.col("id"))
         else:
-            grouped = members.join(groups, "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
-        # Documents that share a shingle but are not in one group yet: one of the first group stands for it.
-        lists = grouped.groupBy("shingle").agg(F.min(F.struct("component", "id")).alias("first"), F.max("component").alias("last")).where(
+            grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        # Documents that share a list but are not in one group yet: one of the first group stands for it.
+        lists = grouped.groupBy("list").agg(F.min(F.struct("component", "id")).alias("first"), F.max("component").alias("last")).where(
             "first.component < last"
         )
-        beside = grouped.join(lists.select("shingle", F.col("first.component").alias("in"), F.col("first.id").alias("first")), "shingle").where("component != in")
+        beside = grouped.join(lists.select("list", F.col("first.component").alias("in"), F.col("first.id").alias("first")), "list").where("component != in")
         pairs = plausible(ordered(beside, "id", "first"))
         new = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs-with-first")
         compared = new if compared is None else compared.union(new)
@@ -246,12 +291,11 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         # What a round with few new links leaves is settled below.
         if added * FEW_LINKS <= found:
             break
-    # All others across groups.  Both sides of the join are alike, so Spark moves them once.
+    # All others across groups.
     folded = [F.col(c).bitwiseXOR(F.col(d)).alias(s) for s, c, d in zip(SHORT, DIGEST, DIGEST[len(SHORT) :], strict=False)]
-    open_lists = stored(grouped.join(lists.select("shingle"), "shingle").join(size.select("id", "n", *folded), "id"), "open-lists")
-    upwards = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    across = open_lists.alias("a").join(open_lists.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & upwards & _fits(SHORT))
-    shared = across.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    still_open = _with_heads(grouped.join(lists.select("list"), "list"))
+    open_lists = stored(still_open.join(size.select("id", "n", "matches", *folded), "id"), "open-lists")
+    shared = _meetings(open_lists).groupBy("a", "b").agg(F.sum("times").alias("shared"))
     later = stored(plausible(shared).join(compared, ["a", "b"], "left_anti"), "later-pairs")
     if later.limit(1).count():
         groups = connected_components(links.union(stored(_similar(later, named), "more-links")))
