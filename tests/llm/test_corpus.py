@@ -238,6 +238,16 @@ def test_rare_telling_words_are_learned(spark):
     assert toxic[0] > 0.3 > clean[0]
 
 
+def test_driver_hands_on_the_toxicity_index_unopened(spark):
+    # Made-up examples: an insult marks toxic texts.
+    docs = spark.createDataFrame([(i, f"plain words {'fool ' * (i % 4 == 0)}", "") for i in range(80)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    index = toxicity_votes.learn(docs, labels)
+    scores = toxicity_votes.toxicity_scores(docs, index, ["doc_id"])
+    assert {r["doc_id"] for r in scores.where("score >= 0.3").collect()} == set(range(0, 80, 4))
+    assert index._index is None
+
+
 def test_nearest_examples_match_plain_cosines():
     pick = np.random.default_rng(7)
     rows = [np.flatnonzero(pick.random(60) < pick.choice([0.05, 0.5]) * np.linspace(1, 0.1, 60)) for _ in range(400)]

@@ -8,16 +8,21 @@ are found in an inverted index whose postings are cut into blocks; the largest
 weight in each block bounds what its examples can reach, so most blocks are
 never opened.  Neighbours vote by their similarity, and the votes are calibrated
 on the examples themselves, each judged by the others.
+
+A task builds the index, and the driver hands it on to the others as compressed
+bytes without opening it.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +89,8 @@ class NeighbourIndex:
         df = np.bincount(np.concatenate([*rows, np.array([], int)]), minlength=n_terms)
         self.idf = np.log((1 + len(rows)) / (1 + df)) + 1
         # Alike examples side by side, so that a block's bound is close to what it holds.
-        order = sorted(range(len(rows)), key=lambda i: (rows[i].tolist(), labels[i]))
+        # Bytes of big-endian numbers sort as the numbers do and take less memory than lists.
+        order = sorted(range(len(rows)), key=lambda i: (rows[i].astype(">u4").tobytes(), labels[i]))
         self.order = np.array([i for i in order if len(rows[i])], int)
         self.labels = labels[self.order].astype(float)
         held = [rows[i] for i in self.order]
@@ -223,6 +229,29 @@ class ToxicityIndex:
                 for (score, nearest), found in zip(scored, told, strict=True)]
 
 
+class PackedIndex:
+    """A ``ToxicityIndex`` as compressed bytes, opened where texts are scored."""
+
+    def __init__(self, packed: bytes, id_type: str):
+        self.packed, self.id_type = packed, id_type
+        self._index: ToxicityIndex | None = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_index": None}
+
+    def opened(self) -> ToxicityIndex:
+        if self._index is None:
+            self._index = cloudpickle.loads(zlib.decompress(self.packed))
+        return self._index
+
+    @property
+    def terms(self) -> list[str]:
+        return self.opened().terms
+
+    def scores(self, texts: Iterable[str | None], seen: dict[tuple, tuple]) -> list[tuple[float, list, str]]:
+        return self.opened().scores(texts, seen)
+
+
 def telling_terms(counts: DataFrame, n: int, n_toxic: int) -> list[str]:
     """Terms likelier in toxic examples than chance explains, most telling first.
 
@@ -239,7 +268,7 @@ def telling_terms(counts: DataFrame, n: int, n_toxic: int) -> list[str]:
     return [r["term"] for r in found.orderBy(F.desc("gain"), "term").collect()]
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_CHARS) -> ToxicityIndex:
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_CHARS) -> PackedIndex:
     """Build the index from at most ``max_examples`` labelled documents of up to ``max_chars`` characters.
 
     ``labels``: doc_id and toxic (0 or 1); other values and ids without a
@@ -279,14 +308,23 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
             found = [[t for t in leveled(count_terms(c, wanted)) if t in known] for c in counts]
             yield batch[["doc_id", "toxic"]].assign(terms=found, words=[word_terms(c).tobytes() for c in counts])
 
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [row for batch in batches for row in zip(*[batch[c].tolist() for c in ("doc_id", "words", "toxic", "terms")], strict=True)]
+        rows.sort(key=lambda row: row[:2])
+        words = [np.frombuffer(w, np.uint64) for _, w, _, _ in rows]
+        index = ToxicityIndex(telling, [t for *_, t in rows], words, np.array([toxic for _, _, toxic, _ in rows], int), [i for i, *_ in rows])
+        yield pd.DataFrame({"packed": [zlib.compress(cloudpickle.dumps(index), 1)]})
+
+    if not n:
+        return PackedIndex(zlib.compress(cloudpickle.dumps(ToxicityIndex([], [], [], np.zeros(0, int), []))), "long")
     kind = examples.schema["doc_id"].dataType.simpleString()
-    rows = examples.mapInPandas(extract, f"doc_id {kind}, toxic int, terms array<string>, words binary").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["words"]))
-    words = [np.frombuffer(r["words"], np.uint64) for r in rows]
-    return ToxicityIndex(telling, [r["terms"] for r in rows], words, np.array([r["toxic"] for r in rows], int), [r["doc_id"] for r in rows])
+    rows = examples.mapInPandas(extract, f"doc_id {kind}, toxic int, terms array<string>, words binary")
+    # The examples are few, whatever the corpus, so one task can hold them.
+    packed = rows.repartition(1).mapInPandas(build, "packed binary").first()["packed"]
+    return PackedIndex(bytes(packed), "string" if kind == "string" else "long")
 
 
-def toxicity_scores(docs: DataFrame, index: ToxicityIndex, keep: list[str]) -> DataFrame:
+def toxicity_scores(docs: DataFrame, index: PackedIndex, keep: list[str]) -> DataFrame:
     """Add ``score`` (0 to 1), ``evidence`` and ``terms`` to the ``keep`` columns.
 
     ``evidence`` has the ids of the nearest examples, nearest first, ``terms`` the
@@ -305,5 +343,4 @@ def toxicity_scores(docs: DataFrame, index: ToxicityIndex, keep: list[str]) -> D
 
     rows = docs.select(*keep, F.col("text").alias("_text"))
     layout = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    kind = type(index.ids[0]).__name__ if index.ids else "int"
-    return rows.mapInPandas(scan, f"{layout}, score double, evidence array<{'string' if kind == 'str' else 'long'}>, terms string")
+    return rows.mapInPandas(scan, f"{layout}, score double, evidence array<{index.id_type}>, terms string")
